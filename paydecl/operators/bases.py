@@ -87,12 +87,21 @@ def _c(name: str) -> Column:
     return F.col(name)
 
 
+MONEY_SET = frozenset(MONEY_FIELDS) | {"DifSACImponibleConOtroTope", "OtroImporteImponibleSinSAC",
+                                       "DifImponibleConOtroTope", "ContribTareaDif"}
+
+
 def recast(df: DataFrame) -> DataFrame:
-    """Cast every money field present back to the working type."""
+    """Cast every money field present to the working type (once, on entry)."""
     present = set(df.columns)
     return df.withColumns({f: money(f) for f in MONEY_FIELDS if f in present})
 
 
+def step(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
+    """One projection that sets the given fields; money fields are cast back to the working type."""
+    return df.withColumns({k: money(v) if k in MONEY_SET else v for k, v in exprs.items()})
+
+
 def ensure_fields(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
     """Add absent fields with their defaults; present fields are left as they are."""
     missing = {k: v for k, v in defaults.items() if k not in df.columns}
@@ -132,10 +141,10 @@ def base_amounts(df: DataFrame, opts: RunOptions, remuneration: Column | None =
         ITEM_FIELDS + ["ImporteImponibleBecario", "SACInvestigador", "ImporteNoRemun", "IncrementoSolidario",
                        "ImporteImponible_6"])})
     rem = remuneration if remuneration is not None else _items() + _c("ImporteImponibleBecario")
-    df = recast(df.withColumns({
+    df = step(df, {
         "Remuner78805": rem,
         "ImporteSAC": (_c("ImporteSAC") - F.greatest(_c("SACInvestigador"), zero())) if adjust_sac else _c("ImporteSAC"),
-    }))
+    })
     researcher = zero() if opts.as_written else _c("ImporteImponible_6")
     stage = {
         "ImporteImponiblePatronal": _c("Remuner78805"),
@@ -156,7 +165,7 @@ def base_amounts(df: DataFrame, opts: RunOptions, remuneration: Column | None =
     if "PrioridadTipoDeActividad" in df.columns and "codigoactividad" in df.columns:
         stage["PrioridadTipoDeActividad"] = F.coalesce(_c("PrioridadTipoDeActividad"), F.lit(0)).cast("int")
         stage["TipoDeActividad"] = activity_type(_c("PrioridadTipoDeActividad"), _c("codigoactividad"))
-    df = recast(df.withColumns(stage))
+    df = step(df, stage)
     return ensure_fields(df, {"ImporteBrutoOtraActividad": zero(), "ImporteSACOtraActividad": zero()})
 
 
@@ -191,15 +200,16 @@ def differential_split(df: DataFrame, opts: RunOptions) -> DataFrame:
     pct = lit_money(opts.effective_pct)
     b1 = _c("IMPORTE_IMPON")
     has6 = _c("ImporteImponible_6") > 0
-    df = recast(df.withColumns({
+    df = step(df, {
         "PorcAporteDiferencialJubilacion": F.lit(opts.effective_pct).cast("decimal(5,2)"),
         "ImporteImponible_4": b1,
-        "_b6g": F.when(has6, F.bround(_c("ImporteImponible_6") * 100 / pct, 2)).otherwise(_c("ImporteImponible_6")),
-    }).withColumn("_b6g", money("_b6g")))
+        "_b6g": money(F.when(has6, F.bround(_c("ImporteImponible_6") * 100 / pct, 2))
+                      .otherwise(_c("ImporteImponible_6"))),
+    })
     d = F.abs(_c("_b6g") - b1)
     type2 = has6 & (d > 5) & (_c("_b6g") < b1)
     within = has6 & (d <= 5)
-    df = df.withColumns({
+    df = step(df, {
         "TipoDeOperacion": F.when(type2, F.lit(2)).otherwise(_c("TipoDeOperacion")),
         "IMPORTE_IMPON": F.when(type2, b1 - _c("_b6g")).otherwise(b1),
         "ImporteSACNoDocente": F.when(type2, _c("ImporteSAC") - F.coalesce(_c("SACInvestigador"), zero()))
@@ -208,12 +218,13 @@ def differential_split(df: DataFrame, opts: RunOptions) -> DataFrame:
         "ImporteImponible_5": _c("ImporteImponible_4"),
         "ImporteSACOtroAporte": _c("ImporteSAC"),
     }).drop("_b6g")
-    return recast(df)
+    return df
 
 
 def apply_settings(df: DataFrame, opts: RunOptions) -> DataFrame:
-    """Stamps the run options; a null or empty ``trabajadorconvencionado`` takes the default."""
-    conv = (F.coalesce(F.nullif(_c("trabajadorconvencionado"), F.lit("")), F.lit(opts.trabajador_convencionado))
+    """Stamps the run options; ``trabajadorconvencionado`` is trimmed, and a null or empty one
+    takes the default."""
+    conv = (F.coalesce(F.nullif(F.trim(_c("trabajadorconvencionado")), F.lit("")), F.lit(opts.trabajador_convencionado))
             if "trabajadorconvencionado" in df.columns else F.lit(opts.trabajador_convencionado))
     return df.withColumns({
         "InformarBecarios": F.lit(opts.informar_becarios),
@@ -248,29 +259,28 @@ def injury_base(df: DataFrame, opts: RunOptions) -> DataFrame:
 
 
 def salary_plus_extras_stage(df: DataFrame) -> DataFrame:
-    return recast(df.withColumn("ImporteSueldoMasAdicionales",
-                                salary_plus_extras(_c("ImporteImponiblePatronal"), _items(),
-                                                   _c("IncrementoSolidario"))))
+    return step(df, {"ImporteSueldoMasAdicionales": salary_plus_extras(_c("ImporteImponiblePatronal"), _items(),
+                                                   _c("IncrementoSolidario"))})
 
 
 def range_corrections(df: DataFrame) -> DataFrame:
     """Floors bases 4 and 5 at 0, aligns base 9 with base 4 beyond a cent, repairs the operation type,
     clips the differential percentage to 0-200 and floors base 9."""
-    df = df.withColumns({
+    df = step(df, {
         "ImporteImponible_4": floor_zero(_c("ImporteImponible_4")),
         "ImporteImponible_5": floor_zero(_c("ImporteImponible_5")),
     })
-    df = df.withColumn("importeimponible_9", F.when(
+    df = step(df, {"importeimponible_9": F.when(
         F.abs(_c("importeimponible_9") - _c("ImporteImponible_4")) > F.lit(Decimal("0.01")),
-        _c("ImporteImponible_4")).otherwise(_c("importeimponible_9")))
-    df = df.withColumns({
+        _c("ImporteImponible_4")).otherwise(_c("importeimponible_9"))})
+    df = step(df, {
         "TipoDeOperacion": F.when((_c("TipoDeOperacion") == 2) & (_c("ImporteImponible_6") == 0), F.lit(1))
                             .otherwise(_c("TipoDeOperacion")),
         "PorcAporteDiferencialJubilacion": F.least(F.greatest(_c("PorcAporteDiferencialJubilacion"), F.lit(0)),
                                                    F.lit(200)).cast("decimal(5,2)"),
         "importeimponible_9": floor_zero(_c("importeimponible_9")),
     })
-    return recast(df)
+    return df
 
 
 def status_slots(df: DataFrame, check_lic: bool = False, retro: bool = False) -> DataFrame:
@@ -303,14 +313,14 @@ def final_adjustments(df: DataFrame, opts: RunOptions) -> DataFrame:
     and sets the life-insurance mark."""
     df = ensure_fields(df, {"NoRemun4y8": zero(), "ImporteTipo91": zero(), "ImporteNoRemun96": zero(),
                             "AsignacionesFliaresPagadas": zero()})
-    df = recast(df.withColumns({
+    df = step(df, {
         "Remuner78805": _c("Remuner78805") + _c("NoRemun4y8"),
         "ImporteImponible_4": _c("ImporteImponible_4") + _c("NoRemun4y8") + _c("ImporteTipo91"),
         "IMPORTE_BRUTO": _c("IMPORTE_BRUTO") + _c("ImporteNoRemun96"),
-    }))
+    })
     if opts.asignacion_familiar:
-        df = recast(df.withColumn("IMPORTE_BRUTO", _c("IMPORTE_BRUTO") + _c("AsignacionesFliaresPagadas"))
-                    .withColumn("AsignacionesFliaresPagadas", zero()))
+        df = step(df, {"IMPORTE_BRUTO": _c("IMPORTE_BRUTO") + _c("AsignacionesFliaresPagadas")})
+        df = step(df, {"AsignacionesFliaresPagadas": zero()})
     on_leave = F.coalesce(_c("licencia") == 1, F.lit(False)) if "licencia" in df.columns else F.lit(False)
     insured = on_leave if (opts.seguro_vida_patronal and opts.check_lic) else F.lit(False)
     return df.withColumn("SeguroVidaObligatorio", F.when(insured, F.lit(1)).otherwise(F.lit(0)))

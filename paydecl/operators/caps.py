@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paydecl.functions.money import zero, floor_zero, lit_money
 from paydecl.functions.periods import Period
-from paydecl.operators.bases import RunOptions, recast
+from paydecl.operators.bases import RunOptions, step
 
 
 def _c(name: str) -> Column:
@@ -23,17 +23,16 @@ def _c(name: str) -> Column:
 def cap_employer(df: DataFrame, opts: RunOptions) -> DataFrame:
     """C1: caps the SAC and non-SAC parts of the employer base and records both excesses."""
     ce, ce_sac = lit_money(opts.tope_patronal), lit_money(opts.sac_cap("patronal"))
-    df = recast(df.withColumns({
+    df = step(df, {
         "DiferenciaSACImponibleConTope": F.when(_c("ImporteSAC") > ce_sac, _c("ImporteSAC") - ce_sac)
                                           .otherwise(_c("DiferenciaSACImponibleConTope")),
         "ImporteSACPatronal": F.when(_c("ImporteSAC") > ce_sac, ce_sac).otherwise(_c("ImporteSACPatronal")),
         "DiferenciaImponibleConTope": F.when(_c("ImporteImponibleSinSAC") > ce, _c("ImporteImponibleSinSAC") - ce)
                                        .otherwise(_c("DiferenciaImponibleConTope")),
-    }))
+    })
     reduce_sac = F.when(_c("ImporteSAC") > ce_sac, _c("DiferenciaSACImponibleConTope")).otherwise(zero())
     reduce_rest = F.when(_c("ImporteImponibleSinSAC") > ce, _c("DiferenciaImponibleConTope")).otherwise(zero())
-    return recast(df.withColumn("ImporteImponiblePatronal",
-                                _c("ImporteImponiblePatronal") - reduce_sac - reduce_rest))
+    return step(df, {"ImporteImponiblePatronal": _c("ImporteImponiblePatronal") - reduce_sac - reduce_rest})
 
 
 def personal_limit(opts: RunOptions) -> Column:
@@ -48,12 +47,12 @@ def cap_personal(df: DataFrame, opts: RunOptions) -> DataFrame:
     over = _c("ImporteSACNoDocente") > personal_limit(opts)
     excess = _c("ImporteSACNoDocente") - cp_sac
     rest = _c("IMPORTE_BRUTO") - _c("ImporteImponible_6") - _c("ImporteSACNoDocente") - _c("ImporteNoRemun")
-    return recast(df.withColumns({
+    return step(df, {
         "DiferenciaSACImponibleConTope": F.when(over, excess).otherwise(_c("DiferenciaSACImponibleConTope")),
         "IMPORTE_IMPON": F.when(over, _c("IMPORTE_IMPON") - excess)
                           .otherwise(F.least(rest, cp) + F.least(_c("ImporteSACNoDocente"), cp_sac)),
         "ImporteSACNoDocente": F.when(over, cp_sac).otherwise(_c("ImporteSACNoDocente")),
-    }))
+    })
 
 
 def active_position(period: Period) -> Column:
@@ -95,29 +94,28 @@ def cap_other_job(df: DataFrame, opts: RunOptions) -> DataFrame:
     headroom = (F.least(_c("ImporteImponibleSinSAC"), floor_zero(ce - og))
                 + F.least(_c("ImporteSACPatronal"), floor_zero(cp_sac - os_)))
     new_b1 = F.when(og + os_ >= ce + cp_sac, zero()).otherwise(headroom)
-    return recast(df.withColumn("IMPORTE_IMPON", F.when(F.coalesce(has_other, F.lit(False)), new_b1)
-                                .otherwise(_c("IMPORTE_IMPON"))))
+    return step(df, {"IMPORTE_IMPON": F.when(F.coalesce(has_other, F.lit(False)), new_b1)
+                                .otherwise(_c("IMPORTE_IMPON"))})
 
 
 def cap_other_contributions(df: DataFrame, opts: RunOptions) -> DataFrame:
     """C5: caps the SAC and non-SAC parts of base 4."""
     co, co_sac = lit_money(opts.tope_otros), lit_money(opts.sac_cap("otros"))
     over_sac = _c("ImporteSACOtroAporte") > co_sac
-    df = recast(df.withColumns({
+    df = step(df, {
         "DifSACImponibleConOtroTope": F.when(over_sac, _c("ImporteSACOtroAporte") - co_sac).otherwise(zero()),
         "ImporteImponible_4": F.when(over_sac, _c("ImporteImponible_4") - (_c("ImporteSACOtroAporte") - co_sac))
                                .otherwise(_c("ImporteImponible_4")),
         "ImporteSACOtroAporte": F.when(over_sac, co_sac).otherwise(_c("ImporteSACOtroAporte")),
-    }))
-    df = recast(df.withColumn("OtroImporteImponibleSinSAC", _c("ImporteImponible_4") - _c("ImporteSACOtroAporte")))
+    })
+    df = step(df, {"OtroImporteImponibleSinSAC": _c("ImporteImponible_4") - _c("ImporteSACOtroAporte")})
     over = _c("OtroImporteImponibleSinSAC") > co
-    df = recast(df.withColumns({
+    df = step(df, {
         "DifImponibleConOtroTope": F.when(over, _c("OtroImporteImponibleSinSAC") - co).otherwise(zero()),
         "ImporteImponible_4": F.when(over, _c("ImporteImponible_4") - (_c("OtroImporteImponibleSinSAC") - co))
                                .otherwise(_c("ImporteImponible_4")),
-    }))
-    return df.withColumns({c: _c(c).cast("decimal(28,3)") for c in
-                           ("DifSACImponibleConOtroTope", "OtroImporteImponibleSinSAC", "DifImponibleConOtroTope")})
+    })
+    return df
 
 
 def cap_differential_only(df: DataFrame) -> DataFrame:
@@ -129,17 +127,16 @@ def cap_differential_only(df: DataFrame) -> DataFrame:
 def cap_final(df: DataFrame, opts: RunOptions) -> DataFrame:
     """C7: recomputes the non-SAC part of base 1 and caps it again."""
     cp = lit_money(opts.tope_personal)
-    df = recast(df.withColumn("ImporteImponibleSinSAC", _c("IMPORTE_IMPON") - _c("ImporteSACNoDocente")))
+    df = step(df, {"ImporteImponibleSinSAC": _c("IMPORTE_IMPON") - _c("ImporteSACNoDocente")})
     over = _c("ImporteImponibleSinSAC") > personal_limit(opts)
-    df = recast(df.withColumn("DiferenciaImponibleConTope",
-                              F.when(over, _c("ImporteImponibleSinSAC") - cp).otherwise(_c("DiferenciaImponibleConTope"))))
-    return recast(df.withColumn("IMPORTE_IMPON", F.when(over, _c("IMPORTE_IMPON") - _c("DiferenciaImponibleConTope"))
-                                .otherwise(_c("IMPORTE_IMPON"))))
+    df = step(df, {"DiferenciaImponibleConTope": F.when(over, _c("ImporteImponibleSinSAC") - cp).otherwise(_c("DiferenciaImponibleConTope"))})
+    return step(df, {"IMPORTE_IMPON": F.when(over, _c("IMPORTE_IMPON") - _c("DiferenciaImponibleConTope"))
+                                .otherwise(_c("IMPORTE_IMPON"))})
 
 
 def gross_after_caps(df: DataFrame) -> DataFrame:
     """C8: gross is the capped employer base plus non-remunerative pay."""
-    return recast(df.withColumn("IMPORTE_BRUTO", _c("ImporteImponiblePatronal") + _c("ImporteNoRemun")))
+    return step(df, {"IMPORTE_BRUTO": _c("ImporteImponiblePatronal") + _c("ImporteNoRemun")})
 
 
 def capped_bases(df: DataFrame, opts: RunOptions, exempt: DataFrame | None = None) -> DataFrame:

@@ -210,13 +210,19 @@ def table_constraints(df: DataFrame) -> DataFrame:
     )
 
 
-def stored_overflows(stored: DataFrame) -> DataFrame:
-    """Count of stored rows with a required value missing or a decimal too wide for its column."""
+def overflowing_columns() -> Column:
+    """Names of the stored decimal columns a row could not hold (null after the layout's cast)."""
     money_cols = [c for c, _, kind, _ in STORED_LAYOUT if kind.startswith("decimal")]
+    return F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in money_cols]))
+
+
+def stored_overflows(stored: DataFrame) -> DataFrame:
+    """Counts of stored rows: all, with a null period, with a decimal too wide for its column,
+    and with negative amounts."""
     return stored.agg(
         F.count(F.lit(1)).alias("filas"),
         F.count_if(F.col("periodo_fiscal").isNull()).alias("periodo_nulo"),
-        F.count_if(F.greatest(*[F.col(c).isNull().cast("int") for c in money_cols]) == 1).alias("desbordes"),
+        F.count_if(F.size(overflowing_columns()) > 0).alias("desbordes"),
         F.count_if((F.col("rem_total") < 0) | (F.col("sac") < 0) | (F.col("asig_fam_pag") < 0)
                    | (F.col("aporte_vol") < 0)).alias("negativos"),
     )

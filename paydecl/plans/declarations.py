@@ -94,28 +94,44 @@ def _restrict(lines: DataFrame, employees: DataFrame | None) -> DataFrame:
     return lines if employees is None else lines.join(employees.select("nro_legaj"), "nro_legaj", "left_semi")
 
 
-def declaration_by_tag(src: Sources, period: Period, opts: B.RunOptions | None = None,
-                       employees: DataFrame | None = None, regime_code: str = "REPA") -> Declaration:
-    """Declaration with pay classified by concept-group tags, all bases and caps."""
+def by_tag_stages(src: Sources, period: Period, opts: B.RunOptions | None = None,
+                  employees: DataFrame | None = None, regime_code: str = "REPA") -> dict[str, DataFrame]:
+    """Every stage of the tag profile, in order, as lazy frames (all employees).
+
+    Keys: ``measures``, ``base_amounts``, ``other_job``, ``differential_split``,
+    ``settings``, ``family_allowance``, ``injury_base``, ``salary_plus_extras``,
+    ``range_corrections``, ``capped_bases``.
+    """
     opts = opts or B.RunOptions()
+    st: dict[str, DataFrame] = {}
     legajos = _employees(src, employees, regime_code)
     lines = _restrict(period_lines(src.dh21, src.dh22, period, MEASURE_LINE_COLUMNS), employees)
     measures = tag_measures(lines, src.dh16)
     df = attach_measures(legajos, measures).drop("lineas_inv")
     df = df.withColumns({"SACInvestigador": zero(), "IMPORTE_VOLUN": zero(), "IMPORTE_ADICI": zero(),
                          "PrioridadTipoDeActividad": F.coalesce("PrioridadTipoDeActividad", F.lit(0))})
-    df = B.base_amounts(df, opts)
+    st["measures"] = df
+    df = st["base_amounts"] = B.base_amounts(df, opts)
     if not opts.as_written:
         df = B.attach_other_job(df, latest_other_job(src.dhe9, period))
-    df = B.attach_health_plan(df)
-    df = B.differential_split(df, opts)
-    df = B.apply_settings(df, opts)
-    df = B.family_allowance(df, opts)
-    df = B.injury_base(df, opts)
-    df = B.salary_plus_extras_stage(df)
-    df = B.range_corrections(df)
-    exempt = C.exempt_employees(src.dh03, period, opts.categorias_diferenciales) if opts.categorias_diferenciales else None
-    df = C.capped_bases(df, opts, exempt)
+    df = st["other_job"] = B.attach_health_plan(df)
+    df = st["differential_split"] = B.differential_split(df, opts)
+    df = st["settings"] = B.apply_settings(df, opts)
+    df = st["family_allowance"] = B.family_allowance(df, opts)
+    df = st["injury_base"] = B.injury_base(df, opts)
+    df = st["salary_plus_extras"] = B.salary_plus_extras_stage(df)
+    df = st["range_corrections"] = B.range_corrections(df)
+    exempt = (C.exempt_employees(src.dh03, period, opts.categorias_diferenciales)
+              if opts.categorias_diferenciales else None)
+    st["capped_bases"] = C.capped_bases(df, opts, exempt)
+    return st
+
+
+def declaration_by_tag(src: Sources, period: Period, opts: B.RunOptions | None = None,
+                       employees: DataFrame | None = None, regime_code: str = "REPA") -> Declaration:
+    """Declaration with pay classified by concept-group tags, all bases and caps."""
+    opts = opts or B.RunOptions()
+    df = by_tag_stages(src, period, opts, employees, regime_code)["capped_bases"]
     return Declaration(df.withColumn("reportable", B.reportable_flag(df, "by_tag", opts.check_lic)), "by_tag")
 
 
@@ -148,35 +164,50 @@ def class_amounts(df: DataFrame) -> DataFrame:
     return df.drop(*set(CODE_CLASS_FIELDS.values()), "OTROS", "SAC_INVESTIGADOR")
 
 
-def declaration_by_code(src: Sources, period: Period, opts: B.RunOptions | None = None,
-                        employees: DataFrame | None = None, regime_code: str = "REPA",
-                        retro: bool = False) -> Declaration:
-    """Declaration with pay classified by concept-code ranges, status slots, final adjustments
-    and the complete record."""
+def by_code_stages(src: Sources, period: Period, opts: B.RunOptions | None = None,
+                   employees: DataFrame | None = None, regime_code: str = "REPA",
+                   retro: bool = False) -> dict[str, DataFrame]:
+    """Every stage of the code-class profile as lazy frames (all employees).
+
+    Keys: ``class_amounts``, ``base_amounts``, ``differential_split``,
+    ``salary_plus_extras``, ``capped_bases``, ``other_job``, ``injury_base``,
+    ``final_adjustments``, ``complete_record``.
+    """
     from paydecl.operators.layouts import complete_record
     opts = opts or B.RunOptions()
+    st: dict[str, DataFrame] = {}
     df = _employees(src, employees, regime_code)
     df = B.attach_health_plan(df)
     df = B.status_slots(df, opts.check_lic, retro)
     df = B.spouse_flag(df)
     lines = _restrict(period_lines(src.dh21, src.dh22, period, CODE_LINE_COLUMNS), employees)
     df = attach_measures(df, code_class_pivot(lines, src.dh12))
-    df = class_amounts(df)
-    df = B.base_amounts(df, opts, remuneration=F.col("Remuner78805"), adjust_sac=False)
-    df = B.differential_split(df, opts)
+    df = st["class_amounts"] = class_amounts(df)
+    df = st["base_amounts"] = B.base_amounts(df, opts, remuneration=F.col("Remuner78805"), adjust_sac=False)
+    df = st["differential_split"] = B.differential_split(df, opts)
     df = B.apply_settings(df, opts)
-    df = B.salary_plus_extras_stage(df)
+    df = st["salary_plus_extras"] = B.salary_plus_extras_stage(df)
     if opts.trunca_tope:
         df = C.cap_employer(df, opts)
         df = C.cap_personal(df, opts)
         df = C.cap_other_contributions(df, opts)
         df = C.cap_differential_only(df)
-    df = C.gross_after_caps(df)
+    df = st["capped_bases"] = C.gross_after_caps(df)
     df = B.attach_other_job(df, latest_other_job(src.dhe9, period))
-    df = C.cap_other_job(df, opts)
-    df = B.injury_base(df, opts)
-    df = B.final_adjustments(df, opts)
-    df = complete_record(df)
+    df = st["other_job"] = C.cap_other_job(df, opts)
+    df = st["injury_base"] = B.injury_base(df, opts)
+    df = st["final_adjustments"] = B.final_adjustments(df, opts)
+    st["complete_record"] = complete_record(df)
+    return st
+
+
+def declaration_by_code(src: Sources, period: Period, opts: B.RunOptions | None = None,
+                        employees: DataFrame | None = None, regime_code: str = "REPA",
+                        retro: bool = False) -> Declaration:
+    """Declaration with pay classified by concept-code ranges, status slots, final adjustments
+    and the complete record."""
+    opts = opts or B.RunOptions()
+    df = by_code_stages(src, period, opts, employees, regime_code, retro)["complete_record"]
     return Declaration(df.withColumn("reportable", B.reportable_flag(df, "by_code", opts.check_lic)), "by_code")
 
 

@@ -518,3 +518,191 @@ def extract_inputs(spark: SparkSession, base_dir: str, period: Period = DEFAULT_
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- declaration stages
+
+def _tag_stage(spark: SparkSession, base_dir: str, stage: str, columns: list[str],
+               period: Period = DEFAULT_PERIOD) -> DataFrame:
+    s = _src(spark, base_dir)
+    return D.by_tag_stages(s, period, run_options(s.rrhhini))[stage].select("nro_legaj", *columns)
+
+
+def base_amounts(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Remunerative pay, gross and starting bases of every employee (tag profile)."""
+    return _tag_stage(spark, base_dir, "base_amounts", [
+        "Remuner78805", "ImporteSAC", "IMPORTE_BRUTO", "IMPORTE_IMPON", "ImporteImponiblePatronal",
+        "ImporteSACPatronal", "ImporteImponibleSinSAC", "ImporteImponible_4", "ImporteImponible_5",
+        "ImporteImponible_6", "TipoDeOperacion", "PrioridadTipoDeActividad", "TipoDeActividad"], period)
+
+
+def differential_split(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Base 1, grossed-up base 6, operation type and bases 4/5 after the differential split."""
+    return _tag_stage(spark, base_dir, "differential_split", [
+        "IMPORTE_IMPON", "ImporteImponible_4", "ImporteImponible_5", "ImporteImponible_6", "TipoDeOperacion",
+        "ImporteSACNoDocente", "PorcAporteDiferencialJubilacion"], period)
+
+
+def salary_plus_extras(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Employer base less the itemised measures (less the solidarity increase when positive)."""
+    return _tag_stage(spark, base_dir, "salary_plus_extras", [
+        "ImporteImponiblePatronal", "ImporteSAC", "ImporteHorasExtras", "ImporteZonaDesfavorable",
+        "ImporteVacaciones", "ImportePremios", "ImporteAdicionales", "IncrementoSolidario",
+        "ImporteSueldoMasAdicionales"], period)
+
+
+def range_corrections(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Bases 4, 5 and 9, operation type and percentage after the range corrections."""
+    return _tag_stage(spark, base_dir, "range_corrections", [
+        "ImporteImponible_4", "ImporteImponible_5", "importeimponible_9", "TipoDeOperacion",
+        "PorcAporteDiferencialJubilacion"], period)
+
+
+def capped_bases(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Bases after all caps, with the recorded excesses."""
+    return _tag_stage(spark, base_dir, "capped_bases", [
+        "IMPORTE_BRUTO", "IMPORTE_IMPON", "ImporteImponiblePatronal", "ImporteSACPatronal",
+        "ImporteSACNoDocente", "ImporteImponibleSinSAC", "ImporteImponible_4", "ImporteSACOtroAporte",
+        "DiferenciaSACImponibleConTope", "DiferenciaImponibleConTope", "DifSACImponibleConOtroTope",
+        "DifImponibleConOtroTope", "ImporteBrutoOtraActividad", "ImporteSACOtraActividad"], period)
+
+
+def _code_stage(spark: SparkSession, base_dir: str, stage: str, columns: list[str] | None,
+                period: Period = DEFAULT_PERIOD) -> DataFrame:
+    s = _src(spark, base_dir)
+    df = D.by_code_stages(s, period, run_options(s.rrhhini))[stage]
+    return df if columns is None else df.select("nro_legaj", *columns)
+
+
+def final_adjustments(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Remunerative pay, base 4, gross, allowances and life-insurance mark after the final adjustments."""
+    return _code_stage(spark, base_dir, "final_adjustments", [
+        "Remuner78805", "ImporteImponible_4", "IMPORTE_BRUTO", "AsignacionesFliaresPagadas",
+        "SeguroVidaObligatorio"], period)
+
+
+def complete_record(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The 49 record fields of every employee's code-profile declaration."""
+    from paydecl.operators.layouts import RECORD_FIELDS
+    return _code_stage(spark, base_dir, "complete_record", RECORD_FIELDS, period)
+
+
+def table_layout(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Reportable tag-profile declarations mapped to the stored layout (not written)."""
+    from paydecl.plans.exports import stored_rows
+    s = _src(spark, base_dir)
+    opts = run_options(s.rrhhini)
+    return stored_rows(D.declaration_by_tag(s, period, opts).valid, period, load_id=0, as_written=opts.as_written)
+
+
+def conform_inputs(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The period's pay lines conformed to the declaration's line input (typed, absent columns filled)."""
+    from paydecl.operators.conform import LINE_INPUT, conform
+    s = _src(spark, base_dir)
+    return conform(X.period_pay_lines(s.dh21, s.dh22, s.dh12, s.dh16, period), LINE_INPUT)
+
+
+# ---------------------------------------------------------------- exports and publication
+
+def fixed_width_export(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD,
+                       out_dir: str | None = None) -> DataFrame:
+    """Writes the period's fixed-width records and returns the written records read back."""
+    from paydecl.plans.exports import fixed_width_export as export
+    s = _src(spark, base_dir)
+    written, _refused = export(s, period, out_dir or shared_dir(spark, "registros"), run_options(s.rrhhini))
+    return written
+
+
+def json_records_export(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD,
+                        out_dir: str | None = None) -> DataFrame:
+    from paydecl.plans.exports import json_records_export as export
+    return export(_src(spark, base_dir), period, out_dir or shared_dir(spark, "registros-json"))
+
+
+def csv_employee_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    from paydecl.plans.exports import csv_employee_export as export
+    return export(_src(spark, base_dir), out_dir or shared_dir(spark, "legajos-csv"))
+
+
+def publish_period(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD,
+                   table_dir: str | None = None, load_id: int = 1, mode: str = "replace",
+                   profile: str = "by_tag") -> DataFrame:
+    """Stores the period's declarations (replacing the period) and returns the stored period."""
+    from paydecl.plans.exports import publish_period as publish
+    s = _src(spark, base_dir)
+    return publish(s, period, table_dir or shared_dir(spark, "declaraciones"), load_id, run_options(s.rrhhini),
+                   mode, profile)
+
+
+def verify_load(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD,
+                table_dir: str | None = None) -> DataFrame:
+    """Publishes the period, reads it back and checks count, unique ids, positive total and ranges."""
+    from paydecl.plans.exports import verify_load as verify
+    s = _src(spark, base_dir)
+    stored = publish_period(spark, base_dir, period, table_dir)
+    expected = D.declaration_by_tag(s, period, run_options(s.rrhhini)).valid.count()
+    return verify(stored, expected)
+
+
+def stored_statistics(spark: SparkSession, table_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    from paydecl.plans.exports import read_stored_period, stored_period_stats
+    return stored_period_stats(read_stored_period(spark, table_dir, period))
+
+
+# ---------------------------------------------------------------- reconciliation of two runs
+
+def _profile_runs(spark: SparkSession, base_dir: str, period: Period) -> tuple[DataFrame, DataFrame]:
+    s = _src(spark, base_dir)
+    opts = run_options(s.rrhhini)
+    return D.declaration_by_tag(s, period, opts).valid, D.declaration_by_code(s, period, opts).valid
+
+
+def reconcile_cells(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Field-by-field cells of the tag profile (a) against the code profile (b) for the period."""
+    from paydecl.operators.reconcile import reconcile_cells as cells
+    a, b = _profile_runs(spark, base_dir, period)
+    return cells(a, b)
+
+
+def reconcile_declarations(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Summary of the comparison of the tag and code profiles: rates, differences, verdict."""
+    from paydecl.operators.reconcile import reconcile_cells as cells, reconcile_summary
+    a, b = _profile_runs(spark, base_dir, period)
+    return reconcile_summary(cells(a, b), a, b)
+
+
+def reconcile_worst_fields(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    from paydecl.operators.reconcile import reconcile_cells as cells, reconcile_worst_fields as worst
+    a, b = _profile_runs(spark, base_dir, period)
+    return worst(cells(a, b))
+
+
+def activity_code_audit(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    from paydecl.operators.reconcile import activity_code_audit as audit
+    a, b = _profile_runs(spark, base_dir, period)
+    return audit(a, b)
+
+
+def compare_stored_rows(spark: SparkSession, new_dir: str, old_dir: str, quick: bool = False) -> DataFrame:
+    from paydecl.operators.reconcile import compare_stored_rows as cmp
+    return cmp(spark.read.parquet(new_dir), spark.read.parquet(old_dir), quick=quick)
+
+
+def compare_stored_totals(spark: SparkSession, new_dir: str, old_dir: str) -> DataFrame:
+    from paydecl.operators.reconcile import compare_stored_totals as cmp
+    return cmp(spark.read.parquet(new_dir), spark.read.parquet(old_dir))
+
+
+def common_periods(spark: SparkSession, new_dir: str, old_dir: str) -> DataFrame:
+    from paydecl.operators.reconcile import common_periods as common
+    return common(spark.read.parquet(new_dir), spark.read.parquet(old_dir))
+
+
+def latest_stored_row(spark: SparkSession, table_dir: str) -> DataFrame:
+    from paydecl.operators.reconcile import latest_stored_row as latest
+    return latest(spark.read.parquet(table_dir))
+
+
+def resolve_tax_id(spark: SparkSession, base_dir: str, table_dir: str) -> DataFrame:
+    from paydecl.operators.reconcile import resolve_tax_id as resolve
+    return resolve(spark.read.parquet(table_dir), X.employee_identity(_src(spark, base_dir).dh01))
