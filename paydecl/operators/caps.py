@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paydecl.functions.money import zero, floor_zero, lit_money
 from paydecl.functions.periods import Period
-from paydecl.operators.bases import RunOptions, step
+from paydecl.operators.bases import RunOptions, ensure_fields, step
 
 
 def _c(name: str) -> Column:
@@ -22,6 +22,8 @@ def _c(name: str) -> Column:
 
 def cap_employer(df: DataFrame, opts: RunOptions) -> DataFrame:
     """C1: caps the SAC and non-SAC parts of the employer base and records both excesses."""
+    df = ensure_fields(df, {"DiferenciaSACImponibleConTope": zero(), "DiferenciaImponibleConTope": zero(),
+                            "ImporteSACPatronal": _c("ImporteSAC")})
     ce, ce_sac = lit_money(opts.tope_patronal), lit_money(opts.sac_cap("patronal"))
     df = step(df, {
         "DiferenciaSACImponibleConTope": F.when(_c("ImporteSAC") > ce_sac, _c("ImporteSAC") - ce_sac)
@@ -42,7 +44,12 @@ def personal_limit(opts: RunOptions) -> Column:
 
 
 def cap_personal(df: DataFrame, opts: RunOptions) -> DataFrame:
-    """C2: caps base 1, with a separate branch when the non-teaching SAC exceeds the limit."""
+    """C2: caps base 1, with a separate branch when the non-teaching SAC exceeds the limit.
+
+    Absent inputs are refilled: the non-teaching SAC from SAC, base 1 from the employer base.
+    """
+    df = ensure_fields(df, {"ImporteSACNoDocente": _c("ImporteSAC"), "IMPORTE_IMPON": _c("ImporteImponiblePatronal"),
+                            "ImporteImponible_6": zero(), "ImporteNoRemun": zero()})
     cp, cp_sac = lit_money(opts.tope_personal), lit_money(opts.sac_cap("personal"))
     over = _c("ImporteSACNoDocente") > personal_limit(opts)
     excess = _c("ImporteSACNoDocente") - cp_sac
@@ -87,6 +94,7 @@ def cap_exempt_category(df: DataFrame, exempt: DataFrame | None) -> DataFrame:
 
 def cap_other_job(df: DataFrame, opts: RunOptions) -> DataFrame:
     """C4: limits base 1 to the headroom another job leaves under the caps."""
+    df = ensure_fields(df, {"ImporteBrutoOtraActividad": zero(), "ImporteSACOtraActividad": zero()})
     ce = lit_money(opts.tope_patronal)
     cp_sac = lit_money(opts.sac_cap("personal"))
     og, os_ = _c("ImporteBrutoOtraActividad"), _c("ImporteSACOtraActividad")
@@ -99,7 +107,11 @@ def cap_other_job(df: DataFrame, opts: RunOptions) -> DataFrame:
 
 
 def cap_other_contributions(df: DataFrame, opts: RunOptions) -> DataFrame:
-    """C5: caps the SAC and non-SAC parts of base 4."""
+    """C5: caps the SAC and non-SAC parts of base 4.
+
+    Absent inputs are refilled: the other-contribution SAC from SAC, base 4 from base 1 as it stands.
+    """
+    df = ensure_fields(df, {"ImporteSACOtroAporte": _c("ImporteSAC"), "ImporteImponible_4": _c("IMPORTE_IMPON")})
     co, co_sac = lit_money(opts.tope_otros), lit_money(opts.sac_cap("otros"))
     over_sac = _c("ImporteSACOtroAporte") > co_sac
     df = step(df, {
@@ -120,6 +132,7 @@ def cap_other_contributions(df: DataFrame, opts: RunOptions) -> DataFrame:
 
 def cap_differential_only(df: DataFrame) -> DataFrame:
     """C6: base 1 is 0 when base 6 is non-zero and the operation type is 1."""
+    df = ensure_fields(df, {"ImporteImponible_6": zero(), "TipoDeOperacion": F.lit(1)})
     return df.withColumn("IMPORTE_IMPON", F.when((_c("ImporteImponible_6") != 0) & (_c("TipoDeOperacion") == 1), zero())
                          .otherwise(_c("IMPORTE_IMPON")))
 

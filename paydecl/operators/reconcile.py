@@ -60,16 +60,17 @@ def reconcile_align(left: DataFrame, right: DataFrame, key: str = "nro_legaj",
 
 def _cell(field: str, a: Column, b: Column, kind: str, tol: Tolerances) -> Column:
     if kind == "money":
-        x = F.coalesce(a.try_cast("decimal(38,6)"), F.lit(0)).cast("double")
-        y = F.coalesce(b.try_cast("decimal(38,6)"), F.lit(0)).cast("double")
+        # exact decimal differences, so 200.00 against 199.99 is exactly 0.01
+        x = F.coalesce(a.try_cast("decimal(30,6)"), F.lit(0).cast("decimal(30,6)"))
+        y = F.coalesce(b.try_cast("decimal(30,6)"), F.lit(0).cast("decimal(30,6)"))
         diff = F.abs(x - y)
-        match = diff <= tol.money
+        match = diff <= F.lit(str(tol.money)).cast("decimal(30,6)")
         cls = F.when(diff == 0, "exacto").when(match, "tolerancia").otherwise("error")
     elif kind == "integer":
-        x = F.coalesce(a.try_cast("decimal(38,6)").try_cast("bigint"), F.lit(0)).cast("double")
-        y = F.coalesce(b.try_cast("decimal(38,6)").try_cast("bigint"), F.lit(0)).cast("double")
+        x = F.coalesce(a.try_cast("decimal(38,6)").try_cast("bigint"), F.lit(0).cast("bigint"))
+        y = F.coalesce(b.try_cast("decimal(38,6)").try_cast("bigint"), F.lit(0).cast("bigint"))
         diff = F.abs(x - y)
-        match = diff <= tol.integer
+        match = diff <= F.lit(tol.integer)
         cls = F.when(diff == 0, "exacto").otherwise("error")
     elif kind == "flag":
         x, y = truthy(a).cast("double"), truthy(b).cast("double")
@@ -86,8 +87,9 @@ def _cell(field: str, a: Column, b: Column, kind: str, tol: Tolerances) -> Colum
             .when(numeric, F.abs(x - y)).otherwise(F.when(xs == ys, 0.0).otherwise(1.0))
         match = F.coalesce(F.when(numeric, F.abs(x - y) <= tol.other).otherwise(xs.eqNullSafe(ys)), F.lit(False))
         cls = F.when(one_null, "error").when(diff == 0, "exacto").when(match, "tolerancia").otherwise("error")
-    top = F.greatest(F.abs(x), F.abs(y))
-    pct = F.when(diff.isNull(), F.lit(None).cast("double")).when(top == 0, F.lit(0.0)).otherwise(100 * diff / top)
+    top = F.greatest(F.abs(x), F.abs(y)).cast("double")
+    pct = F.when(diff.isNull(), F.lit(None).cast("double")).when(top == 0, F.lit(0.0)) \
+        .otherwise(100 * diff.cast("double") / top)
     return F.struct(F.lit(field).alias("campo"), a.cast("string").alias("valor_a"), b.cast("string").alias("valor_b"),
                     diff.cast("double").alias("diferencia"), pct.cast("double").alias("porcentaje"),
                     match.alias("coincide"), cls.alias("clase"))
