@@ -48,23 +48,28 @@ def latin1_text(c: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(c, r"[\p{Cntrl}]", " "), r"[^\x{20}-\x{FF}]", "?")
 
 
-def _value(name: str) -> Column:
+def _value(name: str, columns: frozenset[str]) -> Column:
     if name == "zero":
         return F.lit(0)
     if name == "base4_sin_tipo91":
+        if "ImporteTipo91" not in columns:
+            return F.col("ImporteImponible_4")
         return F.col("ImporteImponible_4") - F.coalesce(F.col("ImporteTipo91"), F.lit(0))
+    base = name.split(":", 1)[-1]
+    if base not in columns:
+        return F.lit(None)
     if name.startswith("abs:"):
-        return F.abs(F.col(name[4:]))
+        return F.abs(F.col(base))
     if name.startswith("ceil:"):
-        return F.ceil(F.col(name[5:]))
+        return F.ceil(F.col(base))
     return F.col(name)
 
 
-def render_field(name: str, fmt: str, width: int) -> tuple[Column, Column]:
+def render_field(name: str, fmt: str, width: int, columns: frozenset[str]) -> tuple[Column, Column]:
     """(rendered text, overflows) of one field."""
     if fmt == "K":
         return F.lit(name), F.lit(False)
-    v = _value(name)
+    v = _value(name, columns)
     if fmt == "L":
         text = F.rpad(latin1_text(F.coalesce(v.cast("string"), F.lit(""))), width, " ")
         return text, F.lit(False)
@@ -80,11 +85,12 @@ def render_field(name: str, fmt: str, width: int) -> tuple[Column, Column]:
     return text, F.length(text) != width
 
 
-def record_columns() -> tuple[Column, Column]:
-    """(record text, array of overflowing field names) of a complete declaration row."""
+def record_columns(columns: list[str]) -> tuple[Column, Column]:
+    """(record text, array of overflowing field names) of a complete declaration row with ``columns``."""
+    cols = frozenset(columns)
     parts, overflow = [], []
     for i, (name, fmt, width) in enumerate(RECORD_LAYOUT, start=1):
-        text, bad = render_field(name, fmt, width)
+        text, bad = render_field(name, fmt, width, cols)
         parts.append(text)
         overflow.append(F.when(bad, F.lit(f"{i}:{name}")))
     return F.concat(*parts), F.array_compact(F.array(*overflow))

@@ -36,7 +36,7 @@ def declaration_records(valid: DataFrame) -> DataFrame:
         df = B.status_slots(df)
         df = B.spouse_flag(df)
     df = complete_record(df)
-    record, overflow = record_columns()
+    record, overflow = record_columns(df.columns)
     return df.select("nro_legaj", record.alias("registro"), overflow.alias("desbordes"))
 
 
