@@ -130,7 +130,7 @@ def declaration_codes(dha8: DataFrame) -> DataFrame:
 
     Repeated rows of an employee are copies, so one is kept.
     """
-    return (dha8.dropDuplicates(["nro_legajo"])
+    return (dha8.distinct()
             .select(F.col("nro_legajo").alias("nro_legaj"), "provincialocalidad", "codigosituacion",
                     "codigocondicion", "codigozona", "codigoactividad",
                     F.col("porcaporteadicss").alias("aporteadicional"),

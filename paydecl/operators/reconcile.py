@@ -46,55 +46,6 @@ def compared_fields(left: DataFrame, right: DataFrame, fields: list[str] | None
     return [c for c in left.columns if c in right_cols and c not in AUDIT_FIELDS]
 
 
-def reconcile_align(left: DataFrame, right: DataFrame, key: str = "nro_legaj",
-                    fields: list[str] | None = None) -> tuple[DataFrame, list[str]]:
-    """Common keys side by side: ``key, <field>_a, <field>_b``. A key repeated on the right
-    keeps one row (the greatest by its values)."""
-    fields = compared_fields(left, right, fields)
-    cols = [f for f in fields if f != key]
-    l = left.select(key, *[F.col(f).alias(f"{f}_a") for f in cols])
-    r = right.select(key, *[F.col(f).alias(f"{f}_b") for f in cols])
-    r = r.groupBy(key).agg(F.max(F.struct(*[F.col(f"{f}_b") for f in cols])).alias("_r")).select(key, "_r.*")
-    return l.join(r, key), fields
-
-
-def _cell(field: str, a: Column, b: Column, kind: str, tol: Tolerances) -> Column:
-    if kind == "money":
-        # exact decimal differences, so 200.00 against 199.99 is exactly 0.01
-        x = F.coalesce(a.try_cast("decimal(30,6)"), F.lit(0).cast("decimal(30,6)"))
-        y = F.coalesce(b.try_cast("decimal(30,6)"), F.lit(0).cast("decimal(30,6)"))
-        diff = F.abs(x - y)
-        match = diff <= F.lit(str(tol.money)).cast("decimal(30,6)")
-        cls = F.when(diff == 0, "exacto").when(match, "tolerancia").otherwise("error")
-    elif kind == "integer":
-        x = F.coalesce(a.try_cast("decimal(38,6)").try_cast("bigint"), F.lit(0).cast("bigint"))
-        y = F.coalesce(b.try_cast("decimal(38,6)").try_cast("bigint"), F.lit(0).cast("bigint"))
-        diff = F.abs(x - y)
-        match = diff <= F.lit(tol.integer)
-        cls = F.when(diff == 0, "exacto").otherwise("error")
-    elif kind == "flag":
-        x, y = truthy(a).cast("double"), truthy(b).cast("double")
-        diff = F.abs(x - y)
-        match = diff == 0
-        cls = F.when(match, "exacto").otherwise("error")
-    else:
-        xs, ys = a.cast("string"), b.cast("string")
-        x, y = xs.try_cast("double"), ys.try_cast("double")
-        numeric = x.isNotNull() & y.isNotNull()
-        both_null = xs.isNull() & ys.isNull()
-        one_null = xs.isNull() != ys.isNull()
-        diff = F.when(both_null, F.lit(0.0)).when(one_null, F.lit(None).cast("double")) \
-            .when(numeric, F.abs(x - y)).otherwise(F.when(xs == ys, 0.0).otherwise(1.0))
-        match = F.coalesce(F.when(numeric, F.abs(x - y) <= tol.other).otherwise(xs.eqNullSafe(ys)), F.lit(False))
-        cls = F.when(one_null, "error").when(diff == 0, "exacto").when(match, "tolerancia").otherwise("error")
-    top = F.greatest(F.abs(x), F.abs(y)).cast("double")
-    pct = F.when(diff.isNull(), F.lit(None).cast("double")).when(top == 0, F.lit(0.0)) \
-        .otherwise(100 * diff.cast("double") / top)
-    return F.struct(F.lit(field).alias("campo"), a.cast("string").alias("valor_a"), b.cast("string").alias("valor_b"),
-                    diff.cast("double").alias("diferencia"), pct.cast("double").alias("porcentaje"),
-                    match.alias("coincide"), cls.alias("clase"))
-
-
 def _kind(field: str) -> str:
     if field in MONEY_FIELDS:
         return "money"
@@ -105,46 +56,110 @@ def _kind(field: str) -> str:
     return "other"
 
 
+def reconcile_align(left: DataFrame, right: DataFrame, key: str = "nro_legaj",
+                    fields: list[str] | None = None, how: str = "inner") -> tuple[DataFrame, list[str]]:
+    """Both runs side by side: ``key, <field>_a, <field>_b`` (plus ``_en_a``/``_en_b`` side flags
+    for an outer alignment). A key repeated on the right keeps one row (the greatest by its values)."""
+    fields = compared_fields(left, right, fields)
+    cols = [f for f in fields if f != key]
+    l = left.select(key, *[F.col(f).alias(f"{f}_a") for f in cols], F.lit(True).alias("_en_a"))
+    r = right.select(key, *[F.col(f).alias(f"{f}_b") for f in cols])
+    r = (r.groupBy(key).agg(F.max(F.struct(*[F.col(f"{f}_b") for f in cols])).alias("_r"))
+         .select(key, "_r.*", F.lit(True).alias("_en_b")))
+    return l.join(r, key, how), fields
+
+
+def _pairs(fields: list[str], key: str) -> Column:
+    """The aligned row as an array of (field, kind, value a, value b) with values as text."""
+    items = []
+    for f in fields:
+        a = F.col(key) if f == key else F.col(f"{f}_a")
+        b = F.col(key) if f == key else F.col(f"{f}_b")
+        items.append(F.struct(F.lit(f).alias("campo"), F.lit(_kind(f)).alias("tipo"),
+                              a.cast("string").alias("valor_a"), b.cast("string").alias("valor_b")))
+    return F.array(*items)
+
+
+def _judge(tol: Tolerances) -> list[Column]:
+    """Difference, percentage, match and class of a (tipo, valor_a, valor_b) cell.
+
+    One expression serves every field, switching on the field's kind: money and
+    integers compare as exact decimals (unreadable or null as 0), flags by the
+    true words, anything else as numbers when both sides read as numbers, else as
+    text. Two nulls match; one null is an error with no difference.
+    """
+    kind, xs, ys = F.col("tipo"), F.col("valor_a"), F.col("valor_b")
+    dec = "decimal(38,6)"
+    zero = F.lit(0).cast(dec)
+    xm = F.coalesce(xs.try_cast(dec), zero)
+    ym = F.coalesce(ys.try_cast(dec), zero)
+    xi = F.coalesce(xs.try_cast(dec).try_cast("bigint"), F.lit(0).cast("bigint")).cast(dec)
+    yi = F.coalesce(ys.try_cast(dec).try_cast("bigint"), F.lit(0).cast("bigint")).cast(dec)
+    xf, yf = truthy(xs).cast("int").cast(dec), truthy(ys).cast("int").cast(dec)
+    xo, yo = xs.try_cast(dec), ys.try_cast(dec)
+    numeric = xo.isNotNull() & yo.isNotNull()
+    one_null = xs.isNull() != ys.isNull()
+    x = F.when(kind == "money", xm).when(kind == "integer", xi).when(kind == "flag", xf).otherwise(xo)
+    y = F.when(kind == "money", ym).when(kind == "integer", yi).when(kind == "flag", yf).otherwise(yo)
+    other_diff = (F.when(xs.isNull() & ys.isNull(), zero).when(one_null, F.lit(None).cast(dec))
+                  .when(numeric, F.abs(xo - yo)).otherwise(F.when(xs == ys, zero).otherwise(F.lit(1).cast(dec))))
+    diff = F.when(kind == "other", other_diff).otherwise(F.abs(x - y))
+    limit = (F.when(kind == "money", F.lit(str(tol.money)).cast(dec))
+             .when(kind == "integer", F.lit(str(tol.integer)).cast(dec))
+             .when(kind == "flag", zero).otherwise(F.lit(str(tol.other)).cast(dec)))
+    match = F.when(kind == "other", F.coalesce(F.when(numeric, F.abs(xo - yo) <= limit).otherwise(xs.eqNullSafe(ys)),
+                                               F.lit(False))).otherwise(diff <= limit)
+    cls = (F.when(kind.isin("integer", "flag"), F.when(diff == 0, "exacto").otherwise("error"))
+           .when((kind == "other") & one_null, "error")
+           .when(diff == 0, "exacto").when(match, "tolerancia").otherwise("error"))
+    top = F.greatest(F.abs(x), F.abs(y)).cast("double")
+    pct = F.when(diff.isNull(), F.lit(None).cast("double")).when(F.coalesce(top, F.lit(0.0)) == 0, F.lit(0.0)) \
+        .otherwise(100 * diff.cast("double") / top)
+    return [diff.cast("double").alias("diferencia"), pct.alias("porcentaje"), match.alias("coincide"),
+            cls.alias("clase")]
+
+
 def reconcile_cells(left: DataFrame, right: DataFrame, key: str = "nro_legaj", fields: list[str] | None = None,
                     tol: Tolerances = Tolerances()) -> DataFrame:
     """One row per (employee, field) of the common keys: both values, difference, percentage,
     match flag and class (``exacto``, ``tolerancia`` or ``error``). The key itself is compared too."""
     aligned, fields = reconcile_align(left, right, key, fields)
-    cells = []
-    for f in fields:
-        a = F.col(key) if f == key else F.col(f"{f}_a")
-        b = F.col(key) if f == key else F.col(f"{f}_b")
-        cells.append(_cell(f, a, b, _kind(f), tol))
-    return aligned.select(key, F.inline(F.array(*cells)))
-
-
-def reconcile_summary(cells: DataFrame, left: DataFrame | None = None, right: DataFrame | None = None,
-                      key: str = "nro_legaj") -> DataFrame:
-    """Match counts and rate, mean, max and median difference, mean percentage and verdict;
-    with both runs given, also the keys found on one side only."""
-    s = cells.agg(
-        F.count(F.lit(1)).alias("celdas"),
-        F.count_if(F.col("coincide")).alias("coincidencias"),
-        F.count_if(F.col("clase") == "exacto").alias("exactas"),
-        F.count_if(F.col("coincide")).alias("en_tolerancia"),
-        F.count_if(~F.col("coincide")).alias("errores"),
-        F.avg("diferencia").alias("diferencia_media"),
-        F.max("diferencia").alias("diferencia_maxima"),
-        F.median("diferencia").alias("diferencia_mediana"),
-        F.avg("porcentaje").alias("porcentaje_medio"),
+    pairs = aligned.select(key, F.inline(_pairs(fields, key)))
+    return pairs.select(key, "campo", "valor_a", "valor_b", *_judge(tol))
+
+
+def reconcile_summary(left: DataFrame, right: DataFrame, key: str = "nro_legaj", fields: list[str] | None = None,
+                      tol: Tolerances = Tolerances(), median_accuracy: int = 100000) -> DataFrame:
+    """One pass over both runs: match counts and rate, mean, max and median difference, mean
+    percentage, verdict, and the keys found on one side only.
+
+    The median comes from Spark's mergeable percentile sketch (rank error about
+    1/``median_accuracy``), so no task ever holds all the differences.
+    """
+    aligned, fields = reconcile_align(left, right, key, fields, "full_outer")
+    ina, inb = F.coalesce(F.col("_en_a"), F.lit(False)), F.coalesce(F.col("_en_b"), F.lit(False))
+    every = aligned.select(key, ina.alias("_en_a"), inb.alias("_en_b"),
+                           F.explode_outer(F.when(ina & inb, _pairs(fields, key))).alias("_p"))
+    judged = every.select("_en_a", "_en_b", F.col("_p").isNotNull().alias("_celda"), "_p.*")
+    judged = judged.select("_en_a", "_en_b", "_celda", *_judge(tol))
+    has = F.col("_celda")
+    s = judged.agg(
+        F.count_if(has).alias("celdas"),
+        F.count_if(has & F.col("coincide")).alias("coincidencias"),
+        F.count_if(has & (F.col("clase") == "exacto")).alias("exactas"),
+        F.count_if(has & F.col("coincide")).alias("en_tolerancia"),
+        F.count_if(has & ~F.col("coincide")).alias("errores"),
+        F.avg(F.when(has, F.col("diferencia"))).alias("diferencia_media"),
+        F.max(F.when(has, F.col("diferencia"))).alias("diferencia_maxima"),
+        F.percentile_approx(F.when(has, F.col("diferencia")), 0.5, median_accuracy).alias("diferencia_mediana"),
+        F.avg(F.when(has, F.col("porcentaje"))).alias("porcentaje_medio"),
+        F.count_if(F.col("_en_a") & ~F.col("_en_b")).alias("solo_a"),
+        F.count_if(F.col("_en_b") & ~F.col("_en_a")).alias("solo_b"),
     )
     rate = F.when(F.col("celdas") == 0, F.lit(0.0)).otherwise(F.col("coincidencias") * 100.0 / F.col("celdas"))
     s = s.withColumn("tasa_coincidencia", F.round(rate, 2))
-    s = s.withColumn("veredicto", F.when(F.col("tasa_coincidencia") >= 99.5, "excelente")
-                     .when(F.col("tasa_coincidencia") >= 95, "bueno").otherwise("critico"))
-    if left is not None and right is not None:
-        a = left.select(key).distinct().withColumn("_a", F.lit(True))
-        b = right.select(key).distinct().withColumn("_b", F.lit(True))
-        sides = a.join(b, key, "full_outer")
-        only_a = sides.agg(F.count_if(F.col("_b").isNull())).scalar()
-        only_b = sides.agg(F.count_if(F.col("_a").isNull())).scalar()
-        s = s.select("*", only_a.alias("solo_a"), only_b.alias("solo_b"))
-    return s
+    return s.withColumn("veredicto", F.when(F.col("tasa_coincidencia") >= 99.5, "excelente")
+                        .when(F.col("tasa_coincidencia") >= 95, "bueno").otherwise("critico"))
 
 
 def reconcile_worst_fields(cells: DataFrame, k: int = 5) -> DataFrame:

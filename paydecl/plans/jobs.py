@@ -666,9 +666,9 @@ def reconcile_cells(spark: SparkSession, base_dir: str, period: Period = DEFAULT
 
 def reconcile_declarations(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Summary of the comparison of the tag and code profiles: rates, differences, verdict."""
-    from paydecl.operators.reconcile import reconcile_cells as cells, reconcile_summary
+    from paydecl.operators.reconcile import reconcile_summary
     a, b = _profile_runs(spark, base_dir, period)
-    return reconcile_summary(cells(a, b), a, b)
+    return reconcile_summary(a, b)
 
 
 def reconcile_worst_fields(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

@@ -126,6 +126,6 @@ def test_reconciliation_cells(spark, tol, matches, rate, verdict):
     cells = reconcile_cells(left, right, tol=tol)
     assert cells.count() == 9
     assert cells.where(F.col("clase") == "exacto").count() == 5
-    s = reconcile_summary(cells, left, right).first()
+    s = reconcile_summary(left, right, tol=tol).first()
     assert (s["coincidencias"], s["tasa_coincidencia"], s["veredicto"]) == (matches, rate, verdict)
     assert (s["solo_a"], s["solo_b"]) == (0, 0)
