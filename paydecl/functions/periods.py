@@ -89,3 +89,11 @@ def clamp_end_day(end: Column, last: dt.date) -> Column:
 def overlaps_month(start: Column, end: Column, period: Period) -> Column:
     """Interval ``[start, end]`` (null end: open) meets the period's month."""
     return (start <= F.lit(period.last_day)) & (end.isNull() | (end >= F.lit(period.first_day)))
+
+
+def period_in_force(year: Column, month: Column, as_of: "dt.date") -> Column:
+    """Whether a period may still be declared on ``as_of``: not in a later year, at most one
+    month ahead in the same year, and at most two years back."""
+    y0, m0 = as_of.year, as_of.month
+    ahead = (year > y0) | ((year == y0) & (month > m0 + 1))
+    return ~ahead & (year >= y0 - 2) & month.between(1, 12)

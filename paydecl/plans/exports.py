@@ -238,3 +238,44 @@ def verify_load(stored_period: DataFrame, expected_rows: int | None = None) -> D
 
 
 __all__ = ["STORED_COLUMNS"]
+
+
+# ---------------------------------------------------------------- run response
+
+# Response formats: every record with details, the first records without details, or totals only.
+RESPONSE_FORMATS = {"completo": (None, True), "resumen": (100, False), "solo_totales": (0, False)}
+
+
+def run_response(decl: D.Declaration, formato: str = "completo", slow: bool = False) -> DataFrame:
+    """The run as JSON lines: one ``resumen`` line (counts, totals, mean gross, status and alerts),
+    then one ``legajo`` line per record the format includes.
+
+    The records stay distributed, one line each; no line holds the whole run.
+    """
+    limit, details = RESPONSE_FORMATS[formato]
+    valid = decl.valid
+    ok = F.col("reportable")
+    agg = decl.rows.agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(ok).alias("validos"),
+        *[F.coalesce(F.sum(F.when(ok, F.col(c))), F.lit(0)).alias(n) for n, c in (
+            ("bruto", "IMPORTE_BRUTO"), ("imponible_1", "IMPORTE_IMPON"), ("imponible_2", "ImporteImponiblePatronal"),
+            ("imponible_4", "ImporteImponible_4"), ("imponible_5", "ImporteImponible_5"), ("sac", "ImporteSAC"))])
+    rechazados = F.col("total") - F.col("validos")
+    alerts = F.array_compact(F.array(
+        F.when(rechazados > 0, F.lit("legajos_rechazados")),
+        F.lit("procesamiento_lento") if slow else F.lit(None).cast("string")))
+    summary = agg.select(
+        F.lit("resumen").alias("tipo"),
+        F.to_json(F.struct("total", "validos", rechazados.alias("rechazados"),
+                           "bruto", "imponible_1", "imponible_2", "imponible_4", "imponible_5", "sac",
+                           (F.col("bruto").cast("double") / F.greatest(F.col("validos"), F.lit(1))).alias("promedio_bruto"),
+                           F.when(rechazados == 0, "exitoso").otherwise("con_observaciones").alias("estado"),
+                           alerts.alias("alertas"))).alias("json"))
+    if limit == 0:
+        return summary
+    records = declaration_json_records(valid, include_details=details)
+    if limit is not None:
+        records = records.orderBy("nro_legaj").limit(limit)
+    lines = records.select(F.lit("legajo").alias("tipo"),
+                           F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"}).alias("json"))
+    return summary.unionByName(lines)

@@ -706,3 +706,39 @@ def latest_stored_row(spark: SparkSession, table_dir: str) -> DataFrame:
 def resolve_tax_id(spark: SparkSession, base_dir: str, table_dir: str) -> DataFrame:
     from paydecl.operators.reconcile import resolve_tax_id as resolve
     return resolve(spark.read.parquet(table_dir), X.employee_identity(_src(spark, base_dir).dh01))
+
+
+# ---------------------------------------------------------------- run reports of the tag profile
+
+def calculation_stats(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Counts by operation type, employees with a differential base, totals of bases 4 and 9."""
+    s = _src(spark, base_dir)
+    return R.calculation_stats(D.declaration_by_tag(s, period, run_options(s.rrhhini)).rows)
+
+
+def declaration_cap_impact(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Employees whose base 1 or employer base the caps reduced, and the amounts removed."""
+    s = _src(spark, base_dir)
+    st = D.by_tag_stages(s, period, run_options(s.rrhhini))
+    return R.wide_cap_impact(st["range_corrections"], st["capped_bases"])
+
+
+def declaration_json_records(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """JSON-shaped records of the reportable tag-profile declarations, with nested detail amounts."""
+    from paydecl.plans.exports import declaration_json_records as records
+    s = _src(spark, base_dir)
+    return records(D.declaration_by_tag(s, period, run_options(s.rrhhini)).valid, include_details=True)
+
+
+def stored_period_inventory(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rows and tax id range per stored period, newest first."""
+    from paydecl.plans.exports import stored_period_inventory as inventory
+    return inventory(spark.read.parquet(table_dir))
+
+
+def run_response(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD,
+                 formato: str = "resumen") -> DataFrame:
+    """The tag-profile run as JSON lines in one of the response formats."""
+    from paydecl.plans.exports import run_response as response
+    s = _src(spark, base_dir)
+    return response(D.declaration_by_tag(s, period, run_options(s.rrhhini)), formato)
