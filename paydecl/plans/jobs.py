@@ -742,3 +742,155 @@ def run_response(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PE
     from paydecl.plans.exports import run_response as response
     s = _src(spark, base_dir)
     return response(D.declaration_by_tag(s, period, run_options(s.rrhhini)), formato)
+
+
+# ---------------------------------------------------------------- reference SQL of the flat reports
+
+FLAT_ALL_SQL = """
+with lines as ({lines_sql}),
+tot as (select nro_legaj, sum(coalesce(impp_conce, 0)) as sac from lines group by nro_legaj),
+d as (select e.nro_legaj, cast(coalesce(t.sac, 0) as decimal(28,2)) as sac
+      from dh01 e left join tot t on t.nro_legaj = e.nro_legaj),
+c as (select nro_legaj, sac, cast(greatest(sac - 1425000.000, 0) as decimal(28,3)) as dsac from d)
+select nro_legaj, sac, sac as b1, cast(sac - dsac as decimal(28,3)) as b2, dsac,
+       cast(sac - dsac as decimal(28,3)) as gross
+from c
+"""
+
+FLAT_VALID_SQL = "select * from (" + FLAT_ALL_SQL + ") where gross + b1 + b2 > 0"
+
+CONTROL_TOTALS_SQL = """
+select count(*) as filas, cast(coalesce(sum(gross), 0) as decimal(38,3)) as bruto,
+       cast(coalesce(sum(b1), 0) as decimal(38,2)) as imponible_1, cast(coalesce(sum(b2), 0) as decimal(38,3)) as imponible_2,
+       cast(coalesce(sum(sac), 0) as decimal(38,2)) as sac
+from (""" + FLAT_VALID_SQL + ")"
+
+APPROVAL_STATS_SQL = """
+with s as (select count(*) as total, count(*) filter (where gross + b1 + b2 > 0) as validos from (""" + FLAT_ALL_SQL + """))
+select total, validos, total - validos as rechazados,
+       cast(case when total = 0 then 0 else round(100.0 * validos / total, 2) end as decimal(5,2)) as porcentaje
+from s
+"""
+
+CAP_IMPACT_SQL = """
+select count(*) filter (where dsac > 0) as topados, cast(coalesce(sum(dsac), 0) as decimal(38,3)) as excedente,
+       cast(coalesce(sum(sac), 0) as decimal(38,2)) as base_antes, cast(coalesce(sum(b2), 0) as decimal(38,3)) as base_despues
+from (""" + FLAT_VALID_SQL + ")"
+
+BUSINESS_RULE_AUDIT_SQL = """
+with v as (""" + FLAT_VALID_SQL + """),
+f as (
+    select 'bruto_menor_imponible' as regla, nro_legaj from v where gross < b1
+    union all select 'sac_no_positivo', nro_legaj from v where sac <= 0 and gross > 0
+    union all select 'bruto_fuera_rango', nro_legaj from v where gross < 0 or gross > 2000000
+)
+select regla, nro_legaj,
+       (select count(distinct nro_legaj) from f) > (select count(*) from v) * 0.10 as critico
+from f
+"""
+
+RUN_SUMMARY_SQL = """
+with a as (""" + FLAT_ALL_SQL + """),
+s as (select count(*) as total, count(*) filter (where gross + b1 + b2 > 0) as validos,
+             cast(coalesce(sum(gross) filter (where gross + b1 + b2 > 0), 0) as decimal(38,3)) as bruto,
+             cast(coalesce(sum(b1) filter (where gross + b1 + b2 > 0), 0) as decimal(38,2)) as imponible_1,
+             cast(coalesce(sum(b2) filter (where gross + b1 + b2 > 0), 0) as decimal(38,3)) as imponible_2,
+             cast(coalesce(sum(sac) filter (where gross + b1 + b2 > 0), 0) as decimal(38,2)) as sac
+      from a)
+select total, validos, total - validos as rechazados, bruto, imponible_1, imponible_2, sac,
+       cast(bruto as double) / greatest(validos, 1) as promedio_bruto,
+       case when total - validos = 0 then 'exitoso' else 'con_observaciones' end as estado
+from s
+"""
+
+_FLAT_IDENTITY_SQL = """
+select v.*, cast(e.nro_cuil1 as varchar) || lpad(cast(e.nro_cuil as varchar), 8, '0') || cast(e.nro_cuil2 as varchar) as cuit,
+       e.desc_appat || ' ' || e.desc_nombr as apyno
+from (""" + FLAT_VALID_SQL + """) v left join dh01 e on e.nro_legaj = v.nro_legaj
+"""
+
+DECLARATION_PERIOD_STATS_SQL = """
+select count(*) as filas, count(distinct cuit) as cuits, cast(coalesce(sum(gross), 0) as decimal(38,3)) as bruto_total,
+       avg(cast(gross as double)) as bruto_medio, cast(min(gross) as decimal(28,3)) as bruto_min,
+       cast(max(gross) as decimal(28,3)) as bruto_max, cast(coalesce(sum(b1), 0) as decimal(38,2)) as imponible_total,
+       cast(coalesce(sum(sac), 0) as decimal(38,2)) as sac_total
+from (""" + _FLAT_IDENTITY_SQL + ")"
+
+TABLE_CONSTRAINTS_SQL = """
+select count(*) as filas, count(*) filter (where cuit is null) as cuit_nulo,
+       count(*) filter (where length(cuit) > 11) as cuit_largo, count(*) filter (where length(apyno) > 40) as nombre_largo,
+       count(*) filter (where sac < 0 or gross < 0) as negativos
+from (""" + _FLAT_IDENTITY_SQL + ")"
+
+DECLARATION_PERIOD_INVENTORY_SQL = """
+with lines as (
+    select distinct l.id_liquidacion, l.nro_liqui, l.nro_legaj, l.impp_conce, r.per_liano, r.per_limes
+    from dh21 l join dh22 r on r.nro_liqui = l.nro_liqui
+    where l.codn_conce > 0 and r.sino_genimp and l.nro_legaj in (select nro_legaj from dh01)
+), s as (
+    select per_liano, per_limes, nro_legaj, cast(sum(coalesce(impp_conce, 0)) as decimal(28,2)) as sac
+    from lines group by all
+), f as (
+    select *, cast(greatest(sac - 1425000.000, 0) as decimal(28,3)) as dsac from s
+), v as (select * from f where (sac - dsac) * 2 + sac > 0)
+select printf('%04d%02d', per_liano, per_limes) as periodo, count(*) as filas,
+       min(cast(e.nro_cuil1 as varchar) || lpad(cast(e.nro_cuil as varchar), 8, '0') || cast(e.nro_cuil2 as varchar)) as cuit_min,
+       max(cast(e.nro_cuil1 as varchar) || lpad(cast(e.nro_cuil as varchar), 8, '0') || cast(e.nro_cuil2 as varchar)) as cuit_max
+from v join dh01 e on e.nro_legaj = v.nro_legaj
+group by per_liano, per_limes
+"""
+
+FIRST_EMPLOYEES_SQL = """
+select nro_legaj,
+       cast(nro_cuil1 as varchar) || lpad(cast(nro_cuil as varchar), 8, '0') || cast(nro_cuil2 as varchar) as cuit,
+       desc_appat || ' ' || desc_nombr as apyno
+from dh01 order by nro_legaj limit 100
+"""
+
+SETTINGS_PIVOT_SQL = """
+with v as (
+    select max(dato_parametro) filter (where nombre_seccion = 'Topes' and nombre_parametro = 'TopeJubilatorioPatronal') as pat,
+           max(dato_parametro) filter (where nombre_seccion = 'Topes' and nombre_parametro = 'TopeJubilatorioPersonal') as per,
+           max(dato_parametro) filter (where nombre_seccion = 'Topes' and nombre_parametro = 'TopeOtrosAportesPersonales') as otr,
+           max(dato_parametro) filter (where nombre_seccion = 'Porcentaje' and nombre_parametro = 'PorcAporteDiferencialJubilacion') as pct,
+           max(dato_parametro) filter (where nombre_seccion = 'Declaracion' and nombre_parametro = 'ARTconTope') as art,
+           max(dato_parametro) filter (where nombre_seccion = 'Licencias' and nombre_parametro = 'VariantesVacaciones') as vac,
+           max(dato_parametro) filter (where nombre_seccion = 'Licencias' and nombre_parametro = 'VariantesProtecIntegral') as pro,
+           max(dato_parametro) filter (where nombre_seccion = 'Declaracion' and nombre_parametro = 'CategoriaDiferencial') as cat
+    from rrhhini
+), t as (select try_cast(trim(pat) as decimal(18,2)) as p1, try_cast(trim(per) as decimal(18,2)) as p2,
+                try_cast(trim(otr) as decimal(18,2)) as p3, * from v)
+select p1 as tope_patronal, p2 as tope_personal, p3 as tope_otros,
+       cast(p1 / 2 as decimal(18,3)) as tope_patronal_sac, cast(p2 / 2 as decimal(18,3)) as tope_personal_sac,
+       cast(p3 / 2 as decimal(18,3)) as tope_otros_sac,
+       coalesce(try_cast(trim(pct) as decimal(5,2)), 0) as porc_diferencial,
+       coalesce(try_cast(trim(art) as integer), 1) as art_con_tope,
+       list_filter(list_transform(string_split(regexp_replace(coalesce(vac, ''), '\\s', '', 'g'), ','), lambda x: try_cast(x as integer)), lambda x: x is not null) as variantes_vacaciones,
+       list_filter(list_transform(string_split(regexp_replace(coalesce(pro, ''), '\\s', '', 'g'), ','), lambda x: try_cast(x as integer)), lambda x: x is not null) as variantes_protec,
+       list_filter(list_transform(string_split(coalesce(cat, ''), ','), lambda x: trim(x)), lambda x: x <> '') as categorias_diferenciales
+from t
+"""
+
+JSON_RECORDS_SQL = """
+select v.nro_legaj,
+       coalesce(cast(e.nro_cuil1 as varchar) || lpad(cast(e.nro_cuil as varchar), 8, '0') || cast(e.nro_cuil2 as varchar), '') as cuil,
+       coalesce(e.desc_appat || ' ' || e.desc_nombr, '') as apnom,
+       v.gross as bruto, v.b1 as imponible, v.sac,
+       coalesce(c.codigosituacion, 0) as cod_situacion, coalesce(c.codigoactividad, 0) as cod_actividad
+from (""" + FLAT_VALID_SQL + """) v
+left join dh01 e on e.nro_legaj = v.nro_legaj
+left join (select distinct nro_legajo, codigosituacion, codigoactividad from dha8) c on c.nro_legajo = v.nro_legaj
+"""
+
+CSV_EMPLOYEE_SQL = """
+select e.nro_legaj,
+       cast(e.nro_cuil1 as varchar) || lpad(cast(e.nro_cuil as varchar), 8, '0') || cast(e.nro_cuil2 as varchar) as cuit,
+       e.desc_appat || ' ' || e.desc_nombr as apyno, e.tipo_estad as estado,
+       cast(coalesce(r.conyugue, 0) as int) as conyugue, cast(coalesce(r.hijos, 0) as int) as hijos
+from dh01 e left join (
+    select nro_legaj,
+           count(*) filter (where sino_cargo is not null and sino_cargo <> 'N' and codc_paren = 'CONY') as conyugue,
+           count(*) filter (where sino_cargo is not null and sino_cargo <> 'N'
+                            and codc_paren in ('HIJO', 'HIJN', 'HINC', 'HINN')) as hijos
+    from dh02 group by nro_legaj) r on r.nro_legaj = e.nro_legaj
+"""

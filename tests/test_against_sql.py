@@ -53,6 +53,18 @@ CASES = [
     (J.top_tags, J.TOP_TAGS_SQL),
     (J.key_integrity, J.KEY_INTEGRITY_SQL),
     (J.status_slots, J.STATUS_SLOTS_SQL),
+    (J.control_totals, J.CONTROL_TOTALS_SQL),
+    (J.approval_stats, J.APPROVAL_STATS_SQL),
+    (J.cap_impact, J.CAP_IMPACT_SQL),
+    (J.business_rule_audit, J.BUSINESS_RULE_AUDIT_SQL),
+    (J.run_summary, J.RUN_SUMMARY_SQL),
+    (J.declaration_period_stats, J.DECLARATION_PERIOD_STATS_SQL),
+    (J.table_constraints, J.TABLE_CONSTRAINTS_SQL),
+    (J.declaration_period_inventory, J.DECLARATION_PERIOD_INVENTORY_SQL),
+    (J.first_employees, J.FIRST_EMPLOYEES_SQL),
+    (J.settings_pivot, J.SETTINGS_PIVOT_SQL),
+    (J.json_records_export, J.JSON_RECORDS_SQL),
+    (J.csv_employee_export, J.CSV_EMPLOYEE_SQL),
 ]
 
 
