@@ -62,26 +62,52 @@ def reconcile_align(left: DataFrame, right: DataFrame, key: str = "nro_legaj",
     for an outer alignment). A key repeated on the right keeps one row (the greatest by its values)."""
     fields = compared_fields(left, right, fields)
     cols = [f for f in fields if f != key]
-    l = left.select(key, *[F.col(f).alias(f"{f}_a") for f in cols], F.lit(True).alias("_en_a"))
-    r = right.select(key, *[F.col(f).alias(f"{f}_b") for f in cols])
+    # Each aligned row fans out into one cell per field, so the join runs on the
+    # session's full shuffle width instead of the few partitions its small input
+    # would be packed into; the dedupe and the join reuse this partitioning.
+    width = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    l = left.select(key, *[F.col(f).alias(f"{f}_a") for f in cols], F.lit(True).alias("_en_a")).repartition(width, key)
+    r = right.select(key, *[F.col(f).alias(f"{f}_b") for f in cols]).repartition(width, key)
     r = (r.groupBy(key).agg(F.max(F.struct(*[F.col(f"{f}_b") for f in cols])).alias("_r"))
          .select(key, "_r.*", F.lit(True).alias("_en_b")))
     return l.join(r, key, how), fields
 
 
-def _pairs(fields: list[str], key: str) -> Column:
-    """The aligned row as an array of (field, kind, value a, value b) with values as text."""
+NUMERIC_TYPES = ("decimal", "integer", "long", "short", "byte", "double", "float")
+
+
+def _pairs(aligned: DataFrame, fields: list[str], key: str, with_text: bool = True) -> Column:
+    """The aligned row as an array of cells ``(campo, tipo, valor_a, valor_b, num_a, num_b)``.
+
+    Numbers travel as ``decimal(38,6)`` straight from their column type, so no cell
+    converts a number to text and back; the text values are built only when asked
+    for (or when the field is compared as text).
+    """
+    types = {f.name: f.dataType.typeName() for f in aligned.schema.fields}
+    dec = "decimal(38,6)"
     items = []
     for f in fields:
-        a = F.col(key) if f == key else F.col(f"{f}_a")
-        b = F.col(key) if f == key else F.col(f"{f}_b")
-        items.append(F.struct(F.lit(f).alias("campo"), F.lit(_kind(f)).alias("tipo"),
-                              a.cast("string").alias("valor_a"), b.cast("string").alias("valor_b")))
+        ca = key if f == key else f"{f}_a"
+        cb = key if f == key else f"{f}_b"
+        a, b = F.col(ca), F.col(cb)
+        kind = _kind(f)
+        numeric = types.get(ca) in NUMERIC_TYPES
+        na = (a.try_cast(dec) if numeric else a.cast("string").try_cast(dec)) if kind != "flag" else None
+        nb = (b.try_cast(dec) if numeric else b.cast("string").try_cast(dec)) if kind != "flag" else None
+        text = with_text or kind == "flag" or not numeric
+        items.append(F.struct(
+            F.lit(f).alias("campo"), F.lit(kind).alias("tipo"),
+            (a.cast("string") if text else F.lit(None).cast("string")).alias("valor_a"),
+            (b.cast("string") if text else F.lit(None).cast("string")).alias("valor_b"),
+            (na if na is not None else F.lit(None).cast(dec)).alias("num_a"),
+            (nb if nb is not None else F.lit(None).cast(dec)).alias("num_b"),
+            F.lit(numeric or kind in ("money", "integer")).alias("_es_numero"),
+            a.isNull().alias("_nulo_a"), b.isNull().alias("_nulo_b")))
     return F.array(*items)
 
 
 def _judge(tol: Tolerances) -> list[Column]:
-    """Difference, percentage, match and class of a (tipo, valor_a, valor_b) cell.
+    """Difference, percentage, match and class of a cell.
 
     One expression serves every field, switching on the field's kind: money and
     integers compare as exact decimals (unreadable or null as 0), flags by the
@@ -91,24 +117,25 @@ def _judge(tol: Tolerances) -> list[Column]:
     kind, xs, ys = F.col("tipo"), F.col("valor_a"), F.col("valor_b")
     dec = "decimal(38,6)"
     zero = F.lit(0).cast(dec)
-    xm = F.coalesce(xs.try_cast(dec), zero)
-    ym = F.coalesce(ys.try_cast(dec), zero)
-    xi = F.coalesce(xs.try_cast(dec).try_cast("bigint"), F.lit(0).cast("bigint")).cast(dec)
-    yi = F.coalesce(ys.try_cast(dec).try_cast("bigint"), F.lit(0).cast("bigint")).cast(dec)
+    xm, ym = F.coalesce(F.col("num_a"), zero), F.coalesce(F.col("num_b"), zero)
+    xi = F.coalesce(F.col("num_a").try_cast("bigint"), F.lit(0).cast("bigint")).cast(dec)
+    yi = F.coalesce(F.col("num_b").try_cast("bigint"), F.lit(0).cast("bigint")).cast(dec)
     xf, yf = truthy(xs).cast("int").cast(dec), truthy(ys).cast("int").cast(dec)
-    xo, yo = xs.try_cast(dec), ys.try_cast(dec)
+    xo, yo = F.col("num_a"), F.col("num_b")
     numeric = xo.isNotNull() & yo.isNotNull()
-    one_null = xs.isNull() != ys.isNull()
+    na, nb = F.col("_nulo_a"), F.col("_nulo_b")
+    one_null = na != nb
     x = F.when(kind == "money", xm).when(kind == "integer", xi).when(kind == "flag", xf).otherwise(xo)
     y = F.when(kind == "money", ym).when(kind == "integer", yi).when(kind == "flag", yf).otherwise(yo)
-    other_diff = (F.when(xs.isNull() & ys.isNull(), zero).when(one_null, F.lit(None).cast(dec))
+    other_diff = (F.when(na & nb, zero).when(one_null, F.lit(None).cast(dec))
                   .when(numeric, F.abs(xo - yo)).otherwise(F.when(xs == ys, zero).otherwise(F.lit(1).cast(dec))))
     diff = F.when(kind == "other", other_diff).otherwise(F.abs(x - y))
     limit = (F.when(kind == "money", F.lit(str(tol.money)).cast(dec))
              .when(kind == "integer", F.lit(str(tol.integer)).cast(dec))
              .when(kind == "flag", zero).otherwise(F.lit(str(tol.other)).cast(dec)))
-    match = F.when(kind == "other", F.coalesce(F.when(numeric, F.abs(xo - yo) <= limit).otherwise(xs.eqNullSafe(ys)),
-                                               F.lit(False))).otherwise(diff <= limit)
+    other_match = F.coalesce(F.when(numeric, F.abs(xo - yo) <= limit).when(na & nb, F.lit(True))
+                             .when(one_null, F.lit(False)).otherwise(xs == ys), F.lit(False))
+    match = F.when(kind == "other", other_match).otherwise(diff <= limit)
     cls = (F.when(kind.isin("integer", "flag"), F.when(diff == 0, "exacto").otherwise("error"))
            .when((kind == "other") & one_null, "error")
            .when(diff == 0, "exacto").when(match, "tolerancia").otherwise("error"))
@@ -124,12 +151,12 @@ def reconcile_cells(left: DataFrame, right: DataFrame, key: str = "nro_legaj", f
     """One row per (employee, field) of the common keys: both values, difference, percentage,
     match flag and class (``exacto``, ``tolerancia`` or ``error``). The key itself is compared too."""
     aligned, fields = reconcile_align(left, right, key, fields)
-    pairs = aligned.select(key, F.inline(_pairs(fields, key)))
+    pairs = aligned.select(key, F.inline(_pairs(aligned, fields, key)))
     return pairs.select(key, "campo", "valor_a", "valor_b", *_judge(tol))
 
 
 def reconcile_summary(left: DataFrame, right: DataFrame, key: str = "nro_legaj", fields: list[str] | None = None,
-                      tol: Tolerances = Tolerances(), median_accuracy: int = 100000) -> DataFrame:
+                      tol: Tolerances = Tolerances(), median_accuracy: int = 10000) -> DataFrame:
     """One pass over both runs: match counts and rate, mean, max and median difference, mean
     percentage, verdict, and the keys found on one side only.
 
@@ -139,7 +166,7 @@ def reconcile_summary(left: DataFrame, right: DataFrame, key: str = "nro_legaj",
     aligned, fields = reconcile_align(left, right, key, fields, "full_outer")
     ina, inb = F.coalesce(F.col("_en_a"), F.lit(False)), F.coalesce(F.col("_en_b"), F.lit(False))
     every = aligned.select(key, ina.alias("_en_a"), inb.alias("_en_b"),
-                           F.explode_outer(F.when(ina & inb, _pairs(fields, key))).alias("_p"))
+                           F.explode_outer(F.when(ina & inb, _pairs(aligned, fields, key, with_text=False))).alias("_p"))
     judged = every.select("_en_a", "_en_b", F.col("_p").isNotNull().alias("_celda"), "_p.*")
     judged = judged.select("_en_a", "_en_b", "_celda", *_judge(tol))
     has = F.col("_celda")
