@@ -23,6 +23,11 @@ def build_session(
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # after the shuffle by employee each narrow row grows into a wide,
+        # expression-heavy declaration row (and a reconciliation fans it out into
+        # one cell per field), so a small floor keeps every core busy on a small
+        # month; large months are still cut by the advisory partition size
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
