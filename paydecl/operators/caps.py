@@ -21,7 +21,7 @@ def _c(name: str) -> Column:
 
 
 def cap_employer(df: DataFrame, opts: RunOptions) -> DataFrame:
-    """C1: caps the SAC and non-SAC parts of the employer base and records both excesses."""
+    """Caps the SAC and non-SAC parts of the employer base and records both excesses."""
     df = ensure_fields(df, {"DiferenciaSACImponibleConTope": zero(), "DiferenciaImponibleConTope": zero(),
                             "ImporteSACPatronal": _c("ImporteSAC")})
     ce, ce_sac = lit_money(opts.tope_patronal), lit_money(opts.sac_cap("patronal"))
@@ -44,7 +44,7 @@ def personal_limit(opts: RunOptions) -> Column:
 
 
 def cap_personal(df: DataFrame, opts: RunOptions) -> DataFrame:
-    """C2: caps base 1, with a separate branch when the non-teaching SAC exceeds the limit.
+    """Caps base 1, with a separate branch when the non-teaching SAC exceeds the limit.
 
     Absent inputs are refilled: the non-teaching SAC from SAC, base 1 from the employer base.
     """
@@ -84,7 +84,7 @@ where fec_alta <= date '{last}' and (fec_baja is null or fec_baja >= date '{firs
 
 
 def cap_exempt_category(df: DataFrame, exempt: DataFrame | None) -> DataFrame:
-    """C3: base 1 is 0 for exempt employees."""
+    """Base 1 is 0 for exempt employees."""
     if exempt is None:
         return df
     flagged = df.join(exempt.select("nro_legaj").distinct().withColumn("_exento", F.lit(True)), "nro_legaj", "left")
@@ -93,7 +93,7 @@ def cap_exempt_category(df: DataFrame, exempt: DataFrame | None) -> DataFrame:
 
 
 def cap_other_job(df: DataFrame, opts: RunOptions) -> DataFrame:
-    """C4: limits base 1 to the headroom another job leaves under the caps."""
+    """Limits base 1 to the headroom another job leaves under the caps."""
     df = ensure_fields(df, {"ImporteBrutoOtraActividad": zero(), "ImporteSACOtraActividad": zero()})
     ce = lit_money(opts.tope_patronal)
     cp_sac = lit_money(opts.sac_cap("personal"))
@@ -107,7 +107,7 @@ def cap_other_job(df: DataFrame, opts: RunOptions) -> DataFrame:
 
 
 def cap_other_contributions(df: DataFrame, opts: RunOptions) -> DataFrame:
-    """C5: caps the SAC and non-SAC parts of base 4.
+    """Caps the SAC and non-SAC parts of base 4.
 
     Absent inputs are refilled: the other-contribution SAC from SAC, base 4 from base 1 as it stands.
     """
@@ -131,14 +131,14 @@ def cap_other_contributions(df: DataFrame, opts: RunOptions) -> DataFrame:
 
 
 def cap_differential_only(df: DataFrame) -> DataFrame:
-    """C6: base 1 is 0 when base 6 is non-zero and the operation type is 1."""
+    """Base 1 is 0 when base 6 is non-zero and the operation type is 1."""
     df = ensure_fields(df, {"ImporteImponible_6": zero(), "TipoDeOperacion": F.lit(1)})
     return df.withColumn("IMPORTE_IMPON", F.when((_c("ImporteImponible_6") != 0) & (_c("TipoDeOperacion") == 1), zero())
                          .otherwise(_c("IMPORTE_IMPON")))
 
 
 def cap_final(df: DataFrame, opts: RunOptions) -> DataFrame:
-    """C7: recomputes the non-SAC part of base 1 and caps it again."""
+    """Recomputes the non-SAC part of base 1 and caps it again."""
     cp = lit_money(opts.tope_personal)
     df = step(df, {"ImporteImponibleSinSAC": _c("IMPORTE_IMPON") - _c("ImporteSACNoDocente")})
     over = _c("ImporteImponibleSinSAC") > personal_limit(opts)
@@ -148,7 +148,7 @@ def cap_final(df: DataFrame, opts: RunOptions) -> DataFrame:
 
 
 def gross_after_caps(df: DataFrame) -> DataFrame:
-    """C8: gross is the capped employer base plus non-remunerative pay."""
+    """Gross is the capped employer base plus non-remunerative pay."""
     return step(df, {"IMPORTE_BRUTO": _c("ImporteImponiblePatronal") + _c("ImporteNoRemun")})
 
 

@@ -744,6 +744,249 @@ def run_response(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PE
     return response(D.declaration_by_tag(s, period, run_options(s.rrhhini)), formato)
 
 
+# ---------------------------------------------------------------- single operators of a run
+
+CAP_COLUMNS = [
+    "IMPORTE_BRUTO", "IMPORTE_IMPON", "ImporteImponiblePatronal", "ImporteSACPatronal", "ImporteSACNoDocente",
+    "ImporteImponibleSinSAC", "ImporteImponible_4", "ImporteSACOtroAporte", "DiferenciaSACImponibleConTope",
+    "DiferenciaImponibleConTope", "DifSACImponibleConOtroTope", "DifImponibleConOtroTope", "ImporteImponible_6",
+    "TipoDeOperacion",
+]
+
+
+def _caps_through(spark: SparkSession, base_dir: str, last: str, period: Period) -> DataFrame:
+    """The tag profile's bases after the caps in their fixed order, up to and including ``last``
+    (the excess columns a later cap adds are absent)."""
+    from paydecl.operators import caps as C
+    s = _src(spark, base_dir)
+    opts = run_options(s.rrhhini)
+    df = D.by_tag_stages(s, period, opts)["range_corrections"]
+    exempt = (C.exempt_employees(s.dh03, period, opts.categorias_diferenciales)
+              if opts.categorias_diferenciales else None)
+    order = [
+        ("cap_employer", lambda d: C.cap_employer(d, opts)),
+        ("cap_personal", lambda d: C.cap_personal(d, opts)),
+        ("cap_exempt_category", lambda d: C.cap_exempt_category(d, exempt)),
+        ("cap_other_job", lambda d: C.cap_other_job(d, opts)),
+        ("cap_other_contributions", lambda d: C.cap_other_contributions(d, opts)),
+        ("cap_differential_only", C.cap_differential_only),
+        ("cap_final", lambda d: C.cap_final(d, opts)),
+        ("gross_after_caps", C.gross_after_caps),
+    ]
+    for name, apply in order:
+        df = apply(df)
+        if name == last:
+            break
+    present = set(df.columns)
+    return df.select("nro_legaj", *[c for c in CAP_COLUMNS if c in present])
+
+
+def cap_employer(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Bases after the employer cap (SAC and non-SAC parts, with both excesses)."""
+    return _caps_through(spark, base_dir, "cap_employer", period)
+
+
+def cap_personal(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Bases after the employer and personal caps."""
+    return _caps_through(spark, base_dir, "cap_personal", period)
+
+
+def cap_exempt_category(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Bases after the exempt-category rule (base 1 is 0 for holders of a configured category)."""
+    return _caps_through(spark, base_dir, "cap_exempt_category", period)
+
+
+def cap_other_job(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Bases after base 1 is limited to the headroom another job leaves."""
+    return _caps_through(spark, base_dir, "cap_other_job", period)
+
+
+def cap_other_contributions(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Bases after the cap of base 4."""
+    return _caps_through(spark, base_dir, "cap_other_contributions", period)
+
+
+def cap_differential_only(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Bases after base 1 is cleared for employees contributing only on the differential base."""
+    return _caps_through(spark, base_dir, "cap_differential_only", period)
+
+
+def cap_final(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Bases after the final cap of the non-SAC part of base 1."""
+    return _caps_through(spark, base_dir, "cap_final", period)
+
+
+def gross_after_caps(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Bases after every cap, with gross recomputed from the capped employer base."""
+    return _caps_through(spark, base_dir, "gross_after_caps", period)
+
+
+def attach_measures(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Every employee with the period's summed measures (zeros without pay lines), tag profile."""
+    s = _src(spark, base_dir)
+    return D.by_tag_stages(s, period, run_options(s.rrhhini))["measures"]
+
+
+def attach_other_job(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Every employee with the other-job gross and SAC in force for the period (0 without one)."""
+    from paydecl.operators.bases import attach_other_job as attach
+    s = _src(spark, base_dir)
+    return attach(X.employee_master(s.dh01, s.dh02, s.dha8).select("nro_legaj"), X.latest_other_job(s.dhe9, period))
+
+
+def attach_health_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every employee with a health-plan code, the default code when none is known."""
+    from paydecl.operators.bases import attach_health_plan as attach
+    s = _src(spark, base_dir)
+    return attach(X.employee_master(s.dh01, s.dh02, s.dha8).select("nro_legaj"), X.health_plan_codes(s.dh01))
+
+
+def apply_settings(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The run options stamped on every employee's declaration, with the agreement flag defaulted."""
+    return _tag_stage(spark, base_dir, "settings", [
+        "InformarBecarios", "ConfigARTConTope", "ConfigConceptosNoRemuEnART", "trabajadorconvencionado"], period)
+
+
+def injury_base(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Work-injury base 9 of every employee, with the amounts it is taken from."""
+    return _tag_stage(spark, base_dir, "injury_base", [
+        "ImporteImponible_4", "Remuner78805", "ImporteNoRemun", "importeimponible_9"], period)
+
+
+def class_amounts(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Every employee's code-class sums named as declaration measures (code profile)."""
+    return _code_stage(spark, base_dir, "class_amounts", None, period)
+
+
+def classify_by_tag(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Each period pay line with the measures its concept's tags map it to, and how many times it counts."""
+    s = _src(spark, base_dir)
+    factors = M.concept_factors(s.dh16)
+    lines = X.period_lines(s.dh21, s.dh22, period, M.MEASURE_LINE_COLUMNS)
+    per_measure = F.filter(F.array(*[
+        F.struct(F.lit(field).alias("medida"), F.col(f"k_{field}").alias("veces"))
+        for field, _, _ in M.TAG_MEASURES]), lambda m: m["veces"] > 0)
+    return (lines.join(factors, "codn_conce")
+            .select("id_liquidacion", "nro_legaj", "codn_conce", "impp_conce", F.inline(per_measure)))
+
+
+def parse_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every concept-group row with its group type read as a tag array (empty when absent)."""
+    from paydecl.operators.tags import parse_tags as parse
+    dh16 = _src(spark, base_dir).dh16
+    kind = dh16.schema["codn_tipogrupo"].dataType
+    return dh16.select("codn_conce", "codn_grupo", parse(kind, F.col("codn_tipogrupo")).alias("tags"))
+
+
+def cohort_lines(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The period pay lines of the researcher cohort only (a semi-join on the cohort)."""
+    s = _src(spark, base_dir)
+    cohort = M.researcher_cohort(s.dh21, s.dh22, s.dh16, period)
+    return X.cohort_lines(X.period_pay_lines(s.dh21, s.dh22, s.dh12, s.dh16, period), cohort)
+
+
+def dedupe_side_input(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row of declaration codes per employee, whatever the table repeats."""
+    return X.dedupe_side_input(_src(spark, base_dir).dha8, key="nro_legajo")
+
+
+def employee_filter(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The tag-profile declaration restricted to active staff."""
+    s = _src(spark, base_dir)
+    active = X.employee_filter(s.dh01, active_only=True)
+    return D.declaration_by_tag(s, period, run_options(s.rrhhini), employees=active).valid
+
+
+def reportable_filter(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Every employee of the tag-profile run with whether the row is reported."""
+    s = _src(spark, base_dir)
+    return D.declaration_by_tag(s, period, run_options(s.rrhhini)).rows.select(
+        "nro_legaj", "IMPORTE_BRUTO", "IMPORTE_IMPON", "ImporteImponiblePatronal", "reportable")
+
+
+def valid_key_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The employee master less rows without a positive employee number."""
+    from paydecl.operators.layouts import valid_key_filter as keep
+    s = _src(spark, base_dir)
+    return keep(X.employee_master(s.dh01, s.dh02, s.dha8))
+
+
+def spouse_flag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every employee's dependent-spouse count and the 0/1 flag the record declares."""
+    from paydecl.operators.bases import spouse_flag as flag
+    s = _src(spark, base_dir)
+    master = X.employee_master(s.dh01, s.dh02, s.dha8).select("nro_legaj", F.col("conyugue").alias("conyuges"))
+    return flag(master.withColumn("conyugue", F.col("conyuges")))
+
+
+def status_slots_retro(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Status slots for a retroactive run with the leave check: an employee on leave in the month
+    gets status 13 and 0 days worked."""
+    from paydecl.operators.bases import status_slots as slots
+    s = _src(spark, base_dir)
+    codes = X.declaration_codes(s.dha8).select("nro_legaj", "codigosituacion")
+    on_leave = L.leave_flag(s.dh05, s.dh03, period)
+    df = s.dh01.select("nro_legaj").join(codes, "nro_legaj", "left").join(on_leave, "nro_legaj", "left")
+    return slots(df, check_lic=True, retro=True).select(
+        "nro_legaj", "licencia", "codigorevista1", "fecharevista1", "codigorevista2", "fecharevista2",
+        "codigorevista3", "fecharevista3", "dias_trabajados")
+
+
+def clamp_intervals(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Leaves overlapping the month with their dates clipped to it as day numbers (open end: last day)."""
+    from paydecl.functions.periods import clamp_end_day, clamp_start_day
+    s = _src(spark, base_dir)
+    return L.leaves_in_month(s.dh05, period).select(
+        "nro_licencia", "nro_legaj", "nro_cargo", "nrovarlicencia",
+        clamp_start_day(F.col("fec_desde"), period.first_day).alias("inicio"),
+        clamp_end_day(F.col("fec_hasta"), period.last_day).alias("final"))
+
+
+def employee_paid_leaves(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Paid holiday and protection leaves recorded on the employee."""
+    return paid_leaves(spark, base_dir, period).where(F.col("es_legajo"))
+
+
+def position_paid_leaves(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Paid holiday and protection leaves recorded on an active position, under its holder."""
+    return paid_leaves(spark, base_dir, period).where(~F.col("es_legajo"))
+
+
+def all_leaves(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Paid leaves of the month followed by its unpaid employee-level leaves, duplicates kept.
+
+    Unpaid leaves carry no status code; ``remunerada`` tells the two apart.
+    """
+    s = _src(spark, base_dir)
+    paid = paid_leaves(spark, base_dir, period).withColumn("remunerada", F.lit(True))
+    unpaid_variants = s.dl02.where(~F.coalesce(F.col("es_remunerada"), F.lit(False))).select("nrovarlicencia")
+    unpaid = (clamp_intervals(spark, base_dir, period).where(F.col("nro_legaj").isNotNull())
+              .join(unpaid_variants, "nrovarlicencia", "left_semi")
+              .select("nro_legaj", "inicio", "final", F.lit(True).alias("es_legajo"),
+                      F.lit(False).alias("remunerada")))
+    return L.all_leaves(paid, unpaid)
+
+
+def fixed_width_records(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The reportable tag-profile declarations rendered as 499-character records (not written),
+    with the fields that overflow."""
+    from paydecl.plans.exports import declaration_records
+    s = _src(spark, base_dir)
+    return declaration_records(D.declaration_by_tag(s, period, run_options(s.rrhhini)).valid)
+
+
+def reconcile_align(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The tag and code profiles of the period side by side, one row per employee in either run."""
+    from paydecl.operators.reconcile import reconcile_align as align
+    a, b = _profile_runs(spark, base_dir, period)
+    return align(a, b, how="full_outer")[0]
+
+
+def scan_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The pay-line table read with its declared schema."""
+    return _src(spark, base_dir).dh21
+
+
 # ---------------------------------------------------------------- reference SQL of the flat reports
 
 FLAT_ALL_SQL = """
