@@ -870,6 +870,23 @@ def classify_by_tag(spark: SparkSession, base_dir: str, period: Period = DEFAULT
             .select("id_liquidacion", "nro_legaj", "codn_conce", "impp_conce", F.inline(per_measure)))
 
 
+# The period's distinct pay lines, each with the measures its concept's distinct tags map it to.
+CLASSIFY_BY_TAG_SQL = """
+with lines as (
+    select distinct id_liquidacion, nro_legaj, codn_conce, impp_conce, codigoescalafon from dh21
+    where codn_conce > 0
+      and nro_liqui in (select nro_liqui from dh22 where per_liano = {year} and per_limes = {month} and sino_genimp)
+), pairs as (select distinct codn_conce, codn_tipogrupo as tag from dh16),
+measure_tags(medida, tag) as (values MEASURE_TAGS),
+factors as (
+    select p.codn_conce, m.medida, count(*) as veces
+    from pairs p join measure_tags m on m.tag = p.tag group by p.codn_conce, m.medida
+)
+select l.id_liquidacion, l.nro_legaj, l.codn_conce, l.impp_conce, f.medida, f.veces
+from lines l join factors f on f.codn_conce = l.codn_conce
+""".replace("MEASURE_TAGS", ", ".join(f"('{field}', {tag})" for field, _, tags in M.TAG_MEASURES for tag in tags))
+
+
 def parse_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every concept-group row with its group type read as a tag array (empty when absent)."""
     from paydecl.operators.tags import parse_tags as parse
@@ -878,6 +895,13 @@ def parse_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     return dh16.select("codn_conce", "codn_grupo", parse(kind, F.col("codn_tipogrupo")).alias("tags"))
 
 
+PARSE_TAGS_SQL = """
+select codn_conce, codn_grupo,
+       case when codn_tipogrupo is null then []::int[] else [codn_tipogrupo] end as tags
+from dh16
+"""
+
+
 def cohort_lines(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The period pay lines of the researcher cohort only (a semi-join on the cohort)."""
     s = _src(spark, base_dir)
@@ -911,6 +935,9 @@ def valid_key_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     return keep(X.employee_master(s.dh01, s.dh02, s.dha8))
 
 
+VALID_KEY_FILTER_SQL = "select * from (" + X.EMPLOYEE_MASTER_SQL + ") where nro_legaj > 0"
+
+
 def spouse_flag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every employee's dependent-spouse count and the 0/1 flag the record declares."""
     from paydecl.operators.bases import spouse_flag as flag
@@ -919,6 +946,10 @@ def spouse_flag(spark: SparkSession, base_dir: str) -> DataFrame:
     return flag(master.withColumn("conyugue", F.col("conyuges")))
 
 
+SPOUSE_FLAG_SQL = ("select nro_legaj, conyugue as conyuges, case when coalesce(conyugue, 0) > 0 then 1 else 0 end "
+                   "as conyugue from (" + X.EMPLOYEE_MASTER_SQL + ")")
+
+
 def status_slots_retro(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Status slots for a retroactive run with the leave check: an employee on leave in the month
     gets status 13 and 0 days worked."""
@@ -932,6 +963,24 @@ def status_slots_retro(spark: SparkSession, base_dir: str, period: Period = DEFA
         "codigorevista3", "fecharevista3", "dias_trabajados")
 
 
+STATUS_SLOTS_RETRO_SQL = """
+with lv as (select * from dh05 where fec_desde <= date '{last}' and (fec_hasta is null or fec_hasta >= date '{first}')),
+flag as (
+    select distinct nro_legaj from (
+        select nro_legaj from lv where nro_legaj is not null
+        union all
+        select c.nro_legaj from lv join dh03 c on c.nro_cargo = lv.nro_cargo where lv.nro_cargo is not null)
+), codes as (select distinct nro_legajo, codigosituacion from dha8)
+select e.nro_legaj, case when f.nro_legaj is not null then 1 end as licencia,
+       case when f.nro_legaj is not null then 13 else coalesce(c.codigosituacion, 1) end as codigorevista1,
+       1 as fecharevista1, 0 as codigorevista2, 0 as fecharevista2, 0 as codigorevista3, 0 as fecharevista3,
+       case when f.nro_legaj is not null then 0 else 30 end as dias_trabajados
+from dh01 e
+left join codes c on c.nro_legajo = e.nro_legaj
+left join flag f on f.nro_legaj = e.nro_legaj
+"""
+
+
 def clamp_intervals(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Leaves overlapping the month with their dates clipped to it as day numbers (open end: last day)."""
     from paydecl.functions.periods import clamp_end_day, clamp_start_day
@@ -942,6 +991,15 @@ def clamp_intervals(spark: SparkSession, base_dir: str, period: Period = DEFAULT
         clamp_end_day(F.col("fec_hasta"), period.last_day).alias("final"))
 
 
+CLAMP_INTERVALS_SQL = """
+select nro_licencia, nro_legaj, nro_cargo, nrovarlicencia,
+       cast(day(greatest(fec_desde, date '{first}')) as int) as inicio,
+       cast(day(least(coalesce(fec_hasta, date '{last}'), date '{last}')) as int) as final
+from dh05
+where fec_desde <= date '{last}' and (fec_hasta is null or fec_hasta >= date '{first}')
+"""
+
+
 def employee_paid_leaves(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Paid holiday and protection leaves recorded on the employee."""
     return paid_leaves(spark, base_dir, period).where(F.col("es_legajo"))
@@ -952,6 +1010,10 @@ def position_paid_leaves(spark: SparkSession, base_dir: str, period: Period = DE
     return paid_leaves(spark, base_dir, period).where(~F.col("es_legajo"))
 
 
+EMPLOYEE_PAID_LEAVES_SQL = "select * from (" + L.PAID_LEAVES_SQL + ") where es_legajo"
+POSITION_PAID_LEAVES_SQL = "select * from (" + L.PAID_LEAVES_SQL + ") where not es_legajo"
+
+
 def all_leaves(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Paid leaves of the month followed by its unpaid employee-level leaves, duplicates kept.
 

@@ -65,6 +65,14 @@ CASES = [
     (J.settings_pivot, J.SETTINGS_PIVOT_SQL),
     (J.json_records_export, J.JSON_RECORDS_SQL),
     (J.csv_employee_export, J.CSV_EMPLOYEE_SQL),
+    (J.classify_by_tag, J.CLASSIFY_BY_TAG_SQL),
+    (J.parse_tags, J.PARSE_TAGS_SQL),
+    (J.valid_key_filter, J.VALID_KEY_FILTER_SQL),
+    (J.spouse_flag, J.SPOUSE_FLAG_SQL),
+    (J.status_slots_retro, J.STATUS_SLOTS_RETRO_SQL),
+    (J.clamp_intervals, J.CLAMP_INTERVALS_SQL),
+    (J.employee_paid_leaves, J.EMPLOYEE_PAID_LEAVES_SQL),
+    (J.position_paid_leaves, J.POSITION_PAID_LEAVES_SQL),
 ]
 
 
