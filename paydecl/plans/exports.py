@@ -161,13 +161,24 @@ def check_stored(stored: DataFrame) -> dict:
 def publish_period(src: Sources, period: Period, table_dir: str, load_id: int,
                    opts: B.RunOptions | None = None, mode: str = "replace", profile: str = "by_tag",
                    include_inactive: bool = False, refused_dir: str | None = None) -> DataFrame:
+    """Computes and stores a period's declaration; see :func:`publish_period_counted`."""
+    return publish_period_counted(src, period, table_dir, load_id, opts, mode, profile, include_inactive,
+                                  refused_dir)[0]
+
+
+def publish_period_counted(src: Sources, period: Period, table_dir: str, load_id: int,
+                           opts: B.RunOptions | None = None, mode: str = "replace", profile: str = "by_tag",
+                           include_inactive: bool = False,
+                           refused_dir: str | None = None) -> tuple[DataFrame, dict]:
     """Computes and stores a period's declaration, replacing that period by default.
 
     The stored rows (one per reportable employee, so far smaller than the pay
     lines) are computed once and kept while they are checked and written. Rows
     with an amount too wide for its column are refused: they are left out of the
     table and, given ``refused_dir``, written there with the overflowing columns.
-    The written period is returned as read back from the table.
+    The written period is returned as read back from the table, with the counts
+    of the rows computed for it (``filas``, ``desbordes``, ...), taken from the
+    kept rows, so checking a load needs no second run of the month.
     """
     opts = opts or B.RunOptions()
     decl = {"by_tag": D.declaration_by_tag, "by_code": D.declaration_by_code}[profile](src, period, opts)
@@ -181,7 +192,7 @@ def publish_period(src: Sources, period: Period, table_dir: str, load_id: int,
         sinks.write_table(rows.where(F.size("_desbordes") == 0).drop("_desbordes"), table_dir, mode)
     finally:
         rows.unpersist()
-    return read_stored_period(src.spark, table_dir, period)
+    return read_stored_period(src.spark, table_dir, period), counts
 
 
 def read_stored(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -636,12 +636,17 @@ def publish_period(spark: SparkSession, base_dir: str, period: Period = DEFAULT_
 
 def verify_load(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD,
                 table_dir: str | None = None) -> DataFrame:
-    """Publishes the period, reads it back and checks count, unique ids, positive total and ranges."""
-    from paydecl.plans.exports import verify_load as verify
+    """Publishes the period, reads it back and checks count, unique ids, positive total and ranges.
+
+    The expected count is the number of rows the publication computed for the
+    period (refused rows included, so a refusal shows as a missing row); it comes
+    from the publication itself, not from a second run of the declaration.
+    """
+    from paydecl.plans.exports import publish_period_counted, verify_load as verify
     s = _src(spark, base_dir)
-    stored = publish_period(spark, base_dir, period, table_dir)
-    expected = D.declaration_by_tag(s, period, run_options(s.rrhhini)).valid.count()
-    return verify(stored, expected)
+    stored, counts = publish_period_counted(s, period, table_dir or shared_dir(spark, "declaraciones"), 1,
+                                            run_options(s.rrhhini))
+    return verify(stored, counts["filas"])
 
 
 def stored_statistics(spark: SparkSession, table_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
