@@ -41,18 +41,25 @@ def declaration_records(valid: DataFrame) -> DataFrame:
 
 
 def fixed_width_export(src: Sources, period: Period, out_dir: str, opts: B.RunOptions | None = None,
-                       profile: str = "by_tag") -> tuple[DataFrame, DataFrame]:
+                       profile: str = "by_tag", refused_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Writes the period's reportable declarations as fixed-width Latin-1 records.
 
-    Rows whose values overflow a field are refused (kept out of the file) and
-    returned as the second frame; the first is the file read back.
+    Rows whose values overflow a field are refused: kept out of the file and
+    written with their overflowing fields to ``refused_dir`` (default
+    ``<out_dir>-rechazados``; neither folder may exist yet). The records are
+    computed once and released after both writes. Returns the file and the
+    refused rows, both read back.
     """
+    refused_dir = refused_dir or out_dir.rstrip("/") + "-rechazados"
     decl = (D.declaration_by_code(src, period, opts) if profile == "by_code"
             else D.declaration_by_tag(src, period, opts))
     records = declaration_records(decl.valid).persist()
-    refused = records.where(F.size("desbordes") > 0)
-    sinks.write_fixed_width(records.where(F.size("desbordes") == 0), out_dir, check=False)
-    return sinks.read_fixed_width(src.spark, out_dir), refused
+    try:
+        records.where(F.size("desbordes") > 0).write.mode("errorifexists").parquet(refused_dir)
+        sinks.write_fixed_width(records.where(F.size("desbordes") == 0), out_dir, check=False)
+    finally:
+        records.unpersist()
+    return sinks.read_fixed_width(src.spark, out_dir), src.spark.read.parquet(refused_dir)
 
 
 # ---------------------------------------------------------------- JSON records

@@ -23,14 +23,15 @@ def write_fixed_width(records: DataFrame, path: str, order_by: str | None = "nro
 
     Rows with overflowing fields (non-empty ``desbordes``) are refused: with
     ``check`` the write fails before any file is produced if one exists (callers
-    that already filtered them pass ``check=False``).
+    that already filtered them pass ``check=False``). The folder must not exist
+    yet; an earlier export is never replaced.
     """
     bad = (records.where(F.size("desbordes") > 0).limit(1).count()
            if check and "desbordes" in records.columns else 0)
     if bad:
         raise ValueError("records with overflowing fields; see their 'desbordes' column")
     out = records.orderBy(order_by) if order_by else records
-    out.select("registro").write.mode("overwrite").options(**FIXED_WIDTH_OPTIONS).csv(path)
+    out.select("registro").write.mode("errorifexists").options(**FIXED_WIDTH_OPTIONS).csv(path)
 
 
 def read_fixed_width(spark: SparkSession, path: str) -> DataFrame:
@@ -44,8 +45,9 @@ CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "ignoreLeadingWhiteSpace":
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """UTF-8 CSV with a header row; null is an empty field, text keeps its blanks."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """UTF-8 CSV with a header row; null is an empty field, text keeps its blanks. The folder
+    must not exist yet."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -53,8 +55,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def write_json(df: DataFrame, path: str) -> None:
-    """JSON lines keeping null fields."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    """JSON lines keeping null fields. The folder must not exist yet."""
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
