@@ -106,7 +106,7 @@ def _pairs(aligned: DataFrame, fields: list[str], key: str, with_text: bool = Tr
     return F.array(*items)
 
 
-def _judge(tol: Tolerances) -> list[Column]:
+def _assess(tol: Tolerances) -> list[Column]:
     """Difference, percentage, match and class of a cell.
 
     One expression serves every field, switching on the field's kind: money and
@@ -152,7 +152,7 @@ def reconcile_cells(left: DataFrame, right: DataFrame, key: str = "nro_legaj", f
     match flag and class (``exacto``, ``tolerancia`` or ``error``). The key itself is compared too."""
     aligned, fields = reconcile_align(left, right, key, fields)
     pairs = aligned.select(key, F.inline(_pairs(aligned, fields, key)))
-    return pairs.select(key, "campo", "valor_a", "valor_b", *_judge(tol))
+    return pairs.select(key, "campo", "valor_a", "valor_b", *_assess(tol))
 
 
 def reconcile_summary(left: DataFrame, right: DataFrame, key: str = "nro_legaj", fields: list[str] | None = None,
@@ -168,7 +168,7 @@ def reconcile_summary(left: DataFrame, right: DataFrame, key: str = "nro_legaj",
     every = aligned.select(key, ina.alias("_en_a"), inb.alias("_en_b"),
                            F.explode_outer(F.when(ina & inb, _pairs(aligned, fields, key, with_text=False))).alias("_p"))
     judged = every.select("_en_a", "_en_b", F.col("_p").isNotNull().alias("_celda"), "_p.*")
-    judged = judged.select("_en_a", "_en_b", "_celda", *_judge(tol))
+    judged = judged.select("_en_a", "_en_b", "_celda", *_assess(tol))
     has = F.col("_celda")
     s = judged.agg(
         F.count_if(has).alias("celdas"),
