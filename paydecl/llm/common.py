@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,16 +16,21 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """Write a DataFrame to the shared checkpoint folder and go on from there.
+    """Write a DataFrame to the shared checkpoint folder and go on from the files.
 
-    Later steps survive the loss of an executor and never recompute what led here. The
-    folder is the session's `spark.checkpoint.dir`; a local session without one gets a
-    temporary folder.
+    Later steps survive the loss of an executor, never recompute what led here, and plan by
+    the real size. The folder is the session's `spark.checkpoint.dir`; a local session without
+    one gets a temporary folder. The files go when the session's process ends.
     """
-    context = df.sparkSession.sparkContext
+    spark = df.sparkSession
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
-    return df.checkpoint()
+    folder = f"{context.getCheckpointDir()}/{uuid.uuid4()}"
+    df.write.parquet(folder)
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def sized(df: DataFrame, most_rows: int) -> DataFrame:

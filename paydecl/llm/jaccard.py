@@ -29,8 +29,8 @@ from paydecl.llm.components import connected_components
 WORDS = re.compile(WORD.encode())
 SIZE = 5
 PERCENT = 80
-SLOT_BITS = 24  # of the table of n-gram frequencies
-BLOCK_BITS = 18
+SLOT_BITS = 22  # of the table of n-gram frequencies
+BLOCK_BITS = 16
 LONG_LIST = 32
 CLUSTER_ROWS = 512
 FRAGMENT = 2048  # n-grams whose overlaps are counted at once
@@ -95,7 +95,7 @@ def describe(docs: DataFrame) -> DataFrame:
 def frequencies(described: DataFrame) -> np.ndarray:
     """How often n-grams of each slot occur, on a scale of 0 to 255 in quarters of powers of two.
 
-    The table has 2^24 bytes at any corpus size.
+    The table has 2^22 bytes at any corpus size.
     """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
