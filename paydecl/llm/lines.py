@@ -25,14 +25,17 @@ def split_lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def line_key(line: Column) -> Column:
-    """A line without white space around it, A-Z in lower case."""
-    return F.translate(F.btrim(line, F.lit(" \t\n\x0b\x0c\r")), ascii_uppercase, ascii_lowercase)
+def in_lower_case(text: Column) -> Column:
+    """A-Z in lower case, other letters as they are."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def line_hash(line: Column) -> Column:
+def without_space(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\n\x0b\x0c\r"))
+
+
+def key_hash(key: Column) -> Column:
     """128 bits, as two lines of a large corpus may well agree in 64."""
-    key = line_key(line)
     return F.struct(F.xxhash64(key).alias(HASH[0]), F.xxhash64(F.lit(1), key).alias(HASH[1]))
 
 
@@ -75,7 +78,8 @@ def drop_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     null text becomes an empty one. The other columns stay; n_lines and n_dropped replace
     columns of that name.
     """
-    hashes = F.array_distinct(F.transform(F.filter(split_lines(F.col(text)), lambda line: F.length(line_key(line)) >= least_chars), line_hash))
+    keys = F.transform(split_lines(in_lower_case(F.col(text))), without_space)
+    hashes = F.array_distinct(F.transform(F.filter(keys, lambda line: F.length(line) >= least_chars), key_hash))
     sightings = saved(docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.inline(hashes)))
     shared = shared_lines(sightings, least_docs, batches)
     losses = (
@@ -83,7 +87,7 @@ def drop_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
         .groupBy(F.col("doc").alias("_doc")).agg(F.collect_set(F.struct(*HASH)).alias("_lost"))
     )
     lines = split_lines(F.col(text))
-    kept = F.when(F.col("_lost").isNull(), lines).otherwise(F.filter(lines, lambda line: ~F.array_contains("_lost", line_hash(line))))
+    kept = F.when(F.col("_lost").isNull(), lines).otherwise(F.filter(lines, lambda line: ~F.array_contains("_lost", key_hash(without_space(in_lower_case(line))))))
     return (
         docs.join(losses, F.col(key) == F.col("_doc"), "left")
         .withColumn("_kept", kept)
