@@ -17,7 +17,6 @@ Packages:
     operators  extraction, classification and sums, bases, caps, leaves, layouts,
                reports and reconciliation
     plans      the end-to-end declaration jobs and period publication
-    streaming  notes on incremental use
 """
 
 __version__ = "0.1.0"

@@ -41,11 +41,15 @@ ALIASES = {"apnom": "apyno", "cuil": "cuit", "situacion_revista": "codigosituaci
 
 
 def conform(df: DataFrame, spec: list[tuple[str, str, object]], required: tuple[str, ...] = ("nro_legaj",)) -> DataFrame:
-    """Checks ``required`` columns and returns exactly the columns of ``spec``, typed, with defaults."""
-    present = {c: c for c in df.columns}
+    """Checks ``required`` columns and returns exactly the columns of ``spec``, typed, with defaults.
+
+    Column names match whatever their case.
+    """
+    given = {c.lower(): c for c in df.columns}
+    present = {name: given[name.lower()] for name, _, _ in spec if name.lower() in given}
     for alias, name in ALIASES.items():
-        if alias in present and name not in present:
-            present[name] = alias
+        if alias in given and name not in present:
+            present[name] = given[alias]
     missing = [c for c in required if c not in present]
     if missing:
         raise ValueError(f"input lacks required columns: {missing}")

@@ -213,14 +213,16 @@ def period_lines(dh21: DataFrame, dh22: DataFrame, period: Period,
     """Distinct pay lines of a period's counting runs with a positive concept code.
 
     ``columns`` prunes the scan; the line id is always kept so distinct lines stay
-    apart. The runs side is a handful of rows and is broadcast by size; the
-    de-duplication shuffles on the line columns, which spreads any hot employee.
+    apart. A period has a handful of runs; their numbers go into the scan as a
+    filter, so files and row groups of other months are skipped where the table is
+    partitioned or sorted by run. The de-duplication shuffles on the line columns,
+    which spreads any hot employee.
     """
     cols = list(columns or LINE_COLUMNS)
     if "id_liquidacion" not in cols:
         cols = ["id_liquidacion", *cols]
-    return (dh21.where(F.col("codn_conce") > 0)
-            .join(period_runs(dh22, period), "nro_liqui", "left_semi")
+    runs = [row["nro_liqui"] for row in period_runs(dh22, period).dropna().distinct().collect()]
+    return (dh21.where((F.col("codn_conce") > 0) & F.col("nro_liqui").isin(runs))
             .select(*cols)
             .distinct())
 

@@ -75,7 +75,7 @@ def valid_key_filter(df: DataFrame, include_inactive: bool = False) -> DataFrame
 # Text columns carry their length.
 STORED_LAYOUT: list[tuple[str, str | None, str, object]] = [
     ("periodo_fiscal", None, "string(6)", ""),
-    ("cuil", "cuit", "string(11)", ""),
+    ("cuil", "cuit", "string(11)", None),
     ("apnom", "apyno", "string(40)", ""),
     ("conyuge", "conyugue", "boolean", False),
     ("cant_hijos", "hijos", "int", 0),

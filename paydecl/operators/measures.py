@@ -83,7 +83,7 @@ def tag_measures(lines: DataFrame, dh16: DataFrame) -> DataFrame:
     ``lines`` needs ``nro_legaj, codn_conce, impp_conce, codigoescalafon``. Output
     columns use the declaration field names, plus ``ImporteImponible_6``
     (researcher pay), ``PrioridadTipoDeActividad`` (null without researcher lines),
-    ``lineas_inv`` (researcher line-tag pairs) and ``SeguroVida`` (0/1).
+    ``lineas_inv`` (researcher line-tag pairs) and ``SeguroVidaObligatorio`` (0/1).
     """
     factors = concept_factors(dh16)
     amount = F.coalesce(F.col("impp_conce"), F.lit(0).cast("decimal(18,2)"))
@@ -99,7 +99,7 @@ def tag_measures(lines: DataFrame, dh16: DataFrame) -> DataFrame:
         _weighted(amount, "k_inv").alias("ImporteImponible_6"),
         F.max(F.when(F.col("k_inv") > 0, F.col("prio_inv"))).alias("PrioridadTipoDeActividad"),
         F.sum("k_inv").cast("bigint").alias("lineas_inv"),
-        F.max("k_seguro").cast("int").alias("SeguroVida"),
+        F.max("k_seguro").cast("int").alias("SeguroVidaObligatorio"),
     ]
     return joined.groupBy("nro_legaj").agg(*aggs)
 
@@ -173,7 +173,7 @@ group by l.nro_legaj
 def life_insurance_flag(dh21: DataFrame, dh22: DataFrame, dh16: DataFrame, period: Period) -> DataFrame:
     """1 when any of the employee's period lines carries the life-insurance tag."""
     m = period_tag_measures(dh21, dh22, dh16, period)
-    return m.select("nro_legaj", F.col("SeguroVida").alias("seguro_vida"))
+    return m.select("nro_legaj", F.col("SeguroVidaObligatorio").alias("seguro_vida"))
 
 
 LIFE_INSURANCE_FLAG_SQL = """

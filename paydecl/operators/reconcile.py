@@ -22,6 +22,7 @@ MONEY_FIELDS = [
     "ImporteImponible_5", "ImporteImponible_6", "importeimponible_9", "Remuner78805", "ImporteNoRemun",
     "ImporteSueldoMasAdicionales", "ImporteHorasExtras", "ImporteZonaDesfavorable", "ImporteVacaciones",
     "ImportePremios", "ImporteAdicionales", "AsignacionesFliaresPagadas", "ImporteImponibleBecario",
+    "ImporteSACPatronal", "DiferenciaSACImponibleConTope", "DiferenciaImponibleConTope",
 ]
 INTEGER_FIELDS = ["nro_legaj", "TipoDeOperacion", "PrioridadTipoDeActividad"]
 FLAG_FIELDS = ["SeguroVidaObligatorio", "trabajadorconvencionado"]
@@ -223,41 +224,48 @@ def activity_code_mismatches(left: DataFrame, right: DataFrame, key: str = "nro_
 
 # ---------------------------------------------------------------- stored tables
 
-# Stored fields compared between two stored tables (all of the layout's value columns).
+# Stored fields compared between two stored tables.
 STORED_COMPARED = [
-    "apnom", "conyuge", "cant_hijos", "cod_situacion", "cod_cond", "cod_act", "cod_zona", "porc_aporte",
-    "cod_mod_cont", "cod_os", "cant_adh", "rem_total", "rem_impo1", "asig_fam_pag", "aporte_vol", "imp_adic_os",
-    "prov", "rem_impo2", "rem_impo3", "rem_impo4", "regimen", "sit_rev1", "dia_ini_sit_rev1", "sueldo_adicc",
-    "sac", "horas_extras", "zona_desfav", "vacaciones", "cant_dias_trab", "rem_impo5", "convencionado",
-    "rem_impo6", "tipo_oper", "adicionales", "premios", "rem_dec_788", "cpto_no_remun",
+    "cuil", "apnom", "conyuge", "cant_hijos", "cod_situacion", "cod_cond", "cod_act", "cod_zona", "porc_aporte",
+    "cod_mod_cont", "cod_os", "cant_adh", "rem_total", "rem_impo1", "rem_impo2", "rem_impo3", "rem_impo4",
+    "rem_impo5", "rem_impo6", "rem_imp7", "rem_dec_788", "rem_imp9", "sac", "horas_extras", "zona_desfav",
+    "vacaciones", "adicionales", "premios", "cpto_no_remun", "maternidad", "rectificacion_remun", "asig_fam_pag",
+    "aporte_vol", "regimen", "convencionado", "tipo_empresa", "seguro",
 ]
 # The quick comparison's three fields.
 STORED_QUICK = ["rem_total", "rem_impo1", "sac"]
 
 
+def stored_person() -> Column:
+    """Whom a stored row is about: the tax id or, where it is missing, the employee number."""
+    return F.coalesce(F.nullif(F.trim("cuil"), F.lit("")), F.concat(F.lit("legajo "), F.col("nro_legaj")))
+
+
 def latest_stored_row(stored: DataFrame) -> DataFrame:
-    """The row with the highest load id per (tax id, period); ties to the larger employee number.
+    """The row with the highest load id per (person, period); ties to the larger employee number.
 
-    A max over a struct led by the id: a map-side-combined aggregate, not a sort of each group.
+    Employees without a tax id are told apart by their number. A max over a struct led by the
+    id is an aggregate that tasks combine before the shuffle.
     """
-    others = [c for c in stored.columns if c not in ("id", "nro_legaj", "cuil", "periodo_fiscal")]
+    others = [c for c in stored.columns if c not in ("id", "nro_legaj", "periodo_fiscal")]
     best = F.max(F.struct("id", "nro_legaj", *others)).alias("_best")
-    return (stored.groupBy("cuil", "periodo_fiscal").agg(best)
-            .select("cuil", "periodo_fiscal", "_best.*"))
+    return (stored.groupBy(stored_person().alias("_persona"), "periodo_fiscal").agg(best)
+            .select("_best.cuil", "periodo_fiscal", "_best.id", "_best.nro_legaj",
+                    *[f"_best.{c}" for c in others if c != "cuil"]))
 
 
 def compare_stored_rows(new: DataFrame, old: DataFrame, fields: list[str] | None = None,
                         quick: bool = False, tolerance: float = 0.01) -> DataFrame:
-    """Compares stored fields of two stored tables by (tax id, period).
+    """Compares stored fields of two stored tables by (person, period).
 
     Numbers match when they differ by less than the tolerance; text and flags must be
     equal (nulls equal each other). The quick form compares three amounts reading null as 0.
     """
     fields = fields or (STORED_QUICK if quick else STORED_COMPARED)
     fields = [f for f in fields if f in new.columns and f in old.columns]
-    a = latest_stored_row(new).select("cuil", "periodo_fiscal", *[F.col(f).alias(f"{f}_a") for f in fields])
-    b = latest_stored_row(old).select("cuil", "periodo_fiscal", *[F.col(f).alias(f"{f}_b") for f in fields])
-    j = a.join(b, ["cuil", "periodo_fiscal"])
+    a = latest_stored_row(new).select(stored_person().alias("_persona"), "cuil", "periodo_fiscal", *[F.col(f).alias(f"{f}_a") for f in fields])
+    b = latest_stored_row(old).select(stored_person().alias("_persona"), "periodo_fiscal", *[F.col(f).alias(f"{f}_b") for f in fields])
+    j = a.join(b, ["_persona", "periodo_fiscal"])
     numeric = {f.name for f in new.schema.fields if f.dataType.typeName() in ("decimal", "integer", "long", "double")}
     cells = []
     for f in fields:

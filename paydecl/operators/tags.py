@@ -20,7 +20,7 @@ def parse_tags(dtype: T.DataType, c: Column) -> Column:
                                    lambda x: x.isNotNull()), empty)
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.DecimalType, T.DoubleType, T.FloatType)):
         return F.when(c.isNull(), empty).otherwise(F.array(c.cast("int")))
-    text = F.btrim(c.cast("string"), "{}[] ")
+    text = F.btrim(c.cast("string"), F.lit("{}[] "))
     tokens = F.transform(F.split(text, ","), lambda x: F.trim(x))
     digits = F.filter(tokens, lambda x: x.rlike("^[0-9]+$"))
     return F.coalesce(F.transform(digits, lambda x: x.cast("int")), empty)

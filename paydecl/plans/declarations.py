@@ -28,6 +28,7 @@ from paydecl.operators import caps as C
 from paydecl.operators.extract import (
     employee_master, health_plan_codes, latest_other_job, period_lines, period_pay_lines,
 )
+from paydecl.operators.leaves import leave_flag
 from paydecl.operators.measures import (
     CODE_LINE_COLUMNS, MEASURE_LINE_COLUMNS, attach_measures, code_class_pivot, tag_measures,
 )
@@ -86,8 +87,14 @@ class Declaration:
         return declaration_approval_stats(self.rows)
 
 
-def _employees(src: Sources, employees: DataFrame | None, regime_code: str) -> DataFrame:
-    return employee_master(employees if employees is not None else src.dh01, src.dh02, src.dha8, regime_code)
+def _employees(src: Sources, employees: DataFrame | None, regime_code: str,
+               leaves_in: Period | None = None) -> DataFrame:
+    """The employee master; ``licencia`` is 1 for those with a leave in the month ``leaves_in``."""
+    master = employee_master(employees if employees is not None else src.dh01, src.dh02, src.dha8, regime_code)
+    if leaves_in is None:
+        return master
+    flags = leave_flag(src.dh05, src.dh03, leaves_in)
+    return master.drop("licencia").join(flags, "nro_legaj", "left").fillna(0, ["licencia"])
 
 
 def _restrict(lines: DataFrame, employees: DataFrame | None) -> DataFrame:
@@ -104,7 +111,7 @@ def by_tag_stages(src: Sources, period: Period, opts: B.RunOptions | None = None
     """
     opts = opts or B.RunOptions()
     st: dict[str, DataFrame] = {}
-    legajos = _employees(src, employees, regime_code)
+    legajos = _employees(src, employees, regime_code, period if opts.check_lic else None)
     lines = _restrict(period_lines(src.dh21, src.dh22, period, MEASURE_LINE_COLUMNS), employees)
     measures = tag_measures(lines, src.dh16)
     df = attach_measures(legajos, measures).drop("lineas_inv")
@@ -176,7 +183,7 @@ def by_code_stages(src: Sources, period: Period, opts: B.RunOptions | None = Non
     from paydecl.operators.layouts import complete_record
     opts = opts or B.RunOptions()
     st: dict[str, DataFrame] = {}
-    df = _employees(src, employees, regime_code)
+    df = _employees(src, employees, regime_code, period if opts.check_lic else None)
     df = B.attach_health_plan(df)
     df = B.status_slots(df, opts.check_lic, retro)
     df = B.spouse_flag(df)

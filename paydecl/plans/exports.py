@@ -182,7 +182,8 @@ def publish_period_counted(src: Sources, period: Period, table_dir: str, load_id
     The stored rows (one per reportable employee, so far smaller than the pay
     lines) are computed once and kept while they are checked and written. Rows
     with an amount too wide for its column are refused: they are left out of the
-    table and, given ``refused_dir``, written there with the overflowing columns.
+    table and written to ``refused_dir`` (``<table_dir>-rechazados`` by default)
+    with the overflowing columns.
     The written period is returned as read back from the table, with the counts
     of the rows computed for it (``filas``, ``desbordes``, ...), taken from the
     kept rows, so checking a load needs no second run of the month.
@@ -193,9 +194,9 @@ def publish_period_counted(src: Sources, period: Period, table_dir: str, load_id
     rows = rows.withColumn("_desbordes", overflowing_columns()).persist()
     try:
         counts = check_stored(rows)
-        if counts["desbordes"] and refused_dir:
+        if counts["desbordes"]:
             (rows.where(F.size("_desbordes") > 0).select("nro_legaj", "periodo_fiscal", "_desbordes")
-             .write.mode("append").parquet(refused_dir))
+             .write.mode("append").parquet(refused_dir or f"{table_dir}-rechazados"))
         sinks.write_table(rows.where(F.size("_desbordes") == 0).drop("_desbordes"), table_dir, mode)
     finally:
         rows.unpersist()
@@ -234,7 +235,7 @@ def stored_period_inventory(stored: DataFrame) -> DataFrame:
 
 def verify_load(stored_period: DataFrame, expected_rows: int | None = None) -> DataFrame:
     """Checks of a stored period read back: row count, unique tax ids, positive total gross and
-    value ranges. One row of figures and boolean checks."""
+    value ranges. One row of figures and boolean checks. Employees without a tax id repeat none."""
     s = stored_period.agg(
         F.count(F.lit(1)).alias("filas"),
         F.count_distinct("cuil").alias("cuils_distintos"),
@@ -246,7 +247,7 @@ def verify_load(stored_period: DataFrame, expected_rows: int | None = None) -> D
     )
     checks = [
         (F.col("filas") > 0).alias("hay_filas"),
-        (F.col("cuils_distintos") + (F.col("cuils_nulos") > 0).cast("int") == F.col("filas")).alias("cuils_unicos"),
+        (F.col("cuils_distintos") + F.col("cuils_nulos") == F.col("filas")).alias("cuils_unicos"),
         (F.col("rem_total") > 0).alias("total_positivo"),
         (F.col("tipo_oper_invalido") == 0).alias("tipos_validos"),
     ]

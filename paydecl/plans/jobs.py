@@ -38,16 +38,12 @@ def render_sql(template: str, period: Period = DEFAULT_PERIOD) -> str:
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the session's checkpoint directory.
 
-    The checkpoint directory is the cluster's shared folder. Only a local session
-    without one gets a temporary directory of its own.
+    The checkpoint directory is the cluster's shared folder. A session without one
+    gets a temporary directory.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for jobs that write")
         base = tempfile.mkdtemp(prefix="paydecl-")
-        spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
     if base.startswith("file:"):
         base = base[5:]
@@ -742,7 +738,7 @@ def stored_period_inventory(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def run_response(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD,
-                 formato: str = "resumen") -> DataFrame:
+                 formato: str = "completo") -> DataFrame:
     """The tag-profile run as JSON lines in one of the response formats."""
     from paydecl.plans.exports import run_response as response
     s = _src(spark, base_dir)

@@ -41,17 +41,22 @@ def read_fixed_width(spark: SparkSession, path: str) -> DataFrame:
 
 
 CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false",
-               "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": "\"\""}
+               "ignoreTrailingWhiteSpace": "false", "nullValue": ""}
+CSV_EMPTY_TEXT = '""'
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """UTF-8 CSV with a header row; null is an empty field, text keeps its blanks. The folder
     must not exist yet."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS, emptyValue=CSV_EMPTY_TEXT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "false").csv(path)
+    """Reads such a folder back; empty text, null and line breaks come back as they were."""
+    mark = "\u0001"  # the reader takes an empty text for null, so it gets another one for the moment
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue=mark, multiLine="true", enforceSchema="false").csv(path)
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == mark, "").otherwise(F.col(c)) for c in texts})
 
 
 def write_json(df: DataFrame, path: str) -> None:

@@ -1,14 +1,11 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 from paydecl.session import build_session
 
-TABLES = ["dh01", "dh02", "dha8", "dhe9", "dh22", "dh21", "dh12", "dh16", "dh03", "dh05", "dl02", "rrhhini"]
-
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -18,21 +15,12 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session("local[*]", "paydecl-tests", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="paydecl-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="paydecl-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"create view {t} as select * from read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def sf001(data_root) -> str:
     return os.path.join(data_root, "sf0.01")

@@ -12,8 +12,7 @@ from paydecl.operators.caps import EXEMPT_EMPLOYEES_SQL
 from paydecl.plans import declarations as D
 from paydecl.plans import jobs as J
 
-from conftest import duck
-from helpers import rows_of
+from helpers import duck, rows_of
 
 CASES = [
     (J.employee_identity, X.EMPLOYEE_IDENTITY_SQL),

@@ -19,8 +19,7 @@ from paydecl.operators import measures as M
 from paydecl.plans import declarations as D
 from paydecl.plans import jobs as J
 
-from conftest import TABLES, duck
-from helpers import rows_of
+from helpers import TABLES, duck, rows_of
 
 
 @pytest.fixture(scope="module")

@@ -27,7 +27,7 @@ def test_multi_tag_lines_count_once_per_tag(spark):
     m = tag_measures(lines, dh16).first()
     assert m["ImporteAdicionales"] == 8000
     assert m["ImporteHorasExtras"] == m["ImporteZonaDesfavorable"] == m["ImportePremios"] == m["ImporteNoRemun"] == 1000
-    assert m["SeguroVida"] == 1
+    assert m["SeguroVidaObligatorio"] == 1
     df = B.base_amounts(tag_measures(lines, dh16).withColumn("SACInvestigador", F.lit(0)), B.RunOptions()).first()
     assert df["Remuner78805"] == 11000 and df["IMPORTE_BRUTO"] == 12000
 
