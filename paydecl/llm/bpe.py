@@ -89,7 +89,7 @@ def decoded(ranks: dict[bytes, int], ids: str = "ids") -> Column:
     def decode(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
         plain = encoding(ranks).decode_bytes
         for column in lists:
-            parts = [pa.array([decode_tree(value or [], plain) for value in column.slice(start, 128).to_pylist()], pa.binary()) for start in range(0, len(column), 128)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+            ids, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+            yield pa.array([decode_tree(ids[start:end].tolist(), plain) for start, end in zip(ends[:-1], ends[1:])], pa.binary())
 
     return F.arrow_udf(decode, "binary")(F.col(ids))
