@@ -73,22 +73,39 @@ def concept_factors(dh16: DataFrame) -> DataFrame:
     return pairs.groupBy("codn_conce").agg(*aggs)
 
 
+def line_factors(tags: Column) -> dict[str, Column]:
+    """The columns of :func:`concept_factors` for lines that carry their own tag arrays."""
+    def hits(wanted: list[int]) -> Column:
+        return F.array_intersect(tags, F.array(*map(F.lit, wanted)))
+    prio_map = F.create_map(*[F.lit(x) for pair in RESEARCHER_PRIORITIES.items() for x in pair])
+    researcher = hits(list(RESEARCHER_PRIORITIES))
+    out = {f"k_{field}": F.size(hits(wanted)) for field, _, wanted in TAG_MEASURES}
+    out |= {"k_sac": F.size(hits([SAC_TAG])), "k_seguro": F.size(hits([LIFE_INSURANCE_TAG])), "k_inv": F.size(researcher)}
+    out = {k: F.greatest(F.coalesce(n, F.lit(0)), F.lit(0)) for k, n in out.items()}
+    return out | {"prio_inv": F.array_max(F.transform(researcher, lambda tag: F.try_element_at(prio_map, tag)))}
+
+
 def _weighted(amount: Column, k: str) -> Column:
     return F.coalesce(F.sum(F.when(F.col(k) > 0, amount * F.col(k))), F.lit(0)).cast(SUM_TYPE)
 
 
-def tag_measures(lines: DataFrame, dh16: DataFrame) -> DataFrame:
+def tag_measures(lines: DataFrame, dh16: DataFrame | None = None) -> DataFrame:
     """Every tag-rule measure per employee that has at least one line.
 
-    ``lines`` needs ``nro_legaj, codn_conce, impp_conce, codigoescalafon``. Output
+    ``lines`` needs ``nro_legaj, codn_conce, impp_conce, codigoescalafon``; without
+    the concept groups ``dh16`` each line brings its tags in ``tipos_grupos``. Output
     columns use the declaration field names, plus ``ImporteImponible_6``
     (researcher pay), ``PrioridadTipoDeActividad`` (null without researcher lines),
     ``lineas_inv`` (researcher line-tag pairs) and ``SeguroVidaObligatorio`` (0/1).
+    Lines with ``nov1_conce`` also give ``HorasExtras``, the hours behind the amount in
+    ``CantidadHorasExtras``.
     """
-    factors = concept_factors(dh16)
     amount = F.coalesce(F.col("impp_conce"), F.lit(0).cast("decimal(18,2)"))
-    k_cols = [c for c in factors.columns if c.startswith("k_")]
-    joined = lines.join(factors, "codn_conce", "left").fillna(0, subset=k_cols)
+    if dh16 is None:
+        joined = lines.withColumns(line_factors(F.col("tipos_grupos")))
+    else:
+        factors = concept_factors(dh16)
+        joined = lines.join(factors, "codn_conce", "left").fillna(0, subset=[c for c in factors.columns if c.startswith("k_")])
     sac_line = F.col("k_sac") > 0
     aggs = [_weighted(amount, f"k_{field}").alias(field) for field, _, _ in TAG_MEASURES]
     aggs.append(F.coalesce(F.sum(F.when(sac_line, amount)), F.lit(0)).cast(SUM_TYPE).alias("ImporteSAC"))
@@ -101,9 +118,16 @@ def tag_measures(lines: DataFrame, dh16: DataFrame) -> DataFrame:
         F.sum("k_inv").cast("bigint").alias("lineas_inv"),
         F.max("k_seguro").cast("int").alias("SeguroVidaObligatorio"),
     ]
+    if "nov1_conce" in lines.columns:
+        hours = F.coalesce(F.col("nov1_conce"), F.lit(0).cast("decimal(18,2)"))
+        aggs.append(_weighted(hours, "k_CantidadHorasExtras").alias("HorasExtras"))
     return joined.groupBy("nro_legaj").agg(*aggs)
 
 
+# What the tag and the code profile read of a line. Both read the same columns, so a job
+# with both de-duplicates the lines once.
+DECLARATION_LINE_COLUMNS = ["id_liquidacion", "nro_legaj", "codn_conce", "tipo_conce", "impp_conce", "nov1_conce",
+                            "codigoescalafon"]
 MEASURE_LINE_COLUMNS = ["id_liquidacion", "nro_legaj", "codn_conce", "impp_conce", "codigoescalafon"]
 
 
@@ -234,8 +258,9 @@ def code_class(code: Column, kind: Column, orimp: Column, staff: Column) -> Colu
 
 
 def classify_lines_by_code(lines: DataFrame, dh12: DataFrame) -> DataFrame:
-    """Adds ``nro_orimp`` (from the concept table) and ``clase`` to period lines."""
-    return (lines.join(dh12.select("codn_conce", "nro_orimp"), "codn_conce", "left")
+    """Adds ``clase`` to period lines, and ``nro_orimp`` from the concept table unless they have it."""
+    known = lines if "nro_orimp" in lines.columns else lines.join(dh12.select("codn_conce", "nro_orimp"), "codn_conce", "left")
+    return (known
             .withColumn("clase", code_class(F.col("codn_conce"), F.col("tipo_conce"), F.col("nro_orimp"),
                                             F.col("codigoescalafon"))))
 

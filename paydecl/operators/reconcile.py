@@ -63,12 +63,10 @@ def reconcile_align(left: DataFrame, right: DataFrame, key: str = "nro_legaj",
     for an outer alignment). A key repeated on the right keeps one row (the greatest by its values)."""
     fields = compared_fields(left, right, fields)
     cols = [f for f in fields if f != key]
-    # Each aligned row fans out into one cell per field, so the join runs on the
-    # session's full shuffle width instead of the few partitions its small input
-    # would be packed into; the dedupe and the join reuse this partitioning.
-    width = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    l = left.select(key, *[F.col(f).alias(f"{f}_a") for f in cols], F.lit(True).alias("_en_a")).repartition(width, key)
-    r = right.select(key, *[F.col(f).alias(f"{f}_b") for f in cols]).repartition(width, key)
+    # Each aligned row fans out into one cell per field, so the rows are spread by key before
+    # the join, which reuses this partitioning; adaptive execution sizes it.
+    l = left.select(key, *[F.col(f).alias(f"{f}_a") for f in cols], F.lit(True).alias("_en_a")).repartition(key)
+    r = right.select(key, *[F.col(f).alias(f"{f}_b") for f in cols]).repartition(key)
     r = (r.groupBy(key).agg(F.max(F.struct(*[F.col(f"{f}_b") for f in cols])).alias("_r"))
          .select(key, "_r.*", F.lit(True).alias("_en_b")))
     return l.join(r, key, how), fields

@@ -25,12 +25,15 @@ from paydecl.functions.money import zero, money
 from paydecl.functions.periods import Period
 from paydecl.operators import bases as B
 from paydecl.operators import caps as C
+from paydecl.operators.conform import (
+    EMPLOYEE_INPUT, HEALTH_PLAN_INPUT, LINE_INPUT, OTHER_JOB_INPUT, conform, empty_input,
+)
 from paydecl.operators.extract import (
     employee_master, health_plan_codes, latest_other_job, period_lines, period_pay_lines,
 )
 from paydecl.operators.leaves import leave_flag
 from paydecl.operators.measures import (
-    CODE_LINE_COLUMNS, MEASURE_LINE_COLUMNS, attach_measures, code_class_pivot, tag_measures,
+    DECLARATION_LINE_COLUMNS, attach_measures, code_class_pivot, tag_measures,
 )
 from paydecl.sources.tables import Sources
 
@@ -63,6 +66,21 @@ def extract_inputs(src: Sources, period: Period, regime_code: str = "REPA",
     return Inputs(legajos, lines, other, health_plan_codes(dh01))
 
 
+def given_inputs(legajos: DataFrame, conceptos: DataFrame, otra_actividad: DataFrame | None = None,
+                 obra_social: DataFrame | None = None) -> Inputs:
+    """Declaration inputs from the caller's own frames.
+
+    Columns match whatever their case and are cast to the types a declaration needs; absent
+    columns take their defaults and absent frames are empty. Pay lines are taken as they
+    are, so they must be those of one period, without repeats.
+    """
+    spark = legajos.sparkSession
+    return Inputs(
+        conform(legajos, EMPLOYEE_INPUT), conform(conceptos, LINE_INPUT, ("nro_legaj", "codn_conce", "impp_conce")),
+        empty_input(spark, OTHER_JOB_INPUT) if otra_actividad is None else conform(otra_actividad, OTHER_JOB_INPUT),
+        empty_input(spark, HEALTH_PLAN_INPUT) if obra_social is None else conform(obra_social, HEALTH_PLAN_INPUT))
+
+
 @dataclass
 class Declaration:
     """Result of a declaration run."""
@@ -102,7 +120,8 @@ def _restrict(lines: DataFrame, employees: DataFrame | None) -> DataFrame:
 
 
 def by_tag_stages(src: Sources, period: Period, opts: B.RunOptions | None = None,
-                  employees: DataFrame | None = None, regime_code: str = "REPA") -> dict[str, DataFrame]:
+                  employees: DataFrame | None = None, regime_code: str = "REPA",
+                  inputs: Inputs | None = None) -> dict[str, DataFrame]:
     """Every stage of the tag profile, in order, as lazy frames (all employees).
 
     Keys: ``measures``, ``base_amounts``, ``other_job``, ``differential_split``,
@@ -111,17 +130,21 @@ def by_tag_stages(src: Sources, period: Period, opts: B.RunOptions | None = None
     """
     opts = opts or B.RunOptions()
     st: dict[str, DataFrame] = {}
-    legajos = _employees(src, employees, regime_code, period if opts.check_lic else None)
-    lines = _restrict(period_lines(src.dh21, src.dh22, period, MEASURE_LINE_COLUMNS), employees)
-    measures = tag_measures(lines, src.dh16)
-    df = attach_measures(legajos, measures).drop("lineas_inv")
+    if inputs is None:
+        legajos = _employees(src, employees, regime_code, period if opts.check_lic else None)
+        measures = tag_measures(_restrict(period_lines(src.dh21, src.dh22, period, DECLARATION_LINE_COLUMNS), employees), src.dh16)
+    else:
+        legajos, measures = inputs.legajos, tag_measures(inputs.conceptos)
+    if not opts.as_written:
+        measures = measures.withColumn("CantidadHorasExtras", F.col("HorasExtras"))
+    df = attach_measures(legajos, measures.drop("HorasExtras", "lineas_inv"))
     df = df.withColumns({"SACInvestigador": zero(), "IMPORTE_VOLUN": zero(), "IMPORTE_ADICI": zero(),
                          "PrioridadTipoDeActividad": F.coalesce("PrioridadTipoDeActividad", F.lit(0))})
     st["measures"] = df
     df = st["base_amounts"] = B.base_amounts(df, opts)
     if not opts.as_written:
-        df = B.attach_other_job(df, latest_other_job(src.dhe9, period))
-    df = st["other_job"] = B.attach_health_plan(df)
+        df = B.attach_other_job(df, inputs.otra_actividad if inputs else latest_other_job(src.dhe9, period))
+    df = st["other_job"] = B.attach_health_plan(df, inputs.obra_social if inputs else None)
     df = st["differential_split"] = B.differential_split(df, opts)
     df = st["settings"] = B.apply_settings(df, opts)
     df = st["family_allowance"] = B.family_allowance(df, opts)
@@ -135,10 +158,14 @@ def by_tag_stages(src: Sources, period: Period, opts: B.RunOptions | None = None
 
 
 def declaration_by_tag(src: Sources, period: Period, opts: B.RunOptions | None = None,
-                       employees: DataFrame | None = None, regime_code: str = "REPA") -> Declaration:
-    """Declaration with pay classified by concept-group tags, all bases and caps."""
+                       employees: DataFrame | None = None, regime_code: str = "REPA",
+                       inputs: Inputs | None = None) -> Declaration:
+    """Declaration with pay classified by concept-group tags, all bases and caps.
+
+    ``inputs`` replace the employees, pay lines, other-job income and health plans of ``src``.
+    """
     opts = opts or B.RunOptions()
-    df = by_tag_stages(src, period, opts, employees, regime_code)["capped_bases"]
+    df = by_tag_stages(src, period, opts, employees, regime_code, inputs)["capped_bases"]
     return Declaration(df.withColumn("reportable", B.reportable_flag(df, "by_tag", opts.check_lic)), "by_tag")
 
 
@@ -173,7 +200,7 @@ def class_amounts(df: DataFrame) -> DataFrame:
 
 def by_code_stages(src: Sources, period: Period, opts: B.RunOptions | None = None,
                    employees: DataFrame | None = None, regime_code: str = "REPA",
-                   retro: bool = False) -> dict[str, DataFrame]:
+                   retro: bool = False, inputs: Inputs | None = None) -> dict[str, DataFrame]:
     """Every stage of the code-class profile as lazy frames (all employees).
 
     Keys: ``class_amounts``, ``base_amounts``, ``differential_split``,
@@ -183,11 +210,14 @@ def by_code_stages(src: Sources, period: Period, opts: B.RunOptions | None = Non
     from paydecl.operators.layouts import complete_record
     opts = opts or B.RunOptions()
     st: dict[str, DataFrame] = {}
-    df = _employees(src, employees, regime_code, period if opts.check_lic else None)
-    df = B.attach_health_plan(df)
+    if inputs is None:
+        df = _employees(src, employees, regime_code, period if opts.check_lic else None)
+        lines = _restrict(period_lines(src.dh21, src.dh22, period, DECLARATION_LINE_COLUMNS), employees)
+    else:
+        df, lines = inputs.legajos, inputs.conceptos
+    df = B.attach_health_plan(df, inputs.obra_social if inputs else None)
     df = B.status_slots(df, opts.check_lic, retro)
     df = B.spouse_flag(df)
-    lines = _restrict(period_lines(src.dh21, src.dh22, period, CODE_LINE_COLUMNS), employees)
     df = attach_measures(df, code_class_pivot(lines, src.dh12))
     df = st["class_amounts"] = class_amounts(df)
     df = st["base_amounts"] = B.base_amounts(df, opts, remuneration=F.col("Remuner78805"), adjust_sac=False)
@@ -200,7 +230,7 @@ def by_code_stages(src: Sources, period: Period, opts: B.RunOptions | None = Non
         df = C.cap_other_contributions(df, opts)
         df = C.cap_differential_only(df)
     df = st["capped_bases"] = C.gross_after_caps(df)
-    df = B.attach_other_job(df, latest_other_job(src.dhe9, period))
+    df = B.attach_other_job(df, inputs.otra_actividad if inputs else latest_other_job(src.dhe9, period))
     df = st["other_job"] = C.cap_other_job(df, opts)
     df = st["injury_base"] = B.injury_base(df, opts)
     df = st["final_adjustments"] = B.final_adjustments(df, opts)
@@ -210,11 +240,11 @@ def by_code_stages(src: Sources, period: Period, opts: B.RunOptions | None = Non
 
 def declaration_by_code(src: Sources, period: Period, opts: B.RunOptions | None = None,
                         employees: DataFrame | None = None, regime_code: str = "REPA",
-                        retro: bool = False) -> Declaration:
+                        retro: bool = False, inputs: Inputs | None = None) -> Declaration:
     """Declaration with pay classified by concept-code ranges, status slots, final adjustments
-    and the complete record."""
+    and the complete record. ``inputs`` are those of :func:`declaration_by_tag`."""
     opts = opts or B.RunOptions()
-    df = by_code_stages(src, period, opts, employees, regime_code, retro)["complete_record"]
+    df = by_code_stages(src, period, opts, employees, regime_code, retro, inputs)["complete_record"]
     return Declaration(df.withColumn("reportable", B.reportable_flag(df, "by_code", opts.check_lic)), "by_code")
 
 

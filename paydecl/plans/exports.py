@@ -18,6 +18,7 @@ from paydecl.operators.extract import declaration_codes, dependant_counts
 from paydecl.operators.layouts import (
     STORED_COLUMNS, complete_record, overflowing_columns, stored_overflows, table_layout, valid_key_filter,
 )
+from paydecl.operators.reports import control_totals
 from paydecl.plans import declarations as D
 from paydecl.sources import sinks
 from paydecl.sources.tables import Sources
@@ -165,6 +166,21 @@ def check_stored(stored: DataFrame) -> dict:
     return row
 
 
+def flat_outputs(src: Sources, period: Period, out_dir: str, opts: B.RunOptions | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Runs the flat declaration once and writes its three outputs.
+
+    ``<out_dir>/legajos`` has every employee, with the reported and the rejected ones in
+    folders of their own, and ``<out_dir>/totales`` the control totals. Returns the reported
+    rows, the rejected rows and the totals, as read back.
+    """
+    rows = D.declaration_flat_rows(src, period, opts).rows.select(*D.flat_columns(), "reportable")
+    rows.write.partitionBy("reportable").parquet(f"{out_dir}/legajos")
+    written = src.spark.read.schema(rows.schema).parquet(f"{out_dir}/legajos")
+    valid, rejected = (written.where(F.col("reportable") == kept).drop("reportable") for kept in (True, False))
+    control_totals(valid).write.parquet(f"{out_dir}/totales")
+    return valid, rejected, src.spark.read.parquet(f"{out_dir}/totales")
+
+
 def publish_period(src: Sources, period: Period, table_dir: str, load_id: int,
                    opts: B.RunOptions | None = None, mode: str = "replace", profile: str = "by_tag",
                    include_inactive: bool = False, refused_dir: str | None = None) -> DataFrame:

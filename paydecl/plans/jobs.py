@@ -437,8 +437,11 @@ def leave_flag(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERI
 # ---------------------------------------------------------------- declarations
 
 def declaration_flat(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD,
-                     opts: RunOptions | None = None) -> DataFrame:
-    return D.declaration_flat(_src(spark, base_dir), period, opts)
+                     opts: RunOptions | None = None, out_dir: str | None = None) -> DataFrame:
+    """The reported rows of the flat declaration; the rejected ones and the control totals are
+    written beside them in ``out_dir``."""
+    from paydecl.plans.exports import flat_outputs
+    return flat_outputs(_src(spark, base_dir), period, out_dir or shared_dir(spark, "declaracion-plana"), opts)[0]
 
 
 def _flat(spark: SparkSession, base_dir: str, period: Period, opts: RunOptions | None = None) -> D.Declaration:
@@ -450,7 +453,7 @@ def _flat_all(decl: D.Declaration) -> DataFrame:
 
 
 def control_totals(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    return R.control_totals(declaration_flat(spark, base_dir, period))
+    return R.control_totals(D.declaration_flat(_src(spark, base_dir), period))
 
 
 def approval_stats(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -458,11 +461,11 @@ def approval_stats(spark: SparkSession, base_dir: str, period: Period = DEFAULT_
 
 
 def cap_impact(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    return R.cap_impact(declaration_flat(spark, base_dir, period))
+    return R.cap_impact(D.declaration_flat(_src(spark, base_dir), period))
 
 
 def business_rule_audit(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    return R.business_rule_audit(declaration_flat(spark, base_dir, period))
+    return R.business_rule_audit(D.declaration_flat(_src(spark, base_dir), period))
 
 
 def run_summary(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -471,7 +474,7 @@ def run_summary(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PER
 
 def _flat_with_identity(spark: SparkSession, base_dir: str, period: Period) -> DataFrame:
     s = _src(spark, base_dir)
-    return declaration_flat(spark, base_dir, period).join(X.employee_identity(s.dh01), "nro_legaj", "left")
+    return D.declaration_flat(s, period).join(X.employee_identity(s.dh01), "nro_legaj", "left")
 
 
 def declaration_period_stats(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
