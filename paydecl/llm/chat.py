@@ -4,6 +4,9 @@ Running sums of turn tokens cut a conversation into spans of whole turns. Each w
 with the conversation's system turn and some of the turns before its span, as far as the
 history budget goes; both are repeats and carry no loss. The loss mask covers the text of
 each assistant turn once, in the window where it is new.
+
+A very long conversation is formatted in stretches of turns, by as many tasks. Each stretch
+gets copies of the system turn and of the turns just before it.
 """
 
 from __future__ import annotations
@@ -26,8 +29,11 @@ PLAIN = re.compile(rf"([<\[])(\\*(?:{TAILS}))")
 ESCAPED = re.compile(rf"([<\[])\\(\\*(?:{TAILS}))")
 TURN = re.compile(rf"{re.escape(START)}(.*?)\n(.*?){re.escape(END)}\n", re.DOTALL)
 TARGET = "assistant"
-WINDOWS = "conv_id long, window long, text string, repeated int, loss array<struct<start: long, stop: long>>"
-WINDOW_TYPE = pa.schema([("conv_id", pa.int64()), ("window", pa.int64()), ("text", pa.string()), ("repeated", pa.int32()), ("loss", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))])
+STRETCH = 1024  # turn numbers formatted together
+HISTORY_TURNS = 16  # most turns repeated before a window
+NEW, RECENT, SYSTEM = range(3)  # what a row is to its stretch
+WINDOWS = "conv_id long, stretch long, window long, text string, repeated int, loss array<struct<start: long, stop: long>>"
+WINDOW_TYPE = pa.schema([("conv_id", pa.int64()), ("stretch", pa.int64()), ("window", pa.int64()), ("text", pa.string()), ("repeated", pa.int32()), ("loss", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))])
 DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
@@ -54,14 +60,17 @@ def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
-def windows_of(turns: Iterator[tuple[str, str, int]], budget: int, history: int) -> Iterator[tuple[str, int, list[dict]]]:
-    """Formatted text, number of repeated turns and loss spans of each window of a conversation."""
-    system, recent, span, used, first = None, deque(), [], 0, True
+def windows_of(turns: Iterator[tuple[str, str, int, int]], budget: int, history: int) -> Iterator[tuple[str, int, list[dict]]]:
+    """Formatted text, number of repeated turns and loss spans of each window of a stretch.
+
+    Turns are (role, text, tokens, part); those that are not new come first.
+    """
+    system, recent, span, used, first = None, deque(maxlen=HISTORY_TURNS), [], 0, True
 
     def window() -> tuple[str, int, list[dict]]:
         before = [system] * (system is not None) + list(recent)
         parts, at, loss = [], 0, []
-        for k, (role, text, _) in enumerate([*before, *span]):
+        for k, (role, text, *_) in enumerate([*before, *span]):
             head, body = f"{START}{escape_role(role)}\n", escape(text)
             if k >= len(before) and role == TARGET:
                 loss.append({"start": at + len(head), "stop": at + len(head) + len(body)})
@@ -69,40 +78,66 @@ def windows_of(turns: Iterator[tuple[str, str, int]], budget: int, history: int)
             at += len(head) + len(body) + len(END) + 1
         return "".join(parts), len(before), loss
 
+    def repeat(done: list[tuple]) -> int:
+        """Choose what the next window repeats; returns its tokens."""
+        recent.extend(done)
+        while recent and sum(t[2] for t in recent) > history:
+            recent.popleft()
+        return sum(t[2] for t in recent) + (system[2] if system else 0)
+
     for turn in turns:
+        if turn[3] != NEW:
+            if turn[3] == SYSTEM:
+                system = turn
+            used, first = repeat([turn] if turn[3] == RECENT else []), False
+            continue
         if span and used + turn[2] > budget:
             yield window()
             if first and span[0][0] == "system":
                 system = span.pop(0)
             first = False
-            recent.extend(span)
-            while recent and sum(t[2] for t in recent) > history:
-                recent.popleft()
-            span, used = [], sum(t[2] for t in recent) + (system[2] if system else 0)
+            span, used = [], repeat(span)
         span.append(turn)
         used += turn[2]
     if span:
         yield window()
 
 
+def in_stretches(turns: DataFrame) -> DataFrame:
+    """Turns with `stretch` and `part`, and copies of those that later stretches repeat.
+
+    A stretch repeats turns from the end of the one before it, and the system turn if the
+    conversation opens with one.
+    """
+    turns = turns.withColumn("stretch", F.floor(F.col("turn") / STRETCH))
+    last_ones = F.pmod("turn", F.lit(STRETCH)) >= STRETCH - HISTORY_TURNS
+    copies = turns.where(last_ones).withColumns({"stretch": F.col("stretch") + 1, "part": F.lit(RECENT)})
+    opened = turns.groupBy(F.col("conv_id").alias("_conv")).agg(F.min("turn").alias("_turn"), F.min("stretch").alias("_from"), F.max("stretch").alias("_to")).where("_to > _from")
+    system = (
+        turns.where("role = 'system'").join(opened, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("turn") == F.col("_turn")))
+        .withColumns({"stretch": F.explode(F.sequence(F.col("_from") + 1, "_to")), "part": F.lit(SYSTEM)})
+    )
+    return turns.withColumn("part", F.lit(NEW)).unionByName(copies).unionByName(system.drop("_conv", "_turn", "_from", "_to"))
+
+
 def format_chats(turns: DataFrame, budget: int = 1024, history: int = 128) -> DataFrame:
     """Windows of all conversations from rows of (conv_id, turn, role, text, tokens).
 
     A window has at most `budget` tokens, unless one turn with what is repeated before it has
     more; no turn is cut or dropped. Null roles and texts are empty, null tokens 0, and rows
     without conv_id form a conversation of their own. Repeated and tied rows all stay, in the
-    order of turn, role and text. Other columns are ignored.
+    order of turn, role and text. Other columns are ignored. `stretch` and `window` give the
+    order of a conversation's windows.
     """
-    ordered = (
-        turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("tokens", F.lit(0)).alias("tokens"))
-        .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    )
+    clean = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("tokens", F.lit(0)).alias("tokens"))
+    keys = ["conv_id", "stretch"]
+    ordered = in_stretches(clean).select(*keys, "role", "text", "tokens", "part", "turn").repartition(*keys).sortWithinPartitions(*keys, F.col("part") == NEW, F.desc("part"), "turn", "role", "text")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ready = []
-        for conv_id, group in groupby(rows(batches), key=lambda row: row[0]):
-            for k, (text, repeated, loss) in enumerate(windows_of(((r[2], r[3], r[4]) for r in group), budget, history)):
-                ready.append({"conv_id": conv_id, "window": k, "text": text, "repeated": repeated, "loss": loss})
+        for (conv_id, stretch), group in groupby(rows(batches), key=lambda row: row[:2]):
+            for k, (text, repeated, loss) in enumerate(windows_of((row[2:6] for row in group), budget, history)):
+                ready.append({"conv_id": conv_id, "stretch": stretch, "window": k, "text": text, "repeated": repeated, "loss": loss})
                 if len(ready) == 256:
                     yield pa.RecordBatch.from_pylist(ready, WINDOW_TYPE)
                     ready = []
@@ -115,15 +150,16 @@ def read_back(windows: DataFrame) -> DataFrame:
     """Per conversation, digests of its turns and of the text under the loss mask.
 
     Both are read from the formatted text alone, window by window, so that a conversation of
-    any length needs the memory of one window.
+    any length needs the memory of one window. A digest runs over its conversation in order,
+    so unlike the formatting it is the work of one task.
     """
-    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "window")
+    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "stretch", "window")
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for conv_id, group in groupby(rows(batches), key=lambda row: row[0]):
             turns, loss = hashlib.sha256(), hashlib.sha256()
             n_turns = loss_chars = formatted = 0
-            for _, _, text, repeated, spans in group:
+            for _, _, _, text, repeated, spans in group:
                 formatted += len(text)
                 for role, body in TURN.findall(text)[repeated:]:
                     turns.update(f"{unescape_role(role)}\n{unescape(body)}\n".encode())

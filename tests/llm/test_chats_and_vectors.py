@@ -35,6 +35,25 @@ def test_windows_hold_each_turn_once(spark):
     assert chat.read_back(chat.format_chats(rows.limit(0))).count() == 0
 
 
+def test_long_conversations_are_formatted_in_stretches(spark, monkeypatch):
+    monkeypatch.setattr(chat, "STRETCH", 20)
+    monkeypatch.setattr(chat, "HISTORY_TURNS", 3)
+    # these turns are made up for the test
+    turns = [(c, k, "system" if k == 0 else "assistant" if k % 2 else "user", f"turn {k:03}", 5) for c in (1, None) for k in range(97)]
+    turns += [(2, k, "user", f"turn {k:03}", 5) for k in range(15, 45)] + [(2, None, "assistant", "no turn", 1)]
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string, tokens long")
+    windows = chat.format_chats(rows, budget=40, history=12)
+    for r in windows.where("conv_id = 1 or conv_id is null").collect():
+        found = [int(text[-3:]) for _, text in chat.TURN.findall(r.text)]
+        new = found[r.repeated]
+        assert found == ([0, *range(max(1, new - 2), new)] if new else []) + list(range(new, found[-1] + 1))
+    read = {r.conv_id: r for r in chat.read_back(windows).collect()}
+    for conv_id in (1, None, 2):
+        own = sorted((t for t in turns if t[0] == conv_id), key=lambda t: -1 if t[1] is None else t[1])
+        assert read[conv_id].turns_sha256 == hashlib.sha256("".join(f"{t[2]}\n{t[3]}\n" for t in own).encode()).hexdigest()
+        assert read[conv_id].loss_chars == sum(len(t[3]) for t in own if t[2] == "assistant")
+
+
 def test_search_is_exact(spark, monkeypatch):
     rng = np.random.default_rng(6)
     vectors = np.round(rng.normal(size=(300, 40)), 1)
