@@ -52,6 +52,9 @@ def test_classified_lines_add_up_to_the_tag_measures(spark, sf001):
     lines["valor"] = lines["impp_conce"].fillna(Decimal(0)) * lines["veces"]
     per = lines.groupby(["nro_legaj", "medida"])["valor"].sum()
     measures = J.attach_measures(spark, sf001).toPandas().set_index("nro_legaj")
+    # the declared overtime quantity is in hours; its amount is a tag measure only
+    amounts = J.measures_by_tag(spark, sf001).toPandas().set_index("nro_legaj")["cantidad_horas_extras"]
+    measures["CantidadHorasExtras"] = amounts.reindex(measures.index, fill_value=Decimal(0))
     fields = [f for f, _, _ in TAG_MEASURES if f in measures.columns]
     assert fields
     for (legajo, medida), total in per.items():
