@@ -8,28 +8,43 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: A word is a run of characters other than blank, tab, line feed, vertical tab, form feed and return.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """Write a DataFrame to the shared checkpoint folder and go on from the files.
+def shared_folder(spark: SparkSession) -> str:
+    """The name for a new folder in the session's `spark.checkpoint.dir`.
 
-    Later steps survive the loss of an executor, never recompute what led here, and plan by
-    the real size. The folder is the session's `spark.checkpoint.dir`; a local session without
-    one gets a temporary folder. The files go when the session's process ends.
+    A local session without one gets a temporary folder; on a cluster that raises ValueError,
+    as executors would not see each other's files.
     """
-    spark = df.sparkSession
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
-    folder = f"{context.getCheckpointDir()}/{uuid.uuid4()}"
+    return f"{context.getCheckpointDir()}/{uuid.uuid4()}"
+
+
+def remove_at_end(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that exists when the session's process ends."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """Write a DataFrame to a shared folder and go on from the files.
+
+    Later steps survive the loss of an executor, never recompute what led here, and plan by
+    the real size. The files go when the session's process ends.
+    """
+    spark = df.sparkSession
+    folder = shared_folder(spark)
     df.write.parquet(folder)
-    path = context._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(path)
+    remove_at_end(spark, folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paydecl.llm import bpe, chat, jaccard, language, lines, mixing, quality, search, shards, tokens
+from paydecl.llm import audit, bpe, chat, jaccard, language, lexical, lines, mixing, perplexity, quality, search, shards, tokens
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -91,3 +91,20 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return jaccard.similar_groups(table(spark, folder, "documents"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is to a bigram model that never saw the held-out seventh."""
+    docs = table(spark, folder, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
+    return perplexity.score(docs, perplexity.train(docs.where(~held_out)), ["doc_id", held_out.alias("held_out")])
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return lexical.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source, in every order."""
+    return audit.audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
