@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paydecl.llm.common import remove_at_end, shared_folder
+from paydecl.llm.common import remove_at_end, saved, shared_folder
 from paydecl.llm.words import SPACES, WordHasher, mix
 
 END = np.uint64(0)
@@ -127,8 +127,10 @@ class BigramModel:
             return np.zeros(len(word)), np.zeros(len(word), np.int64)
         if not os.path.isdir(self.folder):
             raise FileNotFoundError(f"this worker does not see the model in {self.folder}")
-        tokens, contexts = self.find("words", word, len(FACTS))[:, :2].T
-        facts = self.find("words", before, len(FACTS))
+        own = self.find("words", word, len(FACTS))
+        tokens, contexts = own[:, :2].T
+        facts, apart = np.roll(own, 1, axis=0), np.flatnonzero(before != np.roll(word, 1))
+        facts[apart] = self.find("words", before[apart], len(FACTS))
         times = self.find("bigrams", bigram_hash(before, word, self.frequent), 1)[:, 0]
         alone = (contexts - self.word_discounts[np.minimum(contexts, 3)] + self.unseen) / self.bigrams
         left = facts[:, 2:] @ self.bigram_discounts[[1, 2, 3, 3, 3]]
@@ -149,7 +151,7 @@ def frequent_words(texts: DataFrame) -> tuple[int, np.ndarray]:
                 many = n >= len(word) * FREQUENT
                 yield pa.RecordBatch.from_pydict({"word": pa.array([None, *word[order[first[many]]].view(np.int64).tolist()], pa.int64()), "n": np.append(len(word), n[many])})
 
-    counts = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = saved(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     total = (counts.where("word is null").first() or {"n": 0})["n"]
     rows = counts.where(F.col("word").isNotNull() & (F.col("n") >= total * FREQUENT)).collect()
     return total, np.sort(np.array([row["word"] for row in rows], np.int64).view(np.uint64))
