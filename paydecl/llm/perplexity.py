@@ -14,7 +14,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from urllib.parse import urlparse
 
 import numpy as np
@@ -26,7 +26,8 @@ from paydecl.llm.common import remove_at_end, saved, shared_folder
 from paydecl.llm.words import SPACES, WordHasher, mix
 
 END = np.uint64(0)
-STRETCH = 1 << 21  # tokens counted or looked up at once
+STRETCH = 1 << 21  # tokens counted at once
+LOOKUP = 1 << 18  # tokens looked up at once
 #: A word with at least this share of the tokens has its bigrams spread over all shards.
 FREQUENT = 1 / (1 << 13)
 PLACE = np.uint64((1 << 64) - (1 << 40))  # the bits of a bigram's hash that say where it is stored
@@ -36,8 +37,8 @@ PAIRS = "shard long, contexts binary, words binary, times binary"
 SUMS = ["n_words", *(f"before_{k}" for k in range(1, 5)), *FACTS]
 
 
-def transitions(hasher: WordHasher, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Row, word before and word of every token of a column, in stretches."""
+def transitions(hasher: WordHasher, texts: pa.Array, stretch: int = STRETCH) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row, word before and word of every token of a column, about `stretch` tokens at a time."""
     last = np.full(len(texts), END)
     ready, n = [], 0
     for row, word in hasher.words(texts):
@@ -50,7 +51,7 @@ def transitions(hasher: WordHasher, texts: pa.Array) -> Iterator[tuple[np.ndarra
         last[row[final]] = word[final]
         ready.append((row, before, word))
         n += len(row)
-        if n >= STRETCH:
+        if n >= stretch:
             yield tuple(map(np.concatenate, zip(*ready)))
             ready, n = [], 0
     ready.append((np.arange(len(texts)), last, np.full(len(texts), END)))
@@ -79,6 +80,14 @@ def save(path: str, values: np.ndarray) -> None:
     os.replace(written, path)
 
 
+@lru_cache(4096)
+def stored_shard(path: str) -> tuple[np.ndarray, np.ndarray] | None:
+    """The sorted hashes of a shard and what is stored for them, mapped into memory; None if it is empty."""
+    if not os.path.exists(f"{path}-keys.npy"):
+        return None
+    return tuple(np.load(f"{path}-{part}.npy", mmap_mode="r") for part in ("keys", "values"))
+
+
 def discounts(counts: np.ndarray) -> np.ndarray:
     """What is taken from counts of 0, 1, 2 and more, by how many counts are 1, 2, 3 and 4."""
     n1, n2, n3, n4 = (float(n) for n in counts)
@@ -112,9 +121,9 @@ class BigramModel:
         shards = (wanted >> np.uint64(64 - self.bits)).astype(np.int64)
         starts = np.flatnonzero(np.diff(shards, prepend=-1))
         for start, stop in zip(starts, np.append(starts[1:], len(shards))):
-            path = f"{self.folder}/{name}-{shards[start]}"
-            if os.path.exists(f"{path}-keys.npy"):
-                stored, values = (np.load(f"{path}-{part}.npy", mmap_mode="r") for part in ("keys", "values"))
+            shard = stored_shard(f"{self.folder}/{name}-{shards[start]}")
+            if shard:
+                stored, values = shard
                 place = np.minimum(np.searchsorted(stored, wanted[start:stop]), len(stored) - 1)
                 found[start:stop] = np.where((stored[place] == wanted[start:stop])[:, None], values[place].reshape(-1, width), 0)
         back = np.empty(len(keys), np.int64)
@@ -243,7 +252,7 @@ def score(docs: DataFrame, model: BigramModel, keep: list[str | Column], text: s
         hasher = WordHasher(SPACES)
         for column in columns:
             sums = np.zeros((4, len(column)))
-            for row, before, word in transitions(hasher, column):
+            for row, before, word in transitions(hasher, column, LOOKUP):
                 logs, known = model.log_probabilities(before, word)
                 for k, values in enumerate((None, known > 0, np.log10(known + 1), logs)):
                     sums[k] += np.bincount(row, values, len(column))
