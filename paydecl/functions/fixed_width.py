@@ -5,7 +5,7 @@ Each field has a format and a width:
 ``Z``  integer, zero-padded on the left;
 ``M``  amount with two decimals and a comma, space-padded on the left;
 ``L``  text, cut and space-padded on the right;
-``V``  text as it is;
+``V``  text as it is, a shorter one space-padded on the right;
 ``K``  a constant.
 
 A value wider than its field is not cut: the row's ``desbordes`` lists the
@@ -75,6 +75,7 @@ def render_field(name: str, fmt: str, width: int, columns: frozenset[str]) -> tu
         return text, F.lit(False)
     if fmt == "V":
         text = latin1_text(F.coalesce(v.cast("string"), F.lit("")))
+        return F.rpad(text, width, " "), F.length(text) > width
     elif fmt == "Z":
         text = F.format_string(f"%0{width}d", F.coalesce(v.cast("bigint"), F.lit(0).cast("bigint")))
     else:
@@ -94,3 +95,17 @@ def record_columns(columns: list[str]) -> tuple[Column, Column]:
         parts.append(text)
         overflow.append(F.when(bad, F.lit(f"{i}:{name}")))
     return F.concat(*parts), F.array_compact(F.array(*overflow))
+
+
+def read_field(line: Column, number: int, kind: str) -> Column:
+    """Field ``number`` (from 1) of a record line, as a value of SQL type ``kind``.
+
+    Text loses its trailing blanks, and a blank text is null. A number that can't be read is
+    null: an integer has digits only, an amount a comma and two decimals.
+    """
+    start = 1 + sum(width for _, _, width in RECORD_LAYOUT[: number - 1])
+    text = F.substring(line, start, RECORD_LAYOUT[number - 1][2])
+    if kind == "string":
+        return F.nullif(F.rtrim(text), F.lit(""))
+    pattern = r"^ *-?[0-9]+,[0-9]{2}$" if kind.startswith("decimal") else r"^-?[0-9]+ *$"
+    return F.when(text.rlike(pattern), F.translate(F.trim(text), ",", ".").try_cast(kind))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paydecl.functions.money import WORK, zero, floor_zero, lit_money, money
+from paydecl.operators.extract import shared_keys
 
 # The six itemised measures that make up remunerative pay.
 ITEM_FIELDS = ["ImporteSAC", "ImporteHorasExtras", "ImporteZonaDesfavorable", "ImporteVacaciones",
@@ -37,6 +38,9 @@ MONEY_FIELDS = [
     "ImporteBrutoOtraActividad", "importeimponible_9", "AsignacionesFliaresPagadas",
 ]
 
+# Employment statuses that are declared whatever the amounts.
+REPORTED_STATUSES = [5, 11, 14]
+
 # Activity priorities that replace the stored activity code.
 PRIORITY_ACTIVITIES = [34, 35, 36, 37, 87, 88]
 
@@ -172,8 +176,8 @@ def base_amounts(df: DataFrame, opts: RunOptions, remuneration: Column | None =
 def attach_other_job(df: DataFrame, other_job: DataFrame) -> DataFrame:
     """Adds other-job gross and SAC (0 when absent), replacing any placeholder columns."""
     base = df.drop("ImporteBrutoOtraActividad", "ImporteSACOtraActividad")
-    out = base.join(other_job.select("nro_legaj", "ImporteBrutoOtraActividad", "ImporteSACOtraActividad"),
-                    "nro_legaj", "left")
+    keys = shared_keys(base, other_job)
+    out = base.join(other_job.select(*keys, "ImporteBrutoOtraActividad", "ImporteSACOtraActividad"), keys, "left")
     return out.withColumns({
         "ImporteBrutoOtraActividad": money(F.coalesce(_c("ImporteBrutoOtraActividad"), zero())),
         "ImporteSACOtraActividad": money(F.coalesce(_c("ImporteSACOtraActividad"), zero())),
@@ -235,9 +239,9 @@ def apply_settings(df: DataFrame, opts: RunOptions) -> DataFrame:
 
 
 def family_allowance_amount(children: Column, spouses: Column, opts: RunOptions) -> Column:
-    """``rate_per_child * children + rate_per_spouse * spouses``, counts as they are."""
+    """``rate_per_child`` for each child, and ``rate_per_spouse`` once if there is any spouse."""
     return (F.coalesce(children, F.lit(0)) * lit_money(opts.rate_per_child)
-            + F.coalesce(spouses, F.lit(0)) * lit_money(opts.rate_per_spouse))
+            + F.when(spouses > 0, lit_money(opts.rate_per_spouse)).otherwise(zero()))
 
 
 def family_allowance(df: DataFrame, opts: RunOptions) -> DataFrame:
@@ -342,7 +346,7 @@ def reportable_flag(df: DataFrame, profile: str = "by_tag", check_lic: bool = Fa
         amounts = (z("IMPORTE_BRUTO") + z("IMPORTE_IMPON") + z("ImporteImponiblePatronal")) > 0
     flag = amounts
     if "codigosituacion" in df.columns:
-        flag = flag | F.coalesce(_c("codigosituacion").isin(5, 11, 14), F.lit(False))
+        flag = flag | F.coalesce(_c("codigosituacion").isin(REPORTED_STATUSES), F.lit(False))
     if check_lic and "licencia" in df.columns:
         flag = flag | F.coalesce(_c("licencia") == 1, F.lit(False))
     return F.coalesce(flag, F.lit(False))

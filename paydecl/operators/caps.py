@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from paydecl.functions.money import zero, floor_zero, lit_money
 from paydecl.functions.periods import Period
 from paydecl.operators.bases import RunOptions, ensure_fields, step
+from paydecl.operators.extract import shared_keys
 
 
 def _c(name: str) -> Column:
@@ -87,7 +88,8 @@ def cap_exempt_category(df: DataFrame, exempt: DataFrame | None) -> DataFrame:
     """Base 1 is 0 for exempt employees."""
     if exempt is None:
         return df
-    flagged = df.join(exempt.select("nro_legaj").distinct().withColumn("_exento", F.lit(True)), "nro_legaj", "left")
+    keys = shared_keys(df, exempt)
+    flagged = df.join(exempt.select(*keys).distinct().withColumn("_exento", F.lit(True)), keys, "left")
     return (flagged.withColumn("IMPORTE_IMPON", F.when(F.col("_exento"), zero()).otherwise(_c("IMPORTE_IMPON")))
             .drop("_exento"))
 

@@ -34,6 +34,7 @@ OTHER_JOB_INPUT: list[tuple[str, str, object]] = [
     ("nro_legaj", "bigint", None), ("ImporteBrutoOtraActividad", "decimal(18,3)", Decimal("0")),
     ("ImporteSACOtraActividad", "decimal(18,3)", Decimal("0")),
 ]
+EXEMPT_INPUT: list[tuple[str, str, object]] = [("nro_legaj", "bigint", None)]
 HEALTH_PLAN_INPUT: list[tuple[str, str, object]] = [("nro_legaj", "bigint", None), ("codigo_os", "string", "000000")]
 
 # Other spellings callers use for some columns.

@@ -26,6 +26,16 @@ CHILD_CODES = ["HIJO", "HIJN", "HINC", "HINN"]
 # Health-plan code given to every employee when no plan table is supplied.
 DEFAULT_HEALTH_PLAN = "000000"
 
+# What tells the rows of a declaration apart: the employee and, where several runs or periods are
+# declared at once, the run and the period.
+ROW_KEYS = ["corrida", "periodo", "nro_legaj"]
+
+
+def shared_keys(*frames: DataFrame) -> list[str]:
+    """The row keys that all frames have, to join or group them on."""
+    return [key for key in ROW_KEYS if all(key in frame.columns for frame in frames)]
+
+
 # Columns of a pay line as stored.
 LINE_COLUMNS = [
     "id_liquidacion", "nro_legaj", "nro_cargo", "codn_conce", "tipo_conce", "impp_conce",

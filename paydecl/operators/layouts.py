@@ -137,6 +137,14 @@ STORED_LAYOUT: list[tuple[str, str | None, str, object]] = [
 
 STORED_COLUMNS = [c for c, _, _, _ in STORED_LAYOUT]
 
+# Another mapping in use for the stored bases: those of the submitted record instead of the
+# fields that the columns are named for.
+RECORD_BASES = {
+    "rem_impo2": "ImporteImponiblePatronal", "rem_impo3": "ImporteImponiblePatronal", "rem_impo4": "ImporteImponible_4",
+    "rem_impo5": "ImporteImponible_4", "rem_impo6": "ImporteImponible_6", "rem_imp7": "ImporteImponible_6",
+    "rem_imp9": "importeimponible_9",
+}
+
 # Text read as true in flag columns (after trimming and upper-casing).
 TRUE_WORDS = ["TRUE", "1", "S", "SÍ", "SI", "YES", "Y"]
 
@@ -156,16 +164,18 @@ def _exact_column(df: DataFrame, name: str) -> str | None:
     return None
 
 
-def table_layout(df: DataFrame, periodo_fiscal: str, as_written: bool = False) -> DataFrame:
+def table_layout(df: DataFrame, periodo_fiscal: str, as_written: bool = False, record_bases: bool = False) -> DataFrame:
     """Maps declaration fields to the stored columns.
 
-    Text is cut to its column length; a null or unreadable number becomes 0; a
-    field the frame does not have takes the column's default. Values too wide for
+    With ``record_bases`` the stored bases are those of :data:`RECORD_BASES`, as in tables
+    loaded from submitted files. Text is cut to its column length; a blank tax id becomes null;
+    a null or unreadable number becomes 0; a field the frame does not have takes the column's default. Values too wide for
     their decimal column become null here and are counted by
     :func:`table_constraints`, which the publisher checks before writing.
     """
     cols = [F.lit(periodo_fiscal).alias("periodo_fiscal")]
     for column, field, kind, default in STORED_LAYOUT[1:]:
+        field = RECORD_BASES.get(column, field) if record_bases else field
         src = _exact_column(df, field) if field else None
         if src is None:
             if kind.startswith("string"):
@@ -180,7 +190,8 @@ def table_layout(df: DataFrame, periodo_fiscal: str, as_written: bool = False) -
         c = F.col(f"`{src}`")
         if kind.startswith("string"):
             length = int(kind[7:-1])
-            cols.append(F.substring(F.coalesce(c.cast("string"), F.lit(default)), 1, length).alias(column))
+            text = F.nullif(F.rtrim(c.cast("string")), F.lit("")) if default is None else F.coalesce(c.cast("string"), F.lit(default))
+            cols.append(F.substring(text, 1, length).alias(column))
         elif kind == "boolean":
             cols.append(truthy(c).alias(column))
         elif kind == "flag":

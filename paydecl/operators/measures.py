@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paydecl.operators.extract import empty_tags, concept_tag_sets, period_lines
+from paydecl.operators.extract import concept_tag_sets, empty_tags, period_lines, shared_keys
 from paydecl.functions.periods import Period
 
 SUM_TYPE = T.DecimalType(28, 2)
@@ -41,6 +41,29 @@ TAG_MEASURES: list[tuple[str, str, list[int]]] = [
     ("ImporteNoRemun96", "no_remun_96", [96]),
 ]
 
+#: The same rules by declaration field: a measure sums the lines that carry one of its tags.
+TAG_RULES: dict[str, list[int]] = {field: tags for field, _, tags in TAG_MEASURES}
+
+
+def changed_rules(changes: dict[str, list[int]]) -> dict[str, list[int]]:
+    """The tag rules with other tags for some measures, named by field or short name."""
+    fields = {short: field for field, short, _ in TAG_MEASURES}
+    changes = {fields.get(name, name): list(tags) for name, tags in changes.items()}
+    if unknown := set(changes) - set(TAG_RULES):
+        raise ValueError(f"unknown measures: {sorted(unknown)}")
+    return TAG_RULES | changes
+
+
+def read_rules(table: DataFrame) -> dict[str, list[int]]:
+    """Tag rules from a table (medida, tag); measures without a row keep their tags.
+
+    A rule table has a few dozen rows. It comes to the driver, since its tags go into the plan.
+    A row without a tag gives a measure that sums nothing.
+    """
+    rows = table.select("medida", F.col("tag").cast("int").alias("tag")).distinct().collect()
+    return changed_rules({name: sorted(r.tag for r in rows if r.medida == name and r.tag is not None) for name in {r.medida for r in rows}})
+
+
 # Thirteenth-salary tag, and the staff classes it is split by.
 SAC_TAG = 9
 SAC_STAFF_CLASSES = {"ImporteSACNodo": "NODO", "ImporteSACAuto": "AUTO", "ImporteSACDoce": "DOCE"}
@@ -52,7 +75,7 @@ RESEARCHER_PRIORITIES = {11: 38, 12: 34, 13: 35, 14: 36, 15: 37, 48: 87, 49: 88}
 LIFE_INSURANCE_TAG = 58
 
 
-def concept_factors(dh16: DataFrame) -> DataFrame:
+def concept_factors(dh16: DataFrame, rules: dict[str, list[int]] = TAG_RULES) -> DataFrame:
     """Per concept: how many times a line of it counts for each measure.
 
     Columns ``k_<field>`` (int), ``k_sac`` and ``k_seguro`` (0/1), ``k_inv`` (number
@@ -63,7 +86,7 @@ def concept_factors(dh16: DataFrame) -> DataFrame:
     pairs = dh16.select("codn_conce", F.col("codn_tipogrupo").alias("tag")).distinct()
     tag = F.col("tag")
     prio_map = F.create_map(*[x for k, v in RESEARCHER_PRIORITIES.items() for x in (F.lit(k), F.lit(v))])
-    aggs = [F.count_if(tag.isin(tags)).cast("int").alias(f"k_{field}") for field, _, tags in TAG_MEASURES]
+    aggs = [F.count_if(tag.isin(tags)).cast("int").alias(f"k_{field}") for field, tags in rules.items()]
     aggs += [
         F.max((tag == SAC_TAG).cast("int")).alias("k_sac"),
         F.max((tag == LIFE_INSURANCE_TAG).cast("int")).alias("k_seguro"),
@@ -73,13 +96,13 @@ def concept_factors(dh16: DataFrame) -> DataFrame:
     return pairs.groupBy("codn_conce").agg(*aggs)
 
 
-def line_factors(tags: Column) -> dict[str, Column]:
+def line_factors(tags: Column, rules: dict[str, list[int]] = TAG_RULES) -> dict[str, Column]:
     """The columns of :func:`concept_factors` for lines that carry their own tag arrays."""
     def hits(wanted: list[int]) -> Column:
-        return F.array_intersect(tags, F.array(*map(F.lit, wanted)))
+        return F.array_intersect(tags, F.array(*map(F.lit, wanted)).cast("array<int>"))
     prio_map = F.create_map(*[F.lit(x) for pair in RESEARCHER_PRIORITIES.items() for x in pair])
     researcher = hits(list(RESEARCHER_PRIORITIES))
-    out = {f"k_{field}": F.size(hits(wanted)) for field, _, wanted in TAG_MEASURES}
+    out = {f"k_{field}": F.size(hits(wanted)) for field, wanted in rules.items()}
     out |= {"k_sac": F.size(hits([SAC_TAG])), "k_seguro": F.size(hits([LIFE_INSURANCE_TAG])), "k_inv": F.size(researcher)}
     out = {k: F.greatest(F.coalesce(n, F.lit(0)), F.lit(0)) for k, n in out.items()}
     return out | {"prio_inv": F.array_max(F.transform(researcher, lambda tag: F.try_element_at(prio_map, tag)))}
@@ -89,9 +112,12 @@ def _weighted(amount: Column, k: str) -> Column:
     return F.coalesce(F.sum(F.when(F.col(k) > 0, amount * F.col(k))), F.lit(0)).cast(SUM_TYPE)
 
 
-def tag_measures(lines: DataFrame, dh16: DataFrame | None = None) -> DataFrame:
+def tag_measures(lines: DataFrame, dh16: DataFrame | None = None, rules: dict[str, list[int]] | None = None) -> DataFrame:
     """Every tag-rule measure per employee that has at least one line.
 
+    Lines of several periods or runs (columns ``periodo``, ``corrida``) give a row for each.
+    ``rules`` are those of :data:`TAG_RULES` by default.
+
     ``lines`` needs ``nro_legaj, codn_conce, impp_conce, codigoescalafon``; without
     the concept groups ``dh16`` each line brings its tags in ``tipos_grupos``. Output
     columns use the declaration field names, plus ``ImporteImponible_6``
@@ -101,13 +127,14 @@ def tag_measures(lines: DataFrame, dh16: DataFrame | None = None) -> DataFrame:
     ``CantidadHorasExtras``.
     """
     amount = F.coalesce(F.col("impp_conce"), F.lit(0).cast("decimal(18,2)"))
+    rules = TAG_RULES if rules is None else rules
     if dh16 is None:
-        joined = lines.withColumns(line_factors(F.col("tipos_grupos")))
+        joined = lines.withColumns(line_factors(F.col("tipos_grupos"), rules))
     else:
-        factors = concept_factors(dh16)
+        factors = concept_factors(dh16, rules)
         joined = lines.join(factors, "codn_conce", "left").fillna(0, subset=[c for c in factors.columns if c.startswith("k_")])
     sac_line = F.col("k_sac") > 0
-    aggs = [_weighted(amount, f"k_{field}").alias(field) for field, _, _ in TAG_MEASURES]
+    aggs = [_weighted(amount, f"k_{field}").alias(field) for field in rules]
     aggs.append(F.coalesce(F.sum(F.when(sac_line, amount)), F.lit(0)).cast(SUM_TYPE).alias("ImporteSAC"))
     for field, staff in SAC_STAFF_CLASSES.items():
         aggs.append(F.coalesce(F.sum(F.when(sac_line & (F.col("codigoescalafon") == staff), amount)),
@@ -121,7 +148,7 @@ def tag_measures(lines: DataFrame, dh16: DataFrame | None = None) -> DataFrame:
     if "nov1_conce" in lines.columns:
         hours = F.coalesce(F.col("nov1_conce"), F.lit(0).cast("decimal(18,2)"))
         aggs.append(_weighted(hours, "k_CantidadHorasExtras").alias("HorasExtras"))
-    return joined.groupBy("nro_legaj").agg(*aggs)
+    return joined.groupBy(*shared_keys(lines)).agg(*aggs)
 
 
 # What the tag and the code profile read of a line. Both read the same columns, so a job
@@ -236,11 +263,12 @@ CODE_CLASSES = [
 def code_class(code: Column, kind: Column, orimp: Column, staff: Column) -> Column:
     """Declaration class of a line from its concept code, kind, imputation order and staff class.
 
-    Ranges are inclusive; a null attribute never matches.
+    Ranges are inclusive; a null attribute never matches. Trailing blanks of the staff class
+    don't count.
     """
     sac = code.between(1001, 1003) | (kind == "SAC")
     rules = [
-        ("SAC_INVESTIGADOR", sac & (staff == "INV")),
+        ("SAC_INVESTIGADOR", sac & (F.rtrim(staff) == "INV")),
         ("BECARIOS", code.between(7000, 7099)),
         ("NO_REMUNERATIVO", orimp == 0),
         ("ADICIONALES", code.between(6000, 6099)),
@@ -276,7 +304,7 @@ def line_class_by_code(dh21: DataFrame, dh22: DataFrame, dh12: DataFrame, period
 
 
 _CLASS_CASE_SQL = """case
-         when (l.codn_conce between 1001 and 1003 or l.tipo_conce = 'SAC') and l.codigoescalafon = 'INV' then 'SAC_INVESTIGADOR'
+         when (l.codn_conce between 1001 and 1003 or l.tipo_conce = 'SAC') and rtrim(l.codigoescalafon) = 'INV' then 'SAC_INVESTIGADOR'
          when l.codn_conce between 7000 and 7099 then 'BECARIOS'
          when c.nro_orimp = 0 then 'NO_REMUNERATIVO'
          when l.codn_conce between 6000 and 6099 then 'ADICIONALES'
@@ -382,10 +410,11 @@ group by nro_legaj
 """
 
 
-def attach_measures(employees: DataFrame, measures: DataFrame, key: str = "nro_legaj") -> DataFrame:
+def attach_measures(employees: DataFrame, measures: DataFrame, how: str = "left") -> DataFrame:
     """Employees left-joined to their measures; employees without lines get zero measures."""
-    cols = [c for c in measures.columns if c != key]
-    out = employees.join(measures, key, "left")
+    keys = shared_keys(employees, measures)
+    cols = [c for c in measures.columns if c not in keys]
+    out = employees.join(measures, keys, how)
     fill = {}
     for f in measures.schema.fields:
         if f.name in cols and isinstance(f.dataType, (T.DecimalType, T.IntegerType, T.LongType)):

@@ -26,7 +26,7 @@ from paydecl.functions.periods import Period
 from paydecl.operators import bases as B
 from paydecl.operators import caps as C
 from paydecl.operators.conform import (
-    EMPLOYEE_INPUT, HEALTH_PLAN_INPUT, LINE_INPUT, OTHER_JOB_INPUT, conform, empty_input,
+    EMPLOYEE_INPUT, EXEMPT_INPUT, HEALTH_PLAN_INPUT, LINE_INPUT, OTHER_JOB_INPUT, conform, empty_input,
 )
 from paydecl.operators.extract import (
     employee_master, health_plan_codes, latest_other_job, period_lines, period_pay_lines,
@@ -46,6 +46,7 @@ class Inputs:
     conceptos: DataFrame
     otra_actividad: DataFrame
     obra_social: DataFrame
+    exentos: DataFrame | None = None  # employees without personal contributions; by default from the positions
 
 
 def extract_inputs(src: Sources, period: Period, regime_code: str = "REPA",
@@ -67,7 +68,7 @@ def extract_inputs(src: Sources, period: Period, regime_code: str = "REPA",
 
 
 def given_inputs(legajos: DataFrame, conceptos: DataFrame, otra_actividad: DataFrame | None = None,
-                 obra_social: DataFrame | None = None) -> Inputs:
+                 obra_social: DataFrame | None = None, exentos: DataFrame | None = None) -> Inputs:
     """Declaration inputs from the caller's own frames.
 
     Columns match whatever their case and are cast to the types a declaration needs; absent
@@ -78,7 +79,8 @@ def given_inputs(legajos: DataFrame, conceptos: DataFrame, otra_actividad: DataF
     return Inputs(
         conform(legajos, EMPLOYEE_INPUT), conform(conceptos, LINE_INPUT, ("nro_legaj", "codn_conce", "impp_conce")),
         empty_input(spark, OTHER_JOB_INPUT) if otra_actividad is None else conform(otra_actividad, OTHER_JOB_INPUT),
-        empty_input(spark, HEALTH_PLAN_INPUT) if obra_social is None else conform(obra_social, HEALTH_PLAN_INPUT))
+        empty_input(spark, HEALTH_PLAN_INPUT) if obra_social is None else conform(obra_social, HEALTH_PLAN_INPUT),
+        None if exentos is None else conform(exentos, EXEMPT_INPUT))
 
 
 @dataclass
@@ -119,9 +121,9 @@ def _restrict(lines: DataFrame, employees: DataFrame | None) -> DataFrame:
     return lines if employees is None else lines.join(employees.select("nro_legaj"), "nro_legaj", "left_semi")
 
 
-def by_tag_stages(src: Sources, period: Period, opts: B.RunOptions | None = None,
+def by_tag_stages(src: Sources | None, period: Period | None, opts: B.RunOptions | None = None,
                   employees: DataFrame | None = None, regime_code: str = "REPA",
-                  inputs: Inputs | None = None) -> dict[str, DataFrame]:
+                  inputs: Inputs | None = None, rules: dict[str, list[int]] | None = None) -> dict[str, DataFrame]:
     """Every stage of the tag profile, in order, as lazy frames (all employees).
 
     Keys: ``measures``, ``base_amounts``, ``other_job``, ``differential_split``,
@@ -129,43 +131,62 @@ def by_tag_stages(src: Sources, period: Period, opts: B.RunOptions | None = None
     ``range_corrections``, ``capped_bases``.
     """
     opts = opts or B.RunOptions()
-    st: dict[str, DataFrame] = {}
     if inputs is None:
         legajos = _employees(src, employees, regime_code, period if opts.check_lic else None)
-        measures = tag_measures(_restrict(period_lines(src.dh21, src.dh22, period, DECLARATION_LINE_COLUMNS), employees), src.dh16)
+        measures = tag_measures(_restrict(period_lines(src.dh21, src.dh22, period, DECLARATION_LINE_COLUMNS), employees), src.dh16, rules)
     else:
-        legajos, measures = inputs.legajos, tag_measures(inputs.conceptos)
+        legajos, measures = inputs.legajos, tag_measures(inputs.conceptos, rules=rules)
+    exempt = inputs.exentos if inputs else None
+    if exempt is None and opts.categorias_diferenciales:
+        exempt = C.exempt_employees(src.dh03, period, opts.categorias_diferenciales)
+    other_job = inputs.otra_actividad if inputs else latest_other_job(src.dhe9, period)
+    return tag_stages(attach_measures(legajos, declared_measures(measures, opts)), opts, other_job, exempt,
+                      inputs.obra_social if inputs else None)
+
+
+def declared_measures(measures: DataFrame, opts: B.RunOptions) -> DataFrame:
+    """The measures as the declaration has them: overtime in hours, its amount beside it."""
     if not opts.as_written:
-        measures = measures.withColumn("CantidadHorasExtras", F.col("HorasExtras"))
-    df = attach_measures(legajos, measures.drop("HorasExtras", "lineas_inv"))
+        measures = measures.withColumns({"ImporteCantidadHorasExtras": F.col("CantidadHorasExtras"), "CantidadHorasExtras": F.col("HorasExtras")})
+    return measures.drop("HorasExtras", "lineas_inv")
+
+
+def tag_stages(df: DataFrame, opts: B.RunOptions, other_job: DataFrame, exempt: DataFrame | None,
+               health_plans: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The stages of :func:`by_tag_stages` from employees with their measures.
+
+    The rows may belong to several periods or runs at once; side inputs then join on the
+    row keys that they share with them.
+    """
+    st: dict[str, DataFrame] = {}
     df = df.withColumns({"SACInvestigador": zero(), "IMPORTE_VOLUN": zero(), "IMPORTE_ADICI": zero(),
                          "PrioridadTipoDeActividad": F.coalesce("PrioridadTipoDeActividad", F.lit(0))})
     st["measures"] = df
     df = st["base_amounts"] = B.base_amounts(df, opts)
     if not opts.as_written:
-        df = B.attach_other_job(df, inputs.otra_actividad if inputs else latest_other_job(src.dhe9, period))
-    df = st["other_job"] = B.attach_health_plan(df, inputs.obra_social if inputs else None)
+        df = B.attach_other_job(df, other_job)
+    df = st["other_job"] = B.attach_health_plan(df, health_plans)
     df = st["differential_split"] = B.differential_split(df, opts)
     df = st["settings"] = B.apply_settings(df, opts)
     df = st["family_allowance"] = B.family_allowance(df, opts)
     df = st["injury_base"] = B.injury_base(df, opts)
     df = st["salary_plus_extras"] = B.salary_plus_extras_stage(df)
     df = st["range_corrections"] = B.range_corrections(df)
-    exempt = (C.exempt_employees(src.dh03, period, opts.categorias_diferenciales)
-              if opts.categorias_diferenciales else None)
     st["capped_bases"] = C.capped_bases(df, opts, exempt)
     return st
 
 
-def declaration_by_tag(src: Sources, period: Period, opts: B.RunOptions | None = None,
+def declaration_by_tag(src: Sources | None, period: Period | None, opts: B.RunOptions | None = None,
                        employees: DataFrame | None = None, regime_code: str = "REPA",
-                       inputs: Inputs | None = None) -> Declaration:
+                       inputs: Inputs | None = None, rules: dict[str, list[int]] | None = None) -> Declaration:
     """Declaration with pay classified by concept-group tags, all bases and caps.
 
-    ``inputs`` replace the employees, pay lines, other-job income and health plans of ``src``.
+    ``inputs`` replace the employees, pay lines, other-job income and health plans of ``src``,
+    and its exempt employees if given; then ``src`` and ``period`` are not needed. ``rules`` replace the tag rules
+    (:func:`paydecl.operators.measures.changed_rules`).
     """
     opts = opts or B.RunOptions()
-    df = by_tag_stages(src, period, opts, employees, regime_code, inputs)["capped_bases"]
+    df = by_tag_stages(src, period, opts, employees, regime_code, inputs, rules)["capped_bases"]
     return Declaration(df.withColumn("reportable", B.reportable_flag(df, "by_tag", opts.check_lic)), "by_tag")
 
 
@@ -217,6 +238,8 @@ def by_code_stages(src: Sources, period: Period, opts: B.RunOptions | None = Non
         df, lines = inputs.legajos, inputs.conceptos
     df = B.attach_health_plan(df, inputs.obra_social if inputs else None)
     df = B.status_slots(df, opts.check_lic, retro)
+    if retro and opts.check_lic:
+        df = df.withColumn("codigosituacion", F.when(F.col("licencia") == 1, F.col("codigorevista1")).otherwise(F.col("codigosituacion")))
     df = B.spouse_flag(df)
     df = attach_measures(df, code_class_pivot(lines, src.dh12))
     df = st["class_amounts"] = class_amounts(df)

@@ -22,6 +22,7 @@ from paydecl.operators.reports import control_totals
 from paydecl.plans import declarations as D
 from paydecl.sources import sinks
 from paydecl.sources.tables import Sources
+from paydecl.sources.versions import PeriodTable
 
 
 # ---------------------------------------------------------------- fixed width
@@ -147,13 +148,13 @@ def csv_employee_export(src: Sources, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- stored table
 
 def stored_rows(valid: DataFrame, period: Period, load_id: int, include_inactive: bool = False,
-                as_written: bool = False) -> DataFrame:
+                as_written: bool = False, record_bases: bool = False) -> DataFrame:
     """Reportable declarations in the stored layout, stamped with the load id."""
     df = valid_key_filter(valid, include_inactive)
     if "codigorevista1" not in df.columns:
         df = B.status_slots(df)
     df = complete_record(df)
-    return table_layout(df, period.code, as_written).withColumn("id", F.lit(load_id).cast("bigint"))
+    return table_layout(df, period.code, as_written, record_bases).withColumn("id", F.lit(load_id).cast("bigint"))
 
 
 def check_stored(stored: DataFrame) -> dict:
@@ -183,36 +184,40 @@ def flat_outputs(src: Sources, period: Period, out_dir: str, opts: B.RunOptions
 
 def publish_period(src: Sources, period: Period, table_dir: str, load_id: int,
                    opts: B.RunOptions | None = None, mode: str = "replace", profile: str = "by_tag",
-                   include_inactive: bool = False, refused_dir: str | None = None) -> DataFrame:
+                   include_inactive: bool = False, refused_dir: str | None = None,
+                   record_bases: bool = False) -> DataFrame:
     """Computes and stores a period's declaration; see :func:`publish_period_counted`."""
     return publish_period_counted(src, period, table_dir, load_id, opts, mode, profile, include_inactive,
-                                  refused_dir)[0]
+                                  refused_dir, record_bases)[0]
 
 
 def publish_period_counted(src: Sources, period: Period, table_dir: str, load_id: int,
                            opts: B.RunOptions | None = None, mode: str = "replace", profile: str = "by_tag",
                            include_inactive: bool = False,
-                           refused_dir: str | None = None) -> tuple[DataFrame, dict]:
+                           refused_dir: str | None = None, record_bases: bool = False) -> tuple[DataFrame, dict]:
     """Computes and stores a period's declaration, replacing that period by default.
 
     The stored rows (one per reportable employee, so far smaller than the pay
     lines) are computed once and kept while they are checked and written. Rows
     with an amount too wide for its column are refused: they are left out of the
-    table and written to ``refused_dir`` (``<table_dir>-rechazados`` by default)
-    with the overflowing columns.
+    table and stored by period in ``refused_dir`` (``<table_dir>-rechazados`` by default,
+    read with :class:`~paydecl.sources.versions.PeriodTable`) with the overflowing columns.
+    ``mode`` is one of :func:`~paydecl.sources.sinks.write_table`; ``switch`` replaces the period
+    without a gap. ``record_bases`` stores the bases as submitted files have them.
     The written period is returned as read back from the table, with the counts
     of the rows computed for it (``filas``, ``desbordes``, ...), taken from the
     kept rows, so checking a load needs no second run of the month.
     """
     opts = opts or B.RunOptions()
     decl = {"by_tag": D.declaration_by_tag, "by_code": D.declaration_by_code}[profile](src, period, opts)
-    rows = stored_rows(decl.valid, period, load_id, include_inactive, opts.as_written)
+    rows = stored_rows(decl.valid, period, load_id, include_inactive, opts.as_written, record_bases)
     rows = rows.withColumn("_desbordes", overflowing_columns()).persist()
     try:
         counts = check_stored(rows)
-        if counts["desbordes"]:
-            (rows.where(F.size("_desbordes") > 0).select("nro_legaj", "periodo_fiscal", "_desbordes")
-             .write.mode("append").parquet(refused_dir or f"{table_dir}-rechazados"))
+        refused = PeriodTable(src.spark, refused_dir or f"{table_dir}-rechazados", "periodo_fiscal")
+        if counts["desbordes"] or refused.exists():
+            refused.write(rows.where(F.size("_desbordes") > 0).select("nro_legaj", "periodo_fiscal", "_desbordes"),
+                          [period.code], append=mode == "append")
         sinks.write_table(rows.where(F.size("_desbordes") == 0).drop("_desbordes"), table_dir, mode)
     finally:
         rows.unpersist()
@@ -220,7 +225,9 @@ def publish_period_counted(src: Sources, period: Period, table_dir: str, load_id
 
 
 def read_stored(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir)
+    """A stored declaration table, however it was written."""
+    table = PeriodTable(spark, table_dir, "periodo_fiscal")
+    return table.read() if table.exists() else spark.read.parquet(table_dir)
 
 
 def read_stored_period(spark: SparkSession, table_dir: str, period: Period) -> DataFrame:

@@ -24,6 +24,7 @@ from paydecl.operators import reports as R
 from paydecl.operators.bases import RunOptions
 from paydecl.operators.caps import exempt_employees as _exempt
 from paydecl.plans import declarations as D
+from paydecl.plans.exports import read_stored
 from paydecl.sources.settings import run_options, settings_pivot as _settings_pivot
 from paydecl.sources.tables import Sources
 
@@ -111,7 +112,7 @@ def family_allowance(spark: SparkSession, base_dir: str, per_child: int = 1000,
 
 
 FAMILY_ALLOWANCE_SQL = """
-select nro_legaj, cast(1000 * hijos + 500 * conyugue as decimal(18,2)) as asignaciones
+select nro_legaj, cast(1000 * hijos + case when conyugue > 0 then 500 else 0 end as decimal(18,2)) as asignaciones
 from (""" + X.DEPENDANT_COUNTS_SQL + """)
 """
 
@@ -604,11 +605,14 @@ def conform_inputs(spark: SparkSession, base_dir: str, period: Period = DEFAULT_
 # ---------------------------------------------------------------- exports and publication
 
 def fixed_width_export(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD,
-                       out_dir: str | None = None) -> DataFrame:
-    """Writes the period's fixed-width records and returns the written records read back."""
+                       out_dir: str | None = None, profile: str = "by_code") -> DataFrame:
+    """Writes the period's fixed-width records and returns the written records read back.
+
+    The code profile is the one that fills the complete record.
+    """
     from paydecl.plans.exports import fixed_width_export as export
     s = _src(spark, base_dir)
-    written, _refused = export(s, period, out_dir or shared_dir(spark, "registros"), run_options(s.rrhhini))
+    written, _refused = export(s, period, out_dir or shared_dir(spark, "registros"), run_options(s.rrhhini), profile)
     return written
 
 
@@ -681,35 +685,37 @@ def reconcile_worst_fields(spark: SparkSession, base_dir: str, period: Period =
     return worst(cells(a, b))
 
 
-def activity_code_audit(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def activity_code_audit(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD,
+                        other: Period | None = None) -> DataFrame:
+    """Agreement of the activity codes that the tag profile declares in a period and in another
+    one, by default the month before."""
     from paydecl.operators.reconcile import activity_code_audit as audit
-    a, b = _profile_runs(spark, base_dir, period)
-    return audit(a, b)
+    return audit(declaration_by_tag(spark, base_dir, period), declaration_by_tag(spark, base_dir, other or period.previous()))
 
 
 def compare_stored_rows(spark: SparkSession, new_dir: str, old_dir: str, quick: bool = False) -> DataFrame:
     from paydecl.operators.reconcile import compare_stored_rows as cmp
-    return cmp(spark.read.parquet(new_dir), spark.read.parquet(old_dir), quick=quick)
+    return cmp(read_stored(spark, new_dir), read_stored(spark, old_dir), quick=quick)
 
 
 def compare_stored_totals(spark: SparkSession, new_dir: str, old_dir: str) -> DataFrame:
     from paydecl.operators.reconcile import compare_stored_totals as cmp
-    return cmp(spark.read.parquet(new_dir), spark.read.parquet(old_dir))
+    return cmp(read_stored(spark, new_dir), read_stored(spark, old_dir))
 
 
 def common_periods(spark: SparkSession, new_dir: str, old_dir: str) -> DataFrame:
     from paydecl.operators.reconcile import common_periods as common
-    return common(spark.read.parquet(new_dir), spark.read.parquet(old_dir))
+    return common(read_stored(spark, new_dir), read_stored(spark, old_dir))
 
 
 def latest_stored_row(spark: SparkSession, table_dir: str) -> DataFrame:
     from paydecl.operators.reconcile import latest_stored_row as latest
-    return latest(spark.read.parquet(table_dir))
+    return latest(read_stored(spark, table_dir))
 
 
 def resolve_tax_id(spark: SparkSession, base_dir: str, table_dir: str) -> DataFrame:
     from paydecl.operators.reconcile import resolve_tax_id as resolve
-    return resolve(spark.read.parquet(table_dir), X.employee_identity(_src(spark, base_dir).dh01))
+    return resolve(read_stored(spark, table_dir), X.employee_identity(_src(spark, base_dir).dh01))
 
 
 # ---------------------------------------------------------------- run reports of the tag profile
@@ -737,7 +743,7 @@ def declaration_json_records(spark: SparkSession, base_dir: str, period: Period
 def stored_period_inventory(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rows and tax id range per stored period, newest first."""
     from paydecl.plans.exports import stored_period_inventory as inventory
-    return inventory(spark.read.parquet(table_dir))
+    return inventory(read_stored(spark, table_dir))
 
 
 def run_response(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD,

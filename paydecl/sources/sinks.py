@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paydecl.sources.versions import PeriodTable
+
 # Options for a one-column text file with exact bytes: Latin-1, CRLF, no quoting,
 # no trimming.
 FIXED_WIDTH_OPTIONS = {
@@ -73,8 +75,13 @@ def write_table(df: DataFrame, path: str, mode: str = "replace", partition_by: s
 
     ``replace`` overwrites only the partitions present in ``df`` (dynamic partition
     overwrite, committed at job end), so rerunning a period leaves one copy of it;
-    ``append`` adds rows; ``fail`` refuses to write into an existing table.
+    ``append`` adds rows; ``fail`` refuses to write into an existing table. ``switch``
+    replaces the same partitions in a table that :class:`~paydecl.sources.versions.PeriodTable`
+    keeps, so that readers never meet a missing or half-written one.
     """
+    if mode == "switch":
+        PeriodTable(df.sparkSession, path, partition_by).write(df)
+        return
     writer = df.write.partitionBy(partition_by)
     if mode == "replace":
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)

@@ -44,7 +44,7 @@ def test_refused_rows_are_always_written(spark, sf001, tmp_path, monkeypatch):
     monkeypatch.setattr(E, "overflowing_columns", lambda: wide)
     table = str(tmp_path / "declaraciones")
     kept, counts = E.publish_period_counted(Sources(spark, sf001), DEFAULT_PERIOD, table, 1)
-    assert glob.glob(f"{table}-rechazados/*.parquet") or not counts["desbordes"]
+    assert glob.glob(f"{table}-rechazados/**/*.parquet", recursive=True) or not counts["desbordes"]
     if counts["desbordes"]:
         assert kept.count() + spark.read.parquet(f"{table}-rechazados").count() == counts["filas"]
 
