@@ -258,7 +258,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Two documents are linked if their sets of lower-cased five-word runs have a Jaccard
     similarity of 0.8 or more. A text of one to four words has one run; a null text or one
     without words has none and is linked with nothing. Copies belong together, repeated rows
-    stay, and a null id is never the smallest while there is another. Other columns are ignored.
+    stay, and a null id is never the smallest while there is another. A text that only rows
+    without an id have is linked with nothing. Other columns are ignored.
     """
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     described = describe(texts)

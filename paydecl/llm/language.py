@@ -8,7 +8,6 @@ penalty for a further language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,6 @@ from paydecl.llm.common import merge_counts, ngram_slots, row_slices
 BITS = 16
 SEGMENT = 48  # n-grams of a segment
 PIECE = 1 << 20  # bytes of a text scored at once
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -128,7 +126,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str | Column], te
             found = []
             for start in range(0, len(column), 256):
                 for value in column.slice(start, 256).to_pylist():
-                    if value is None or not model.languages or not LETTER.search(value):
+                    if value is None or not model.languages or not any(map(str.isalpha, value)):
                         found.append({"lang_pred": UNKNOWN, "score": 0.0, "languages": []})
                         continue
                     shares = infer_mixture(segment_scores(value, model))

@@ -68,6 +68,16 @@ def shared_lines(sightings: DataFrame, least_docs: int, batches: int) -> DataFra
     return every.groupBy(*HASH).agg(F.sum("docs").alias("docs"), F.max("last").alias("last")).where(F.col("docs") >= least_docs)
 
 
+def without_places(items: Column, places: Column) -> Column:
+    """An array without the elements at some places, ascending from 0.
+
+    The gaps between the places become one array of flags, so each element needs one look.
+    """
+    starts, ends = F.concat(F.array(F.lit(-1)), places), F.concat(places, F.array(F.size(items)))
+    gaps = F.zip_with(starts, ends, lambda start, end: F.concat(F.array_repeat(F.lit(True), end - start - 1), F.array(F.lit(False))))
+    return F.transform(F.array(F.flatten(gaps)), lambda stays: F.filter(items, lambda _, place: stays[place]))[0]
+
+
 def drop_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", least_chars: int = 20, least_docs: int = 3, batches: int = 4) -> DataFrame:
     """Documents without the lines that many share, plus the columns n_lines and n_dropped.
 
@@ -79,20 +89,19 @@ def drop_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     columns of that name.
     """
     keys = F.transform(split_lines(in_lower_case(F.col(text))), without_space)
-    hashes = F.array_distinct(F.transform(F.filter(keys, lambda line: F.length(line) >= least_chars), key_hash))
-    sightings = saved(docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.inline(hashes)))
+    marked = F.transform(keys, lambda line, place: F.when(F.length(line) >= least_chars, F.struct(key_hash(line).alias("key"), place.alias("place"))))
+    found = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.xxhash64(text).alias("version"), F.array_compact(marked).alias("lines"))
+    # the text stays behind before its lines become rows
+    sightings = saved(found.select("doc", "version", F.explode("lines").alias("line")).select("doc", "version", "line.key.*", "line.place"))
     shared = shared_lines(sightings, least_docs, batches)
     losses = (
         sightings.join(shared, HASH).where("doc < last")
-        .groupBy(F.col("doc").alias("_doc")).agg(F.collect_set(F.struct(*HASH)).alias("_lost"))
-    )
-    lines = split_lines(F.col(text))
-    kept = F.when(F.col("_lost").isNull(), lines).otherwise(F.filter(lines, lambda line: ~F.array_contains("_lost", key_hash(without_space(in_lower_case(line))))))
-    return (
-        docs.join(losses, F.col(key) == F.col("_doc"), "left")
-        .withColumn("_kept", kept)
-        .withColumn("n_lines", F.size(lines).cast("long"))
-        .withColumn("n_dropped", F.col("n_lines") - F.size("_kept"))
-        .withColumn(text, F.array_join("_kept", "\n"))
-        .drop("_doc", "_lost", "_kept")
+        .groupBy("doc", "version").agg(F.sort_array(F.collect_set("place")).alias("lost"))
     )
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(text).alias("version"))
+    joined = rows.join(losses, (F.col(f"row.{key}") == F.col("doc")) & (rows["version"] == losses["version"]), "left")
+    every = split_lines(F.col(f"row.{text}"))
+    kept = F.when(F.col("lost").isNull(), every).otherwise(without_places(every, F.col("lost")))
+    split = joined.select("row", F.size(every).cast("long").alias("n_lines"), kept.alias("kept"))
+    others = [F.array_join("kept", "\n").alias(text) if name == text else F.col(f"row.`{name}`") for name in docs.columns if name not in ("n_lines", "n_dropped")]
+    return split.select(*others, "n_lines", (F.col("n_lines") - F.size("kept")).alias("n_dropped"))

@@ -55,7 +55,7 @@ def mix(docs: DataFrame, source: str = "source", key: str = "doc_id", text: str
     Tokens are words. No source runs more than `most_passes` times. Without a `budget` in
     tokens the largest source runs once, so every document appears; with one, all sources
     shrink or grow alike. `entropy`, in nats, stops the levelling early. `weight` is the
-    source's share, `pass` counts the repeats of a document from 0, and reading the stream
+    source's share (0 for one without words), `pass` counts the repeats of a document from 0, and reading the stream
     blocks in order gives the mixture, each block with nearly the weights of the whole.
     A null source is a source of its own, and sources without words run once. The new columns
     replace those of the same name.
@@ -72,7 +72,7 @@ def mix(docs: DataFrame, source: str = "source", key: str = "doc_id", text: str
     natural = largest ** (1 - exponent) * everything  # tokens of the mixture if the largest source runs once
     scale = 1.0 if budget is None else budget / natural
     passes = F.when(F.col("tokens") > 0, F.pow(F.col("tokens") / largest, F.lit(exponent - 1)) * scale).otherwise(1.0)
-    plan = totals.withColumns({"weight": F.pow("tokens", F.lit(exponent)) / everything, "_passes": passes}).withColumn("_whole", F.floor(F.col("_passes") + 1e-9).cast("int"))
+    plan = totals.withColumns({"weight": F.when(F.col("tokens") > 0, F.pow("tokens", F.lit(exponent)) / everything).otherwise(0.0), "_passes": passes}).withColumn("_whole", F.floor(F.col("_passes") + 1e-9).cast("int"))
 
     def place(turn: Column) -> Column:
         """Where in a pass a document stands, from 0 to 1."""

@@ -72,7 +72,8 @@ def shard(docs: DataFrame, shards: int = 16, key: str = "doc_id", text: str = "t
     of about `cell_rows` rows, so no task needs a whole shard. Null ids count as one id, and
     rows with equal id and text stay together. Columns named size, shard or slot are replaced.
     """
-    keyed = docs.withColumn("size", F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1).withColumn("_key", sort_key(key, text))
+    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
+    keyed = docs.select(F.struct("*").alias("document"), size.alias("size"), sort_key(key, text).alias("_key"))
     sizes = saved(keyed.select("_key", "size"))
     splitters = find_splitters(sizes, shards, tolerance)
     per_shard = -(-sizes.count() // (shards * cell_rows)) or 1
@@ -82,10 +83,10 @@ def shard(docs: DataFrame, shards: int = 16, key: str = "doc_id", text: str = "t
 
     before = Window.partitionBy("shard").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     offsets = saved(placed(sizes).groupBy("shard", "_cell").count().withColumn("_offset", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count"))
-    inside = Window.partitionBy("shard", "_cell").orderBy("_key", key)
+    inside = Window.partitionBy("shard", "_cell").orderBy("_key", f"document.{key}")
     return (
         placed(keyed).withColumn("_row", F.row_number().over(inside))
         .join(sized(offsets, 1_000_000), ["shard", "_cell"])
         .withColumn("slot", F.col("_offset") + F.col("_row") - 1)
-        .select(*(name for name in docs.columns if name not in ("size", "shard", "slot")), "size", "shard", "slot")
+        .select(*(f"document.`{name}`" for name in docs.columns if name not in ("size", "shard", "slot")), "size", "shard", "slot")
     )

@@ -3,7 +3,8 @@
 A long text is encoded in overlapping chunks. Each chunk knows where its tokens end; two
 neighbours are spliced at an end that both have, where a space or line feed follows a
 visible character and so no token can depend on what lies beyond. If the overlap holds no
-such place, it is widened.
+such place, it is widened; if half a chunk holds none, the chunk is lengthened until it
+reaches one. So only a run of text without any such place is encoded at once.
 """
 
 from __future__ import annotations
@@ -54,21 +55,23 @@ def count_tokens(text: str, encode: Callable[[str], list[int]], lengths: np.ndar
         return k if size == 0 or k and found[k - 1] == size else None
 
     total = start = counted = 0
-    here = ends(text[:chunk])
-    while start + chunk < len(text):
+    size, here = chunk, ends(text[:chunk])
+    while start + size < len(text):
         width, spliced = overlap, None
-        while spliced is None:
-            if width > chunk // 2:  # no place to splice in half a chunk: the rest is encoded at once
-                return total + len(encode(text[counted:]))
-            follow = start + chunk - width
+        while spliced is None and width <= chunk // 2:
+            follow = start + size - width
             there = ends(text[follow : follow + chunk])
-            for found in EDGE.finditer(text, max(follow, counted), start + chunk):
+            for found in EDGE.finditer(text, max(follow, counted), start + size):
                 if tokens_before(found.end(), start, here) is not None and tokens_before(found.end(), follow, there) is not None:
                     spliced = found.end()
                     break
             width *= 2
+        if spliced is None:
+            size *= 2
+            here = ends(text[start : start + size])
+            continue
         total += tokens_before(spliced, start, here) - tokens_before(counted, start, here)
-        start, counted, here = follow, spliced, there
+        start, counted, size, here = follow, spliced, chunk, there
     return total + len(here) - tokens_before(counted, start, here)
 
 

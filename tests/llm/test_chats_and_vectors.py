@@ -37,7 +37,6 @@ def test_windows_hold_each_turn_once(spark):
 
 def test_long_conversations_are_formatted_in_stretches(spark, monkeypatch):
     monkeypatch.setattr(chat, "STRETCH", 20)
-    monkeypatch.setattr(chat, "HISTORY_TURNS", 3)
     # these turns are made up for the test
     turns = [(c, k, "system" if k == 0 else "assistant" if k % 2 else "user", f"turn {k:03}", 5) for c in (1, None) for k in range(97)]
     turns += [(2, k, "user", f"turn {k:03}", 5) for k in range(15, 45)] + [(2, None, "assistant", "no turn", 1)]

@@ -150,6 +150,13 @@ def test_shards_are_even_whole_and_without_gaps(texts):
     assert all(sorted(part.slot) == list(range(len(part))) for _, part in placed.groupby("shard"))
 
 
+def test_columns_with_any_name_stay(texts):
+    docs = texts([(k, "text") for k in range(9)]).withColumnRenamed("source", "_row").withColumn("_key", F.col("doc_id"))
+    placed = shards.shard(docs, 2)
+    assert placed.columns == ["doc_id", "text", "_row", "_key", "size", "shard", "slot"]
+    assert all(r["_row"] == "s" and r["_key"] == r.doc_id for r in placed.collect())
+
+
 def test_equal_texts_share_a_shard_where_sizes_allow(texts):
     placed = shards.shard(texts([(k, f"text {k // 4} " * 5) for k in range(4000)]), 4).toPandas()
     assert placed.groupby("text").shard.nunique().max() == 1
