@@ -9,15 +9,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paydecl.functions.periods import DEFAULT_PERIOD, Period
-from paydecl.operators import accrual
+from paydecl.operators import accrual, quarantine, status
 from paydecl.operators.measures import TAG_RULES, changed_rules
 from paydecl.plans import history as H
 from paydecl.plans.jobs import shared_dir
 from paydecl.sources.settings import run_options
 from paydecl.sources.tables import Sources
 from paydecl.sources.versions import PeriodTable
+from paydecl.streaming import live_totals
 
 
 def accrued_pay(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,3 +67,29 @@ def history_refresh(spark: SparkSession, base_dir: str, table_dir: str, arriving
     """Updates the stored history in ``table_dir`` after the runs ``arriving`` came in; returns the changed declarations."""
     src = Sources(spark, base_dir)
     return H.history_refresh(src, PeriodTable(spark, table_dir), run_options(src.rrhhini), arriving)
+
+
+def status_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Day-exact employment status of every employee, over all dates."""
+    src = Sources(spark, base_dir)
+    return status.status_history(src.dh03, src.dh05, src.dl02)
+
+
+def pay_line_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sets aside the pay lines with faults and returns them.
+
+    ``<out_dir>/lineas`` has all lines, the sound and the faulty ones in folders of their own,
+    and ``<out_dir>/conteo`` the number of lines per fault and period.
+    """
+    src, out_dir = Sources(spark, base_dir), out_dir or shared_dir(spark, "observadas")
+    judged = quarantine.line_faults(src.dh21, src.dh22, src.dh01, src.dh12, src.dh03).withColumn("observada", F.size("motivos") > 0)
+    judged.write.partitionBy("observada").parquet(f"{out_dir}/lineas")
+    faulty = spark.read.schema(judged.schema).parquet(f"{out_dir}/lineas").where("observada")
+    faulty.select("periodo", F.explode("motivos").alias("motivo")).groupBy("periodo", "motivo").count().write.parquet(f"{out_dir}/conteo")
+    return faulty.select("id_liquidacion", "nro_legaj", "motivos")
+
+
+def live_pay_totals(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Takes in the pay lines that arrived since the last call with this ``out_dir``; returns the totals per period and employee."""
+    lines = f"{base_dir}/dh21.parque[t]"  # a pattern, since a stream can't follow the path of a single file
+    return live_totals.live_pay_totals(spark, lines, Sources(spark, base_dir).dh22, out_dir or shared_dir(spark, "totales"))
