@@ -3,6 +3,11 @@
 Each stage takes the documents that the one before kept, and the folder with the other
 tables. A job that writes each stage's result and reads it again can be resumed after any
 stage; `run` chains them in one session.
+
+A null in any column but the text changes nothing, and other columns of any name stay until the
+last stage. A null or empty text fails the quality rules; the later stages keep such a document.
+Repeated rows stay apart until the near copies, where rows equal in id and text become one. An
+empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -18,8 +23,8 @@ from paydecl.llm import bpe, jaccard, lines, mixing, quality
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules; those labelled as good are the trusted ones."""
     trusted = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1")
-    judged = docs.withColumn("_verdict", quality.verdict(quality.log_ratios(docs, trusted)))
-    return judged.where("_verdict.kept").drop("_verdict")
+    verdict = quality.verdict(quality.log_ratios(docs, trusted))
+    return docs.select(F.struct("*").alias("document"), verdict.alias("verdict")).where("verdict.kept").select("document.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
