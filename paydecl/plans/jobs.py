@@ -507,13 +507,13 @@ def declaration_by_code(spark: SparkSession, base_dir: str, period: Period = DEF
 
 
 def extract_inputs(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """The four inputs of a period summarised as one row each: input name, rows and employees."""
+    """The rows of a period's four inputs: the input's name, the employee, and the row as JSON with its nulls."""
     inputs = D.extract_inputs(_src(spark, base_dir), period)
     parts = []
     for name, df in (("legajos", inputs.legajos), ("conceptos", inputs.conceptos),
                      ("otra_actividad", inputs.otra_actividad), ("obra_social", inputs.obra_social)):
-        parts.append(df.agg(F.lit(name).alias("entrada"), F.count(F.lit(1)).alias("filas"),
-                            F.count_distinct("nro_legaj").alias("legajos")))
+        parts.append(df.select(F.lit(name).alias("entrada"), "nro_legaj",
+                               F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("fila")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

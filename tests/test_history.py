@@ -1,7 +1,6 @@
 """Runs over all periods against runs of single months, reference SQL and hand-made rows."""
 
 import os
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -147,4 +146,4 @@ def test_a_stopped_write_leaves_the_table_whole(spark, tmp_path, monkeypatch):
     with pytest.raises(ValueError):
         table.write(rows(("202502", 6)), ["202501"])
     table.write(rows(), ["202502"])
-    assert table.read().count() == 0 and table.read().columns == ["n", "periodo"] or table.read().columns == ["periodo", "n"]
+    assert table.read().count() == 0 and set(table.read().columns) == {"periodo", "n"}

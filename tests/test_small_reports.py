@@ -1,7 +1,10 @@
 """Reports and look-ups against values worked out by hand or picked from whole results."""
 
+import json
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from paydecl.operators import reconcile as R
 from paydecl.operators.reports import calculation_stats
 from paydecl.plans import jobs as J
@@ -18,6 +21,16 @@ def test_line_drilldown(spark, sf001):
         assert sorted((r.id_liquidacion, r.impp_conce) for r in found.collect()) == expected
 
 
+def test_extracted_inputs_are_whole(spark, sf001):
+    found = {(r.entrada, r.n) for r in J.extract_inputs(spark, sf001).groupBy("entrada").agg(F.count("fila").alias("n")).collect()}
+    people = J.employee_master(spark, sf001)
+    assert found == {("legajos", people.count()), ("obra_social", people.count()), ("conceptos", J.period_pay_lines(spark, sf001).count()),
+                     ("otra_actividad", J.latest_other_job(spark, sf001).count())}
+    first = people.where("cuit is null").first()
+    row = json.loads(J.extract_inputs(spark, sf001).where(f"entrada = 'legajos' and nro_legaj = {first.nro_legaj}").first().fila)
+    assert row["cuit"] is None and row["apyno"] == first.apyno and list(row) == people.columns
+
+
 def test_calculation_stats(spark):
     rows = spark.createDataFrame([(1, 0, 10, 5), (2, 7, 20, 6), (2, 0, None, None), (None, -1, 1, 1)], "TipoDeOperacion int, ImporteImponible_6 int, ImporteImponible_4 int, importeimponible_9 int")
     assert tuple(calculation_stats(rows).first()) == (1, 2, 1, 31, 12)
