@@ -187,16 +187,19 @@ def extraction_profile(dh01: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def source_period_profile(dh21: DataFrame, dh22: DataFrame) -> DataFrame:
-    """Per period with lines (any run): distinct lines, employees, concepts and the employee key range."""
-    runs = dh22.select("nro_liqui", "per_liano", "per_limes")
-    lines = dh21.distinct().join(runs, "nro_liqui")
-    return lines.groupBy("per_liano", "per_limes").agg(
-        F.count(F.lit(1)).alias("lineas"),
-        F.count_distinct("nro_legaj").alias("legajos"),
-        F.count_distinct("codn_conce").alias("conceptos"),
-        F.min("nro_legaj").alias("legajo_min"),
-        F.max("nro_legaj").alias("legajo_max"),
-    )
+    """Per period with lines (any run): distinct lines, employees, concepts and the employee key range.
+
+    Copies of a line share its id, so few columns tell lines apart. They are counted by
+    employee and concept first; both distinct counts then start from those counts, which
+    Spark computes once.
+    """
+    period = ["per_liano", "per_limes"]
+    lines = dh21.select("id_liquidacion", "nro_liqui", "nro_legaj", "codn_conce").distinct().join(dh22.select("nro_liqui", *period), "nro_liqui")
+    counts = lines.groupBy(*period, "nro_legaj", "codn_conce").agg(F.count(F.lit(1)).alias("n"))
+    people = counts.groupBy(*period, "nro_legaj").agg(F.sum("n").alias("n")).groupBy(*period).agg(
+        F.sum("n").alias("lineas"), F.count("nro_legaj").alias("legajos"), F.min("nro_legaj").alias("legajo_min"), F.max("nro_legaj").alias("legajo_max"))
+    concepts = counts.groupBy(*period, "codn_conce").agg(F.sum("n").alias("n")).groupBy(*period).agg(F.count_if(F.col("n") > 0).alias("conceptos"))
+    return people.join(concepts, period).select(*period, "lineas", "legajos", "conceptos", "legajo_min", "legajo_max")
 
 
 def period_coverage(dh01: DataFrame, dh21: DataFrame, dh22: DataFrame) -> DataFrame:
