@@ -2,8 +2,8 @@
 
 Two runs are aligned with one inner join on the key; each row then fans out into
 one cell per compared field (a generator over a fixed array of structs), and the
-summaries are plain aggregates over the cells. Nothing is quadratic and nothing
-is collected.
+summaries are plain aggregates over the cells. Nothing is quadratic, and no cells
+are collected.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paydecl.operators.layouts import truthy
+from paydecl.operators.median import exact_median
+from paydecl.sources.shared import written_once
 
 # Fields compared as money, as integers and as flags; any other field is compared
 # as a number when both sides read as numbers, else as text.
@@ -155,12 +157,12 @@ def reconcile_cells(left: DataFrame, right: DataFrame, key: str = "nro_legaj", f
 
 
 def reconcile_summary(left: DataFrame, right: DataFrame, key: str = "nro_legaj", fields: list[str] | None = None,
-                      tol: Tolerances = Tolerances(), median_accuracy: int = 10000) -> DataFrame:
-    """One pass over both runs: match counts and rate, mean, max and median difference, mean
-    percentage, verdict, and the keys found on one side only.
+                      tol: Tolerances = Tolerances()) -> DataFrame:
+    """Match counts and rate, mean, max and median difference, mean percentage, verdict, and the
+    keys found on one side only.
 
-    The median comes from Spark's mergeable percentile sketch (rank error about
-    1/``median_accuracy``), so no task ever holds all the differences.
+    One pass over both runs counts the cells by outcome and difference and writes the counts;
+    all figures come from them. The median is exact, and no task ever holds all the differences.
     """
     aligned, fields = reconcile_align(left, right, key, fields, "full_outer")
     ina, inb = F.coalesce(F.col("_en_a"), F.lit(False)), F.coalesce(F.col("_en_b"), F.lit(False))
@@ -168,19 +170,24 @@ def reconcile_summary(left: DataFrame, right: DataFrame, key: str = "nro_legaj",
                            F.explode_outer(F.when(ina & inb, _pairs(aligned, fields, key, with_text=False))).alias("_p"))
     judged = every.select("_en_a", "_en_b", F.col("_p").isNotNull().alias("_celda"), "_p.*")
     judged = judged.select("_en_a", "_en_b", "_celda", *_assess(tol))
-    has = F.col("_celda")
-    s = judged.agg(
-        F.count_if(has).alias("celdas"),
-        F.count_if(has & F.col("coincide")).alias("coincidencias"),
-        F.count_if(has & (F.col("clase") == "exacto")).alias("exactas"),
-        F.count_if(has & F.col("coincide")).alias("en_tolerancia"),
-        F.count_if(has & ~F.col("coincide")).alias("errores"),
-        F.avg(F.when(has, F.col("diferencia"))).alias("diferencia_media"),
-        F.max(F.when(has, F.col("diferencia"))).alias("diferencia_maxima"),
-        F.percentile_approx(F.when(has, F.col("diferencia")), 0.5, median_accuracy).alias("diferencia_mediana"),
-        F.avg(F.when(has, F.col("porcentaje"))).alias("porcentaje_medio"),
-        F.count_if(F.col("_en_a") & ~F.col("_en_b")).alias("solo_a"),
-        F.count_if(F.col("_en_b") & ~F.col("_en_a")).alias("solo_b"),
+    counted = written_once(
+        judged.groupBy("_en_a", "_en_b", "_celda", "coincide", "clase", "diferencia")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("porcentaje").alias("porcentajes"), F.count("porcentaje").alias("con_porcentaje")),
+        "diferencias")
+    cells, n, diff = counted.where("_celda"), F.col("n"), F.col("diferencia")
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, n)), F.lit(0))
+    s = counted.agg(
+        total(F.col("_celda")).alias("celdas"),
+        total(F.col("_celda") & F.col("coincide")).alias("coincidencias"),
+        total(F.col("_celda") & (F.col("clase") == "exacto")).alias("exactas"),
+        total(F.col("_celda") & F.col("coincide")).alias("en_tolerancia"),
+        total(F.col("_celda") & ~F.col("coincide")).alias("errores"),
+        (F.sum(F.when(F.col("_celda"), diff * n)) / F.sum(F.when(F.col("_celda") & diff.isNotNull(), n))).alias("diferencia_media"),
+        F.max(F.when(F.col("_celda"), diff)).alias("diferencia_maxima"),
+        F.lit(exact_median(cells, "diferencia", "n")).cast("double").alias("diferencia_mediana"),
+        (F.sum(F.when(F.col("_celda"), F.col("porcentajes"))) / F.sum(F.when(F.col("_celda") & (F.col("con_porcentaje") > 0), F.col("con_porcentaje")))).alias("porcentaje_medio"),
+        total(F.col("_en_a") & ~F.col("_en_b")).alias("solo_a"),
+        total(F.col("_en_b") & ~F.col("_en_a")).alias("solo_b"),
     )
     rate = F.when(F.col("celdas") == 0, F.lit(0.0)).otherwise(F.col("coincidencias") * 100.0 / F.col("celdas"))
     s = s.withColumn("tasa_coincidencia", F.round(rate, 2))
@@ -239,17 +246,24 @@ def stored_person() -> Column:
     return F.coalesce(F.nullif(F.trim("cuil"), F.lit("")), F.concat(F.lit("legajo "), F.col("nro_legaj")))
 
 
+def _latest_by_person(stored: DataFrame) -> DataFrame:
+    """The latest rows with `_persona`. A table that has the person as a column is grouped by it,
+    so that one stored by person needs no shuffle."""
+    person = F.col("persona") if "persona" in stored.columns else stored_person()
+    others = [c for c in stored.columns if c not in ("id", "nro_legaj", "periodo_fiscal", "persona")]
+    best = F.max(F.struct("id", "nro_legaj", *others)).alias("_best")
+    return (stored.groupBy(person.alias("_persona"), "periodo_fiscal").agg(best)
+            .select("_persona", "_best.cuil", "periodo_fiscal", "_best.id", "_best.nro_legaj",
+                    *[f"_best.{c}" for c in others if c != "cuil"]))
+
+
 def latest_stored_row(stored: DataFrame) -> DataFrame:
     """The row with the highest load id per (person, period); ties to the larger employee number.
 
     Employees without a tax id are told apart by their number. A max over a struct led by the
     id is an aggregate that tasks combine before the shuffle.
     """
-    others = [c for c in stored.columns if c not in ("id", "nro_legaj", "periodo_fiscal")]
-    best = F.max(F.struct("id", "nro_legaj", *others)).alias("_best")
-    return (stored.groupBy(stored_person().alias("_persona"), "periodo_fiscal").agg(best)
-            .select("_best.cuil", "periodo_fiscal", "_best.id", "_best.nro_legaj",
-                    *[f"_best.{c}" for c in others if c != "cuil"]))
+    return _latest_by_person(stored).drop("_persona")
 
 
 def compare_stored_rows(new: DataFrame, old: DataFrame, fields: list[str] | None = None,
@@ -261,8 +275,8 @@ def compare_stored_rows(new: DataFrame, old: DataFrame, fields: list[str] | None
     """
     fields = fields or (STORED_QUICK if quick else STORED_COMPARED)
     fields = [f for f in fields if f in new.columns and f in old.columns]
-    a = latest_stored_row(new).select(stored_person().alias("_persona"), "cuil", "periodo_fiscal", *[F.col(f).alias(f"{f}_a") for f in fields])
-    b = latest_stored_row(old).select(stored_person().alias("_persona"), "periodo_fiscal", *[F.col(f).alias(f"{f}_b") for f in fields])
+    a = _latest_by_person(new).select("_persona", "cuil", "periodo_fiscal", *[F.col(f).alias(f"{f}_a") for f in fields])
+    b = _latest_by_person(old).select("_persona", "periodo_fiscal", *[F.col(f).alias(f"{f}_b") for f in fields])
     j = a.join(b, ["_persona", "periodo_fiscal"])
     numeric = {f.name for f in new.schema.fields if f.dataType.typeName() in ("decimal", "integer", "long", "double")}
     cells = []

@@ -9,10 +9,6 @@ checkpoint directory, which on a cluster is the shared folder it names.
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +22,7 @@ from paydecl.operators.caps import exempt_employees as _exempt
 from paydecl.plans import declarations as D
 from paydecl.plans.exports import read_stored
 from paydecl.sources.settings import run_options, settings_pivot as _settings_pivot
+from paydecl.sources.shared import shared_dir
 from paydecl.sources.tables import Sources
 
 
@@ -36,22 +33,6 @@ def render_sql(template: str, period: Period = DEFAULT_PERIOD) -> str:
                        last=period.last_day.isoformat())
 
 
-def shared_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the session's checkpoint directory.
-
-    The checkpoint directory is the cluster's shared folder. A session without one
-    gets a temporary directory.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = tempfile.mkdtemp(prefix="paydecl-")
-        spark.sparkContext.setCheckpointDir(base)
-    if base.startswith("file:"):
-        base = base[5:]
-    path = os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
-    return path
-
-
 def _src(spark: SparkSession, base_dir: str) -> Sources:
     return Sources(spark, base_dir)
 
@@ -698,6 +679,19 @@ def compare_stored_rows(spark: SparkSession, new_dir: str, old_dir: str, quick:
     return cmp(read_stored(spark, new_dir), read_stored(spark, old_dir), quick=quick)
 
 
+def keep_by_person(spark: SparkSession, table_dir: str, table: str) -> None:
+    """Copies a stored declaration table into a catalog table that is compared without a shuffle."""
+    from paydecl.sources.by_person import store_by_person
+    store_by_person(read_stored(spark, table_dir), table)
+
+
+def compare_by_person(spark: SparkSession, new: str, old: str, periods: list[str] | None = None) -> DataFrame:
+    """Field by field, two catalog tables that :func:`keep_by_person` fills."""
+    from paydecl.operators.reconcile import compare_stored_rows as cmp
+    from paydecl.sources.by_person import read_by_person
+    return cmp(read_by_person(spark, new, periods), read_by_person(spark, old, periods))
+
+
 def compare_stored_totals(spark: SparkSession, new_dir: str, old_dir: str) -> DataFrame:
     from paydecl.operators.reconcile import compare_stored_totals as cmp
     return cmp(read_stored(spark, new_dir), read_stored(spark, old_dir))
