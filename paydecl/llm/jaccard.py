@@ -5,7 +5,8 @@ share some of the first n-grams of both, so only those are compared: they are cu
 fragments by n-gram, each fragment counts the overlaps of its own pairs, and the counts are
 summed per pair. Pairs with enough overlap, and the members of long lists, form clusters. In a
 cluster the full overlaps are counted, again fragment by fragment of the n-gram order, and
-only the links that hold its groups together are written.
+only the links that hold its groups together are written. Large clusters are compared in blocks;
+the largest group that this finds in a cluster is not compared with itself again.
 
 Documents with equal sets are one node from the start, so copies make no pairs.
 """
@@ -32,7 +33,10 @@ PERCENT = 80
 SLOT_BITS = 22  # of the table of n-gram frequencies
 BLOCK_BITS = 16
 LONG_LIST = 32
-CLUSTER_ROWS = 512
+CLUSTER_ROWS = 512  # sets that one task compares
+BLOCK_ROWS = 256
+VISITORS = 64
+HELD_BYTES = 1 << 25
 FRAGMENT = 2048  # n-grams whose overlaps are counted at once
 
 
@@ -217,39 +221,71 @@ def groups(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def links(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Links (a, b) that hold together the groups inside clusters.
+    """Links (a, b) that hold together the groups among sets that meet.
 
-    `members` has one document for each node: doc_id, node, cluster and the cluster's size. A
-    large cluster is dealt into blocks, and every two blocks are compared in a task of their own.
+    `members` has one document for each node: doc_id, node, cluster and `meetings`, numbers of
+    those meetings of the cluster that the node takes part in. Each meeting is compared by one task.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes, schema = WordHashes(), pa.schema([("cluster", pa.int64()), ("meeting", pa.int64()), ("node", pa.int64()), ("grams", pa.binary())])
+        out, held = [], 0
         for batch in row_slices(batches):
-            out = []
-            for text, node, cluster, size in zip(*(batch[name].to_pylist() for name in ("text", "node", "cluster", "size"))):
+            for text, node, cluster, meetings in zip(*(batch[name].to_pylist() for name in ("text", "node", "cluster", "meetings"))):
                 grams = shingles(text, hashes)
                 if node_of(grams) != node:
                     continue  # another text under the same id
-                blocks = -(-size // (CLUSTER_ROWS // 2)) if size > CLUSTER_ROWS else 1
-                own = node % blocks
-                for other in range(blocks):
-                    if blocks == 1 or other != own:
-                        out.append({"cluster": cluster, "low": min(own, other), "high": max(own, other), "node": node, "grams": grams.tobytes()})
-            yield pa.RecordBatch.from_pylist(out, pa.schema([("cluster", pa.int64()), ("low", pa.int64()), ("high", pa.int64()), ("node", pa.int64()), ("grams", pa.binary())]))
+                packed = grams.tobytes()
+                for meeting in meetings:
+                    out.append({"cluster": cluster, "meeting": meeting, "node": node, "grams": packed})
+                    held += len(packed)
+                    if held > HELD_BYTES:
+                        yield pa.RecordBatch.from_pylist(out, schema)
+                        out, held = [], 0
+        yield pa.RecordBatch.from_pylist(out, schema)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for _, group in groupby(rows, key=lambda row: row[:3]):
-            found = {row[3]: np.frombuffer(row[4], np.uint64) for row in group}  # repeated rows count once
+        for _, group in groupby(rows, key=lambda row: row[:2]):
+            found = {row[2]: np.frombuffer(row[3], np.uint64) for row in group}  # repeated rows count once
             nodes = np.array(list(found), np.int64)
             label = groups(list(found.values()))
             other = label != np.arange(len(label))
             yield pa.RecordBatch.from_pydict({"a": nodes[other], "b": nodes[label[other]]})
 
-    keys = ["cluster", "low", "high"]
-    sets = docs.join(members, "doc_id").select("text", "node", "cluster", "size").mapInArrow(build, "cluster long, low long, high long, node long, grams binary")
-    return sets.repartition(*keys).sortWithinPartitions(*keys, "node").mapInArrow(compare, "a long, b long")
+    keys = ["cluster", "meeting"]
+    sets = docs.join(sized(members, 1_000_000), "doc_id").select("text", "node", "cluster", "meetings").mapInArrow(build, "cluster long, meeting long, node long, grams binary")
+    return saved(sets.repartition(*keys).sortWithinPartitions(*keys, "node").mapInArrow(compare, "a long, b long"))
+
+
+def first_meetings(members: DataFrame) -> DataFrame:
+    """Small clusters meet as a whole, large ones in blocks, which some of the nodes visit all.
+
+    So each set is read once but for the visitors, about 64 in a cluster, through whom the
+    groups of different blocks find together.
+    """
+    blocks = F.when(F.col("size") > CLUSTER_ROWS, F.ceil(F.col("size") / BLOCK_ROWS)).otherwise(1)
+    visits = F.pmod(F.xxhash64("node"), "size") < VISITORS
+    return members.withColumn("meetings", F.when(visits, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(F.pmod("node", blocks))))
+
+
+def later_meetings(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Meetings of what may still be linked in large clusters.
+
+    The largest group found in a cluster has no need to meet itself again. It is dealt into
+    blocks, and so are all other nodes; their blocks meet each other and those of the group.
+    """
+    large = members.where(F.col("size") > CLUSTER_ROWS).join(found, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    counted = large.groupBy("cluster", "group").agg(F.count("*").alias("n"))
+    largest = counted.groupBy("cluster").agg(F.max(F.struct("n", "group")).alias("most")).select("cluster", "most.n", F.col("most.group").alias("largest"))
+    left = large.join(largest, "cluster").where("size > n")
+    others, inside = F.ceil((F.col("size") - F.col("n")) / BLOCK_ROWS), F.ceil(F.col("n") / BLOCK_ROWS)
+    left = left.withColumns({"others": others, "blocks": others + inside})
+    own = F.when(F.col("group") == F.col("largest"), F.col("others") + F.pmod("node", inside)).otherwise(F.pmod("node", "others"))
+    met = F.when(F.col("group") == F.col("largest"), F.col("others")).otherwise(F.col("blocks"))
+    left = left.withColumns({"own": own, "met": F.sequence(F.lit(0).cast("long"), met - 1)})
+    meeting = lambda block: F.least(block, "own") * F.col("blocks") + F.greatest(block, "own")
+    return left.select("doc_id", "node", "cluster", F.transform(F.filter("met", lambda block: block != F.col("own")), meeting).alias("meetings"))
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -268,7 +304,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = described.where("block is null").select("doc_id", F.col("n").alias("n_shingles"), "node")
     one_each = rows.where("doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     members = saved(one_each.join(clusters, "node").join(clusters.groupBy("cluster").agg(F.count("*").alias("size")), "cluster"))
-    found = connected_components(links(texts, sized(members, 1_000_000)))
+    linked = links(texts, first_meetings(members))
+    found = connected_components(linked)
+    later = saved(later_meetings(members, found))
+    if not later.isEmpty():
+        found = connected_components(linked.unionByName(links(texts, later)))
     named = saved(rows.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")))
     least = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(least, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

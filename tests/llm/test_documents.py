@@ -114,6 +114,22 @@ def test_near_copies_in_small_and_large_groups(texts, monkeypatch):
     assert left == {found[2] for found in groups_by_comparing_all(rows)}
 
 
+@pytest.mark.parametrize("visitors", [0, 4])
+def test_versions_that_drift_apart_in_one_large_cluster(texts, monkeypatch, visitors):
+    for name, value in {"CLUSTER_ROWS": 16, "BLOCK_ROWS": 8, "VISITORS": visitors, "HELD_BYTES": 5_000}.items():
+        monkeypatch.setattr(jaccard, name, value)
+    rng = random.Random(4)
+    passage = words(rng, 60)
+    rows = []
+    for family in range(3):
+        text = words(rng, 90).split()
+        for version in range(30):
+            rows.append((1000 * family + version, f"{' '.join(text)} {passage}"))
+            text[rng.randrange(90)] = f"new{rng.random()}"
+    rng.shuffle(rows)
+    assert sorted(map(tuple, jaccard.similar_groups(texts(rows)).collect())) == groups_by_comparing_all(rows)
+
+
 # ------------------------------------------------------------------ tokens
 
 @given(st.text(alphabet=st.sampled_from(list("ab1'é中 \n\t　 !s")), max_size=80))
