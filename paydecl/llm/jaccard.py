@@ -224,11 +224,12 @@ def links(docs: DataFrame, members: DataFrame) -> DataFrame:
     """Links (a, b) that hold together the groups among sets that meet.
 
     `members` has one document for each node: doc_id, node, cluster and `meetings`, numbers of
-    those meetings of the cluster that the node takes part in. Each meeting is compared by one task.
+    those meetings of the cluster that the node takes part in. Each meeting is compared by one
+    task, which links a set with the first of its group, nodes of several meetings before others.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, schema = WordHashes(), pa.schema([("cluster", pa.int64()), ("meeting", pa.int64()), ("node", pa.int64()), ("grams", pa.binary())])
+        hashes, schema = WordHashes(), pa.schema([("cluster", pa.int64()), ("meeting", pa.int64()), ("single", pa.bool_()), ("node", pa.int64()), ("grams", pa.binary())])
         out, held = [], 0
         for batch in row_slices(batches):
             for text, node, cluster, meetings in zip(*(batch[name].to_pylist() for name in ("text", "node", "cluster", "meetings"))):
@@ -237,7 +238,7 @@ def links(docs: DataFrame, members: DataFrame) -> DataFrame:
                     continue  # another text under the same id
                 packed = grams.tobytes()
                 for meeting in meetings:
-                    out.append({"cluster": cluster, "meeting": meeting, "node": node, "grams": packed})
+                    out.append({"cluster": cluster, "meeting": meeting, "single": len(meetings) == 1, "node": node, "grams": packed})
                     held += len(packed)
                     if held > HELD_BYTES:
                         yield pa.RecordBatch.from_pylist(out, schema)
@@ -247,15 +248,15 @@ def links(docs: DataFrame, members: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         for _, group in groupby(rows, key=lambda row: row[:2]):
-            found = {row[2]: np.frombuffer(row[3], np.uint64) for row in group}  # repeated rows count once
+            found = {row[3]: np.frombuffer(row[4], np.uint64) for row in group}  # repeated rows count once
             nodes = np.array(list(found), np.int64)
             label = groups(list(found.values()))
             other = label != np.arange(len(label))
             yield pa.RecordBatch.from_pydict({"a": nodes[other], "b": nodes[label[other]]})
 
     keys = ["cluster", "meeting"]
-    sets = docs.join(sized(members, 1_000_000), "doc_id").select("text", "node", "cluster", "meetings").mapInArrow(build, "cluster long, meeting long, node long, grams binary")
-    return saved(sets.repartition(*keys).sortWithinPartitions(*keys, "node").mapInArrow(compare, "a long, b long"))
+    sets = docs.join(sized(members, 1_000_000), "doc_id").select("text", "node", "cluster", "meetings").mapInArrow(build, "cluster long, meeting long, single boolean, node long, grams binary")
+    return saved(sets.repartition(*keys).sortWithinPartitions(*keys, "single", "node").mapInArrow(compare, "a long, b long"))
 
 
 def first_meetings(members: DataFrame) -> DataFrame:
@@ -269,22 +270,24 @@ def first_meetings(members: DataFrame) -> DataFrame:
     return members.withColumn("meetings", F.when(visits, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(F.pmod("node", blocks))))
 
 
-def later_meetings(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Meetings of what may still be linked in large clusters.
+def later_meetings(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """Meetings of what may still be linked in large clusters, after the links (a, b) of the first.
 
-    The largest group found in a cluster has no need to meet itself again. It is dealt into
-    blocks, and so are all other nodes; their blocks meet each other and those of the group.
+    The sets linked with the node that most are linked with are one group, which has no need to
+    meet itself again. It is dealt into blocks, and so are all other sets; their blocks meet each
+    other and those of the group.
     """
-    large = members.where(F.col("size") > CLUSTER_ROWS).join(found, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    counted = large.groupBy("cluster", "group").agg(F.count("*").alias("n"))
-    largest = counted.groupBy("cluster").agg(F.max(F.struct("n", "group")).alias("most")).select("cluster", "most.n", F.col("most.group").alias("largest"))
-    left = large.join(largest, "cluster").where("size > n")
-    others, inside = F.ceil((F.col("size") - F.col("n")) / BLOCK_ROWS), F.ceil(F.col("n") / BLOCK_ROWS)
-    left = left.withColumns({"others": others, "blocks": others + inside})
-    own = F.when(F.col("group") == F.col("largest"), F.col("others") + F.pmod("node", inside)).otherwise(F.pmod("node", "others"))
-    met = F.when(F.col("group") == F.col("largest"), F.col("others")).otherwise(F.col("blocks"))
-    left = left.withColumns({"own": own, "met": F.sequence(F.lit(0).cast("long"), met - 1)})
-    meeting = lambda block: F.least(block, "own") * F.col("blocks") + F.greatest(block, "own")
+    large = members.where(F.col("size") > CLUSTER_ROWS)
+    followed = large.join(linked, F.col("node") == F.col("a")).groupBy("cluster", "b").agg(F.count("*").alias("n"))
+    leaders = followed.groupBy("cluster").agg(F.max(F.struct("n", "b"))["b"].alias("leader")).select("leader")
+    group = linked.join(leaders, F.col("b") == F.col("leader")).select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    large = saved(large.join(group.withColumn("inside", F.lit(True)), "node", "left"))
+    counted = large.groupBy("cluster").agg(F.count_if(F.col("inside").isNull()).alias("others"), F.count("inside").alias("in_group")).where("others > 0")
+    parts = counted.select("cluster", F.ceil(F.col("others") / BLOCK_ROWS).alias("others"), F.ceil(F.col("in_group") / BLOCK_ROWS).alias("more"))
+    own = F.when(F.col("inside"), F.col("others") + F.pmod("node", "more")).otherwise(F.pmod("node", "others"))
+    met = F.when(F.col("inside"), F.col("others")).otherwise(F.col("others") + F.col("more"))
+    left = large.join(parts, "cluster").withColumns({"own": own, "met": F.sequence(F.lit(0).cast("long"), met - 1)})
+    meeting = lambda block: F.least(block, "own") * (F.col("others") + F.col("more")) + F.greatest(block, "own")
     return left.select("doc_id", "node", "cluster", F.transform(F.filter("met", lambda block: block != F.col("own")), meeting).alias("meetings"))
 
 
@@ -305,10 +308,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     one_each = rows.where("doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     members = saved(one_each.join(clusters, "node").join(clusters.groupBy("cluster").agg(F.count("*").alias("size")), "cluster"))
     linked = links(texts, first_meetings(members))
-    found = connected_components(linked)
-    later = saved(later_meetings(members, found))
-    if not later.isEmpty():
-        found = connected_components(linked.unionByName(links(texts, later)))
+    later = saved(later_meetings(members, linked))
+    found = connected_components(linked if later.isEmpty() else linked.unionByName(links(texts, later)))
     named = saved(rows.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")))
     least = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(least, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
