@@ -3,7 +3,8 @@
 All distinct n-grams have one global order, rare ones first. Two sets that are similar enough
 share some of the first n-grams of both, so only those are compared: they are cut into
 fragments by n-gram, each fragment counts the overlaps of its own pairs, and the counts are
-summed per pair. Pairs with enough overlap, and the members of long lists, form clusters. In a
+summed per pair. Pairs with enough overlap form clusters, and so do members of long lists, but
+only sets with so many common n-grams that these alone could make them similar to another. In a
 cluster the full overlaps are counted, again fragment by fragment of the n-gram order, and
 only the links that hold its groups together are written. Large clusters are compared in blocks;
 the largest group that this finds in a cluster is not compared with itself again.
@@ -148,31 +149,39 @@ def first_grams(docs: DataFrame, scale: np.ndarray) -> DataFrame:
     return docs.select("text").mapInArrow(build, "gram long, node long, least int")
 
 
-def pairs_in_lists(rows: np.ndarray) -> pa.RecordBatch:
-    """Pairs (a, b, least) of nodes with an n-gram in common, from sorted rows (gram, node, least)."""
+def pairs_in_lists(rows: np.ndarray, longest: int) -> pa.RecordBatch:
+    """Pairs (a, b, least) of nodes with an n-gram in common, from sorted rows (gram, node, least).
+
+    A list of over `longest` nodes gives no pairs but a row (gram, node, -least) for each node.
+    """
     gram, node, least = rows[:, np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0))[: rows.shape[1]]]
     starts = np.flatnonzero(np.append(True, gram[1:] != gram[:-1])[: len(gram)])
     sizes = np.diff(np.append(starts, len(gram)))
-    size, first = np.repeat(sizes, sizes), np.repeat(starts, sizes)
-    tied = np.flatnonzero((size > LONG_LIST) & (first != np.arange(len(gram))))
-    a, b, needed = [node[first[tied]]], [node[tied]], [np.zeros(len(tied), np.int64)]
-    short = (size > 1) & (size <= LONG_LIST)
+    size = np.repeat(sizes, sizes)
+    long = size > longest
+    a, b, needed = [gram[long]], [node[long]], [-least[long]]
+    short = (size > 1) & ~long
     gram, node, least = gram[short], node[short], least[short]
-    for step in range(1, LONG_LIST):
+    for step in range(1, longest):
         left = np.flatnonzero(gram[:-step] == gram[step:])
         if not len(left):
             break
-        a.append(node[left])
-        b.append(node[left + step])
-        needed.append(np.minimum(least[left], least[left + step]))
+        low, high = np.minimum(least[left], least[left + step]), np.maximum(least[left], least[left + step])
+        near = 100 * low > PERCENT * (high - 1)  # else one set is too small for the other
+        a.append(node[left[near]])
+        b.append(node[left[near] + step])
+        needed.append(low[near])
     return pa.RecordBatch.from_pydict({"a": np.concatenate(a), "b": np.concatenate(b), "least": np.concatenate(needed).astype(np.int32)})
 
 
 def candidate_pairs(first: DataFrame) -> DataFrame:
     """Pairs (a, b) whose overlaps, counted in each fragment of the n-grams, sum up to enough.
 
-    Nodes in the list of an n-gram with over 32 nodes are only tied to the first of them: they
-    go into one cluster, where every pair is compared.
+    The overlaps in lists of over 32 nodes are not counted, but how many such lists a node is on
+    bounds them. A node on too few of them to be similar to another by these alone meets all
+    similar ones in short lists. The others are tied to the first such node of each list: they go
+    into one cluster, where every pair is compared. So a phrase that many texts share does not
+    bring them together, however large the corpus.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,17 +189,25 @@ def candidate_pairs(first: DataFrame) -> DataFrame:
         for batch in batches:
             rows = np.concatenate([rest, np.stack([column.to_numpy().astype(np.int64) for column in batch.columns])], axis=1)
             whole = np.searchsorted(rows[0], rows[0, -1]) if rows.shape[1] else 0
-            yield pairs_in_lists(rows[:, :whole])
+            yield pairs_in_lists(rows[:, :whole], LONG_LIST)
             rest = rows[:, whole:]  # the last list may go on in the next batch
             if rest.shape[1] > 4 * LONG_LIST:
-                yield pairs_in_lists(rest)
+                yield pairs_in_lists(rest, LONG_LIST)
                 distinct = np.unique(rest[1], return_index=True)[1]
                 rest = rest[:, distinct[: LONG_LIST + 1]]  # enough to know that the list is long
-        yield pairs_in_lists(rest)
+        yield pairs_in_lists(rest, LONG_LIST)
 
     lists = first.repartition("gram").sortWithinPartitions("gram", "node")
-    counted = lists.mapInArrow(build, "a long, b long, least int").groupBy("a", "b").agg(F.count("*").alias("n"), F.min("least").alias("least"))
-    return counted.where("n >= least").select("a", "b")
+    counted = saved(lists.mapInArrow(build, "a long, b long, least int").groupBy("a", "b").agg(F.count("*").alias("n"), F.min("least").alias("least")))
+    on_long = counted.where("least < 0")
+    common = saved(on_long.groupBy("b").agg(F.count("*").alias("common"), F.max(-F.col("least")).alias("least")))
+    # a similar set may be smaller by a fifth, and its `least` with it
+    tied = common.where(100 * F.col("common") > PERCENT * (F.col("least") - 1)).select("b")
+    ties = saved(on_long.join(tied, "b", "left_semi").select("a", "b"))
+    to_first = ties.join(ties.groupBy("a").agg(F.min("b").alias("first")), "a").select("first", "b").distinct()
+    pairs, bound = counted.where("least > 0"), common.select("b", "common")
+    few = pairs.where("n < least").join(bound, "b").join(bound.toDF("a", "more"), "a").where(F.col("n") + F.least("common", "more") >= F.col("least"))
+    return pairs.where("n >= least").select("a", "b").union(few.select("a", "b")).union(to_first)
 
 
 def groups(sets: list[np.ndarray]) -> np.ndarray:

@@ -130,6 +130,24 @@ def test_versions_that_drift_apart_in_one_large_cluster(texts, monkeypatch, visi
     assert sorted(map(tuple, jaccard.similar_groups(texts(rows)).collect())) == groups_by_comparing_all(rows)
 
 
+def test_common_phrases_bring_no_texts_together(texts, monkeypatch):
+    monkeypatch.setattr(jaccard, "LONG_LIST", 4)
+    rng = random.Random(5)
+    phrases = [words(rng, 5) for _ in range(40)]
+    rows = []
+    for k in range(120):
+        own = words(rng, 100).split()
+        rows.append((k, f"{' '.join(own)} {rng.choice(phrases)} {words(rng, 9)} {rng.choice(phrases)}"))
+        if k % 10 == 0:  # one near copy, and a group of them on long lists
+            rows += [(1000 + 10 * k + n, f"{rows[-1][1]} new{n}") for n in range(1 if k else 9)]
+    docs = texts(rows)
+    level = np.zeros(1 << jaccard.SLOT_BITS, np.uint8)  # an order in which common n-grams are not the last
+    pairs = jaccard.candidate_pairs(jaccard.first_grams(docs, level))
+    clusters = jaccard.connected_components(pairs).groupBy("component").count().collect()
+    assert max(r["count"] for r in clusters) == 10
+    assert sorted(map(tuple, jaccard.similar_groups(docs).collect())) == groups_by_comparing_all(rows)
+
+
 # ------------------------------------------------------------------ tokens
 
 @given(st.text(alphabet=st.sampled_from(list("ab1'é中 \n\t　 !s")), max_size=80))
