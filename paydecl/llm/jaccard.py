@@ -272,7 +272,9 @@ def links(docs: DataFrame, members: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"a": nodes[other], "b": nodes[label[other]]})
 
     keys = ["cluster", "meeting"]
-    sets = docs.join(sized(members, 1_000_000), "doc_id").select("text", "node", "cluster", "meetings").mapInArrow(build, "cluster long, meeting long, single boolean, node long, grams binary")
+    # only ids are sent to all tasks, as `meetings` may be long
+    few = docs.join(sized(members.select("doc_id"), 1_000_000), "doc_id", "left_semi")
+    sets = few.join(members, "doc_id").select("text", "node", "cluster", "meetings").mapInArrow(build, "cluster long, meeting long, single boolean, node long, grams binary")
     return saved(sets.repartition(*keys).sortWithinPartitions(*keys, "single", "node").mapInArrow(compare, "a long, b long"))
 
 
@@ -341,7 +343,7 @@ def one_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     ids = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.every(F.col("doc_id") != F.col("component_id")).alias("gone"))
     ids = saved(ids.where("doc_id is not null and (gone or rows > 1)"))
     repeated = ids.where("not gone").select("doc_id")
-    single = docs.join(sized(ids.select("doc_id"), 5_000_000), "doc_id", "left_anti")
+    single = docs.join(sized(ids.select("doc_id"), 1_000_000), "doc_id", "left_anti")
     if not repeated.isEmpty():
-        single = single.unionByName(docs.join(sized(repeated, 5_000_000), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+        single = single.unionByName(docs.join(sized(repeated, 1_000_000), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
     return single.select(*docs.columns)

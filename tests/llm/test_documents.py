@@ -148,6 +148,16 @@ def test_common_phrases_bring_no_texts_together(texts, monkeypatch):
     assert sorted(map(tuple, jaccard.similar_groups(docs).collect())) == groups_by_comparing_all(rows)
 
 
+def test_only_ids_of_members_are_sent_to_all_tasks(texts, monkeypatch):
+    sent = []
+    monkeypatch.setattr(jaccard, "sized", lambda df, most_rows: sent.append(df.columns) or df)
+    rng = random.Random(6)
+    rows = [(k, words(rng, 50)) for k in range(3)]
+    rows += [(10 + k, f"{text} more") for k, text in rows]
+    assert sorted(map(tuple, jaccard.similar_groups(texts(rows)).collect())) == groups_by_comparing_all(rows)
+    assert sent == [["doc_id"]]
+
+
 # ------------------------------------------------------------------ tokens
 
 @given(st.text(alphabet=st.sampled_from(list("ab1'é中 \n\t　 !s")), max_size=80))
