@@ -45,7 +45,7 @@ def rectified_history(spark: SparkSession, base_dir: str, table_dir: str | None
     """Every declared period beside its restatement by the month earned, stored by period."""
     src = Sources(spark, base_dir)
     table = PeriodTable(spark, table_dir or shared_dir(spark, "rectificaciones"))
-    table.write(H.rectified_history(src, run_options(src.rrhhini)), sorted({p.code for p in H.declared_periods(src.dh22)} | set(table.manifest()["periods"])))
+    table.write(H.rectified_history(src.for_wide_rows(), run_options(src.rrhhini)), sorted({p.code for p in H.declared_periods(src.dh22)} | set(table.manifest()["periods"])))
     return table.read()
 
 

@@ -7,7 +7,7 @@ what the command line and local runs use.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -41,3 +41,31 @@ def build_session(
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+#: Rows of a large table for each shuffle partition. Shuffled rows are compressed, so their size
+#: says little about the memory that they need; their number does.
+ROWS_PER_PARTITION = 400_000
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """How many shuffle partitions a table read from files needs; its rows are counted from the file footers."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_PER_PARTITION + 1)
+
+
+def session_for_wide_rows(rows: DataFrame) -> SparkSession:
+    """A session like that of ``rows``, for jobs that turn them into wide rows.
+
+    A declared row has a hundred columns that are mostly zero. By their compressed size, Spark
+    would put millions of them into one task; here tasks stay small, however many rows there are.
+    The caller's session keeps its settings.
+    """
+    spark = rows.sparkSession
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.conf.set("spark.sql.shuffle.partitions", max(int(spark.conf.get("spark.sql.shuffle.partitions")), partitions_for(rows)))
+    own.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4m")
+    own.conf.set("spark.sql.files.maxPartitionBytes", "32m")
+    return own

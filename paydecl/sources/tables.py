@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from paydecl.session import session_for_wide_rows
+
 MONEY = T.DecimalType(18, 2)
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -144,6 +146,10 @@ class Sources:
             self._cache[name] = read_table(self.spark, self.base_dir, name)
         return self._cache[name]
 
+    def for_wide_rows(self) -> Sources:
+        """The same tables in a session whose tasks stay small when all pay lines are declared."""
+        return Sources(session_for_wide_rows(self.dh21), self.base_dir)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return self.table(name)

@@ -70,6 +70,7 @@ class PeriodTable:
         """
         version = uuid.uuid4().hex
         rows = rows.withColumn(self.period, F.col(self.period).cast("string"))
+        rows = rows.hint("rebalance", self.period)  # a few files for each period instead of one from every task
         rows.write.partitionBy(self.period).parquet(f"{self.path}/version={version}")
         written = [name.split("=", 1)[1] for name in self._names(f"version={version}") if name.startswith(f"{self.period}=")]
         if "__HIVE_DEFAULT_PARTITION__" in written or (replaced is not None and set(written) - set(replaced)):
