@@ -20,6 +20,7 @@ from paydecl.operators.extract import (
     empty_tags, concept_tag_pairs, employee_identity, period_lines, period_runs,
 )
 from paydecl.operators.measures import SUM_TYPE
+from paydecl.session import partitions_for
 
 
 def _zero_sum(c: str, dtype: str) -> Column:
@@ -203,13 +204,17 @@ def source_period_profile(dh21: DataFrame, dh22: DataFrame) -> DataFrame:
 
 
 def period_coverage(dh01: DataFrame, dh21: DataFrame, dh22: DataFrame) -> DataFrame:
-    """Per period, the share of employees with at least one line in any of its runs."""
+    """Per period, the share of employees with at least one line in any of its runs.
+
+    The lines are dealt by employee, a bounded number to each task, where they shrink to the
+    employee's periods before they meet the employee table.
+    """
     employees = dh01.select("nro_legaj").distinct()
     total = dh01.agg(F.count(F.lit(1))).scalar()
     runs = dh22.select("nro_liqui", "per_liano", "per_limes")
-    present = (dh21.select("nro_liqui", "nro_legaj").join(runs, "nro_liqui")
+    present = (dh21.select("nro_liqui", "nro_legaj").repartition(partitions_for(dh21), "nro_legaj").join(runs, "nro_liqui")
                .select("per_liano", "per_limes", "nro_legaj").distinct()
-               .join(employees, "nro_legaj", "left_semi"))
+               .join(employees, "nro_legaj"))
     cov = present.groupBy("per_liano", "per_limes").agg(F.count(F.lit(1)).alias("con_lineas"))
     return cov.select("per_liano", "per_limes", total.alias("empleados"), "con_lineas",
                       (F.col("con_lineas") * 100.0 / total).cast("double").alias("cobertura"))

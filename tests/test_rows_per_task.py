@@ -5,6 +5,7 @@ import re
 import pytest
 
 from paydecl import session
+from paydecl.operators import reports as R
 from paydecl.plans import history_jobs as J
 from paydecl.sources.tables import SCHEMAS, Sources
 
@@ -46,3 +47,7 @@ def test_histories_are_declared_in_small_tasks(spark, sf001, tmp_path, monkeypat
     monkeypatch.setattr("paydecl.sources.tables.session_for_wide_rows", lambda rows: used.append(rows.columns) or session.session_for_wide_rows(rows))
     assert job(spark, sf001, str(tmp_path / "t")).sparkSession is spark
     assert used == [SCHEMAS["dh21"].names]
+
+
+def test_latest_usable_period_deals_the_lines_by_their_number(tables, small_tasks):
+    assert dealt(R.latest_usable_period(R.period_coverage(*tables))) == {101}
