@@ -51,3 +51,9 @@ def test_histories_are_declared_in_small_tasks(spark, sf001, tmp_path, monkeypat
 
 def test_latest_usable_period_deals_the_lines_by_their_number(tables, small_tasks):
     assert dealt(R.latest_usable_period(R.period_coverage(*tables))) == {101}
+
+
+def test_coverage_deals_the_lines_by_their_number(tables, small_tasks):
+    found = R.period_coverage(*tables)
+    assert dealt(found) == {101}
+    assert sorted(map(tuple, found.collect())) == [(2025, 4, 1000, 250, 25.0), (2025, 5, 1000, 250, 25.0)]
