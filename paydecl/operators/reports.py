@@ -190,12 +190,13 @@ def extraction_profile(dh01: DataFrame, lines: DataFrame) -> DataFrame:
 def source_period_profile(dh21: DataFrame, dh22: DataFrame) -> DataFrame:
     """Per period with lines (any run): distinct lines, employees, concepts and the employee key range.
 
-    Copies of a line share its id, so few columns tell lines apart. They are counted by
-    employee and concept first; both distinct counts then start from those counts, which
-    Spark computes once.
+    Copies of a line share its id, so few columns tell lines apart. The lines are dealt by
+    employee once, a bounded number to each task, and counted there by employee and concept;
+    both distinct counts start from those counts.
     """
     period = ["per_liano", "per_limes"]
-    lines = dh21.select("id_liquidacion", "nro_liqui", "nro_legaj", "codn_conce").distinct().join(dh22.select("nro_liqui", *period), "nro_liqui")
+    dealt = dh21.select("id_liquidacion", "nro_liqui", "nro_legaj", "codn_conce").repartition(partitions_for(dh21), "nro_legaj")
+    lines = dealt.distinct().join(dh22.select("nro_liqui", *period), "nro_liqui")
     counts = lines.groupBy(*period, "nro_legaj", "codn_conce").agg(F.count(F.lit(1)).alias("n"))
     people = counts.groupBy(*period, "nro_legaj").agg(F.sum("n").alias("n")).groupBy(*period).agg(
         F.sum("n").alias("lineas"), F.count("nro_legaj").alias("legajos"), F.min("nro_legaj").alias("legajo_min"), F.max("nro_legaj").alias("legajo_max"))

@@ -57,3 +57,9 @@ def test_coverage_deals_the_lines_by_their_number(tables, small_tasks):
     found = R.period_coverage(*tables)
     assert dealt(found) == {101}
     assert sorted(map(tuple, found.collect())) == [(2025, 4, 1000, 250, 25.0), (2025, 5, 1000, 250, 25.0)]
+
+
+def test_profile_deals_the_lines_by_their_number(tables, small_tasks):
+    found = R.source_period_profile(*tables[1:])
+    assert dealt(found) == {101}
+    assert sorted(map(tuple, found.collect())) == [(2025, 4, 2500, 250, 5, 0, 498), (2025, 5, 2500, 250, 5, 1, 499)]
