@@ -122,7 +122,7 @@ def store_history(src: Sources, table: PeriodTable, opts: B.RunOptions, periods:
     replaced = [p.code for p in periods] if periods is not None else None
     if replaced is None:
         replaced = sorted({p.code for p in declared_periods(src.dh22)} | set(table.manifest()["periods"]))
-    table.write(declaration_history(src, opts, periods), replaced)
+    table.write(declaration_history(src.for_wide_rows(), opts, periods), replaced)
     return table.read()
 
 

@@ -41,7 +41,7 @@ def test_wide_rows_get_a_session_of_their_own(spark, sf001, small_tasks):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
-@pytest.mark.parametrize("job", [J.rectified_history])
+@pytest.mark.parametrize("job", [J.declaration_history, J.rectified_history])
 def test_histories_are_declared_in_small_tasks(spark, sf001, tmp_path, monkeypatch, job):
     used = []
     monkeypatch.setattr("paydecl.sources.tables.session_for_wide_rows", lambda rows: used.append(rows.columns) or session.session_for_wide_rows(rows))
