@@ -20,6 +20,7 @@ from paydecl.operators.caps import exempt_employees
 from paydecl.operators.extract import employee_master, latest_other_job, period_lines
 from paydecl.operators.measures import TAG_RULES, attach_measures, tag_measures
 from paydecl.plans.declarations import DECLARATION_LINE_COLUMNS, declared_measures, tag_stages
+from paydecl.session import partitions_for
 from paydecl.sources.tables import Sources
 from paydecl.sources.versions import PeriodTable
 
@@ -226,6 +227,7 @@ def history_refresh(src: Sources, table: PeriodTable, opts: B.RunOptions, arrivi
     names = list(HISTORY_COLUMNS)
     rows = before.withColumn("corrida", F.lit("antes")).unionByName(after.withColumn("corrida", F.lit("despues")))
     side = lambda run: F.max(F.when(F.col("corrida") == run, F.struct(*names))).alias(run)
-    both = rows.groupBy("periodo", "nro_legaj").agg(side("antes"), side("despues")).where(~F.col("antes").eqNullSafe(F.col("despues")))
+    dealt = rows.repartition(partitions_for(rows), "periodo", "nro_legaj")
+    both = dealt.groupBy("periodo", "nro_legaj").agg(side("antes"), side("despues")).where(~F.col("antes").eqNullSafe(F.col("despues")))
     change = F.when(F.col("antes").isNull(), "alta").when(F.col("despues").isNull(), "baja").otherwise("cambia")
     return both.select("periodo", "nro_legaj", *(F.coalesce(f"despues.{name}", F.lit(0)).cast("decimal(28,3)").alias(name) for name in COMPARED), change.alias("cambio"))

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from paydecl import session
+from paydecl.functions.periods import Period
+from paydecl.operators import accrual
 from paydecl.operators import reports as R
 from paydecl.plans import history_jobs as J
 from paydecl.sources.tables import SCHEMAS, Sources
@@ -63,3 +65,11 @@ def test_profile_deals_the_lines_by_their_number(tables, small_tasks):
     found = R.source_period_profile(*tables[1:])
     assert dealt(found) == {101}
     assert sorted(map(tuple, found.collect())) == [(2025, 4, 2500, 250, 5, 0, 498), (2025, 5, 2500, 250, 5, 1, 499)]
+
+
+def test_refresh_deals_the_rows_by_their_number(spark, sf001, tmp_path, small_tasks):
+    table, dh22 = str(tmp_path / "t"), Sources(spark, sf001).dh22
+    stored = J.declaration_history(spark, sf001, table, [Period(2025, 5)]).count()
+    run = accrual.counting_runs(dh22).where("per_liano = 2025 and per_limes = 5").first().nro_liqui
+    found = J.history_refresh(spark, sf001, table, [run])
+    assert dealt(found) == {max(spark.sparkContext.defaultParallelism, 2 * stored // 100 + 1)} and found.count() == 0
