@@ -205,7 +205,8 @@ def period_changes(history: DataFrame, periods: Sequence[Period], threshold: flo
     own = F.struct(F.lit("actual").alias("corrida"), F.col("periodo").alias("mes"))
     before = F.struct(F.lit("anterior").alias("corrida"), F.try_element_at(following, F.col("periodo")).alias("mes"))
     dealt = history.select("nro_legaj", "bruto", "base1", F.inline(F.array(own, before))).withColumnRenamed("mes", "periodo")
-    both = compared(dealt.where(F.col("periodo").isin(list(after.values()))), "anterior", "actual", ["periodo", "nro_legaj"], ["bruto", "base1"])
+    dealt = dealt.where(F.col("periodo").isin(list(after.values()))).repartition(partitions_for(history), "periodo", "nro_legaj")
+    both = compared(dealt, "anterior", "actual", ["periodo", "nro_legaj"], ["bruto", "base1"])
     moved = F.abs(F.col("bruto_actual") - F.col("bruto_anterior")) * 100 > F.abs("bruto_anterior") * F.lit(threshold).cast("decimal(9,3)")
     change = F.when(~F.col("en_anterior"), "alta").when(~F.col("en_actual"), "baja").when(moved, "alerta").otherwise("normal")
     return both.select("periodo", "nro_legaj", "bruto_anterior", F.col("bruto_actual").alias("bruto"), "base1_anterior",

@@ -8,6 +8,7 @@ from paydecl import session
 from paydecl.functions.periods import Period
 from paydecl.operators import accrual
 from paydecl.operators import reports as R
+from paydecl.plans import history as H
 from paydecl.plans import history_jobs as J
 from paydecl.sources.tables import SCHEMAS, Sources
 
@@ -73,3 +74,9 @@ def test_refresh_deals_the_rows_by_their_number(spark, sf001, tmp_path, small_ta
     run = accrual.counting_runs(dh22).where("per_liano = 2025 and per_limes = 5").first().nro_liqui
     found = J.history_refresh(spark, sf001, table, [run])
     assert dealt(found) == {max(spark.sparkContext.defaultParallelism, 2 * stored // 100 + 1)} and found.count() == 0
+
+
+def test_month_comparison_deals_the_rows_by_their_number(spark, small_tasks):
+    history = spark.range(10000).selectExpr("id as nro_legaj", "'202504' as periodo", "cast(1 as decimal(28,3)) as bruto", "cast(1 as decimal(28,3)) as base1")
+    found = H.period_changes(history, [Period(2025, 4), Period(2025, 5)])
+    assert dealt(found) == {101} and [tuple(r) for r in found.groupBy("periodo", "cambio").count().collect()] == [("202505", "baja", 10000)]
