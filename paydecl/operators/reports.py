@@ -208,14 +208,16 @@ def period_coverage(dh01: DataFrame, dh21: DataFrame, dh22: DataFrame) -> DataFr
     """Per period, the share of employees with at least one line in any of its runs.
 
     The lines are dealt by employee, a bounded number to each task, where they shrink to the
-    employee's periods before they meet the employee table.
+    employee's periods before they meet the employee table. That table is dealt in the same way:
+    a broadcast would put all employees into the memory of every task.
     """
-    employees = dh01.select("nro_legaj").distinct()
+    tasks = partitions_for(dh21)
+    employees = dh01.select("nro_legaj").repartition(tasks, "nro_legaj").distinct()
     total = dh01.agg(F.count(F.lit(1))).scalar()
     runs = dh22.select("nro_liqui", "per_liano", "per_limes")
-    present = (dh21.select("nro_liqui", "nro_legaj").repartition(partitions_for(dh21), "nro_legaj").join(runs, "nro_liqui")
+    present = (dh21.select("nro_liqui", "nro_legaj").repartition(tasks, "nro_legaj").join(runs, "nro_liqui")
                .select("per_liano", "per_limes", "nro_legaj").distinct()
-               .join(employees, "nro_legaj"))
+               .join(employees.hint("shuffle_hash"), "nro_legaj"))
     cov = present.groupBy("per_liano", "per_limes").agg(F.count(F.lit(1)).alias("con_lineas"))
     return cov.select("per_liano", "per_limes", total.alias("empleados"), "con_lineas",
                       (F.col("con_lineas") * 100.0 / total).cast("double").alias("cobertura"))

@@ -62,6 +62,12 @@ def test_coverage_deals_the_lines_by_their_number(tables, small_tasks):
     assert sorted(map(tuple, found.collect())) == [(2025, 4, 1000, 250, 25.0), (2025, 5, 1000, 250, 25.0)]
 
 
+def test_coverage_gives_no_task_all_employees(tables, small_tasks):
+    plan = R.period_coverage(*tables)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(nro_legaj#\w+, 101\), REPARTITION_BY_NUM", plan)) == 2
+    assert re.findall(r"(\w+Join) \[nro_legaj", plan) == ["ShuffledHashJoin"]
+
+
 def test_profile_deals_the_lines_by_their_number(tables, small_tasks):
     found = R.source_period_profile(*tables[1:])
     assert dealt(found) == {101}
